@@ -32,11 +32,17 @@ from pestle.plans.marketing.coupons import (
 from pestle.plans.marketing.funnel import funnel_from_orders, marketing_funnel, marketing_funnel_backfill
 from pestle.plans.orders.delivery import approx_delivery_percentiles, delivery_slot_adherence
 from pestle.plans.orders.export import orders_csv_round_trip
-from pestle.plans.orders.report import order_report, order_report_coupons
+from pestle.plans.orders.outcomes import cancellation_reasons, store_response_rates
+from pestle.plans.orders.report import (
+    order_detail_report,
+    order_report,
+    order_report_coupons,
+    order_report_deduplicated,
+)
 from pestle.plans.orders.sequence import order_sequence_report
 from pestle.plans.orders.summaries import daily_order_dashboard, order_summary_by_channel
 from pestle.plans.orders.timeline import order_timeline, order_timeline_merge
-from pestle.plans.quality.duplicates import order_duplicate_audit
+from pestle.plans.quality.duplicates import order_duplicate_audit, wallet_double_count_audit, wallet_duplicate_postings
 from pestle.plans.quality.integrity import source_integrity_check
 from pestle.plans.quality.schema import schema_inventory
 from pestle.plans.sales.best_sellers import approx_best_sellers
@@ -46,6 +52,7 @@ from pestle.plans.scheduled import scheduled_reports_run
 from pestle.plans.stock.inventory import (
     area_warehouse_mapping,
     inventory_dump,
+    variant_property_entries,
     variant_property_table,
     warehouse_stock_export,
 )
@@ -55,7 +62,13 @@ from pestle.plans.stock.shortages import (
     bounced_stock_cover,
     order_fill_rate,
 )
-from pestle.plans.stock.sync import stock_sync_status, stores_not_synced, sync_failures, sync_request_search
+from pestle.plans.stock.sync import (
+    stock_sync_status,
+    stores_not_synced,
+    stores_synced_today,
+    sync_failures,
+    sync_request_search,
+)
 from pestle.plans.wallets.balances import (
     agent_wallets,
     first_order_promotion_wallets,
@@ -75,9 +88,13 @@ JOBS: dict[str, Job] = {
     for job in (
         order_report,
         order_report_coupons,
+        order_report_deduplicated,
+        order_detail_report,
         delivery_slot_adherence,
         approx_delivery_percentiles,
         orders_csv_round_trip,
+        store_response_rates,
+        cancellation_reasons,
         order_sequence_report,
         order_summary_by_channel,
         daily_order_dashboard,
@@ -131,16 +148,20 @@ JOBS: dict[str, Job] = {
         warehouse_stock_export,
         inventory_dump,
         variant_property_table,
+        variant_property_entries,
         area_warehouse_mapping,
         bounced_items_report,
         bounced_items_recent,
         bounced_stock_cover,
         order_fill_rate,
         stock_sync_status,
+        stores_synced_today,
         stores_not_synced,
         sync_failures,
         sync_request_search,
         order_duplicate_audit,
+        wallet_double_count_audit,
+        wallet_duplicate_postings,
         source_integrity_check,
         schema_inventory,
         scheduled_reports_run,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pestle.codes import Channel, State
 from pestle.functions.columns import ColumnOrName, as_column
+from pestle.functions.lists import ASSIGNMENT_ACTIONS, assignment_times
 from pestle.functions.text import contains_in_any_case
 from pestle.settings import AGENT_TAG
 
@@ -105,3 +106,8 @@ def order_action(timed_out_at: ColumnOrName, rejected_at: ColumnOrName, accepted
         .when(as_column(accepted_at).isNotNull(), "accepted")
         .otherwise("pending")
     )
+
+
+def worst_order_action() -> Column:
+    """The :func:`order_action` over all of an order's ``assignments``."""
+    return order_action(*(F.array_max(assignment_times(action)) for action in ASSIGNMENT_ACTIONS))

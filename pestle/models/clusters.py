@@ -47,7 +47,8 @@ def customer_clusters(
     if buyers.isEmpty():
         return buyers.withColumn("cluster", F.lit(0))
     points = buyers.withColumn("features", array_to_vector(_standardised(buyers, [log_scale(m) for m in MEASURES])))
-    model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster").fit(points)
+    # Unlike the default solver, the row solver copes with fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=0.01, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
 
 

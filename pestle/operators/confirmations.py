@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pestle.codes import State
 from pestle.functions.times import within
 from pestle.operators.groups import first_per_key
+from pestle.operators.joins import lookup
 
 # First orders are looked for from local midnight at the start of 2023.
 FIRST_ORDER_HISTORY_START = datetime(2022, 12, 31, 18, 30)
@@ -36,8 +37,14 @@ def confirmed_orders(log: DataFrame, **bounds: datetime | None) -> DataFrame:
     return confirmations(log, **bounds).groupBy("order_id").agg(*(F.max(name).alias(name) for name in columns))
 
 
-def first_confirmed_orders(log: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each buyer's ``user_id`` with the earliest of their :func:`confirmed_orders`; ties go to the lowest id."""
-    buyers = orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id")
+def first_orders_of_new_users(
+    log: DataFrame, orders: DataFrame, users: DataFrame, registered_since: datetime
+) -> DataFrame:
+    """The earliest of the :func:`confirmed_orders` of each recently registered buyer; ties go to the lowest id.
+
+    Adds the buyer's ``user_id`` and ``registered_at``.
+    """
+    buyers = orders.select("order_id", "user_id")
     history = confirmed_orders(log, after=FIRST_ORDER_HISTORY_START).join(buyers, "order_id")
-    return first_per_key(history, "user_id", ["confirmed_at", "order_id"])
+    new_users = lookup(users.where(within("created_at", since=registered_since)), "user_id", registered_at="created_at")
+    return first_per_key(history, "user_id", ["confirmed_at", "order_id"]).join(new_users, "user_id")

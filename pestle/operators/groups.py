@@ -1,16 +1,25 @@
-"""Per-group results that never bring a whole group into one task."""
+"""Ordering rows, overall or within groups, without ever bringing a whole group into one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestle.functions.columns import ColumnOrName
+from pestle.operators.joins import same_keys
 from pestle.storage import materialize
 
-GROUP = "_group"
+ORIGIN = "_origin"
 SLICE = "_slice"
-SALT = "_salt"
+
+
+def sort_evenly(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort the rows, letting a long run of equal sort keys span several partitions.
+
+    A plain sort sends all rows with equal keys to one task. Breaking ties by the partition that a
+    row comes from keeps the result as balanced as the input.
+    """
+    return rows.withColumn(ORIGIN, F.spark_partition_id()).orderBy(*order, ORIGIN).drop(ORIGIN)
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -23,63 +32,51 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(F.min(F.struct(*order, *others)).alias("first")).select(key, "first.*")
 
 
-def with_group_value(
-    rows: DataFrame, key: str, name: str, aggregate: Callable[[str], Column], value: str, spread_by: str
-) -> DataFrame:
-    """Add to each row the ``F.sum``, ``F.min`` or ``F.max`` of ``value`` over all rows of its key.
-
-    Each key is salted by a hash of ``spread_by``. Only the partial results of a key, at most one per
-    shuffle partition, meet in one task, and the join back is on key and salt. The rows are read
-    twice, so materialize them if they are costly.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumns({GROUP: F.struct(key), SALT: F.pmod(F.xxhash64(spread_by), F.lit(salts))})
-    values = (
-        salted.groupBy(GROUP, SALT)
-        .agg(aggregate(value).alias(name))
-        .withColumn(name, aggregate(name).over(Window.partitionBy(GROUP)))
-    )
-    return salted.join(values, [GROUP, SALT]).drop(GROUP, SALT)
-
-
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, Column]
+    rows: DataFrame, key: str, order: Sequence[ColumnOrName], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add running sums within each group of ``keys``, up to and including the row. Null keys form a group.
+    """Add running sums within each key, up to and including the row. Null is a key like any other.
 
-    A window over the keys would sort a hot group in one task. Here the rows are range-partitioned
-    by keys and order into slices of about equal size, so a hot group spans many. Sums run within a
-    slice, and what the group's earlier slices hold is added to them. The slices are stored first,
-    because range bounds are sampled and both readings must see the same cut.
+    A window over the key would sort a hot key in one task. Here the rows are range-partitioned by
+    key and order into slices of about equal size, so a hot key spans many. Sums run within a slice,
+    and what the key's earlier slices hold is added to them. The slices are stored first, because
+    range bounds are sampled and both readings must see the same cut.
     """
     steps = {name: F.coalesce(step, F.lit(0)) for name, step in totals.items()}
-    sliced = materialize(
-        rows.withColumns(steps)
-        .repartitionByRange(*keys, *order)
-        .withColumns({GROUP: F.struct(*keys) if keys else F.lit(0), SLICE: F.spark_partition_id()}),
-        "slices",
-    )
+    sliced = materialize(slice_in_order(rows.withColumns(steps), key, *order), "slices")
 
-    earlier_slices = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(GROUP, SLICE)
+        sliced.groupBy(key, SLICE)
         .agg(*(F.sum(name).alias(name) for name in totals))
-        .select(GROUP, SLICE, *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in totals))
-        .dropna()
+        .withColumns({name: F.sum(name).over(earlier_slices) for name in totals})
+        .dropna(subset=list(totals))
+    )
+    so_far = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumns({name: F.sum(name).over(so_far) for name in totals})
+
+    # Only the first key of a slice can continue an earlier one: at most one row per shuffle partition.
+    carried = F.broadcast(carried).alias("carried")
+    joined = local.alias("local").join(carried, same_keys("local", "carried", [key, SLICE]), "left")
+    return joined.select(
+        *(f"local.{name}" for name in rows.columns),
+        *((F.col(f"local.{name}") + F.coalesce(f"carried.{name}", F.lit(0))).alias(name) for name in totals),
     )
 
-    so_far = Window.partitionBy(GROUP, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Only the first group of a slice can continue an earlier one: at most one row per shuffle partition.
+
+def slice_in_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Cut the ordered rows into consecutive slices of about equal size, numbered in ``_slice``."""
     return (
-        sliced.join(F.broadcast(carried), [GROUP, SLICE], "left")
-        .withColumns({name: F.sum(name).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in totals})
-        .select(*rows.columns, *totals)
+        rows.withColumn(ORIGIN, F.spark_partition_id())
+        .repartitionByRange(*order, ORIGIN)
+        .withColumn(SLICE, F.spark_partition_id())
+        .drop(ORIGIN)
     )
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number the rows of each group from 1, however large the group is."""
-    return with_running_totals(rows, keys, order, {name: F.lit(1)}).withColumn(name, F.col(name).cast("int"))
+def with_row_number(rows: DataFrame, key: str, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number the rows of each key from 1, however many it has."""
+    return with_running_totals(rows, key, order, {name: F.lit(1)}).withColumn(name, F.col(name).cast("int"))
 
 
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -87,7 +84,7 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
 
     The rows are read twice, so materialize them if they are costly.
     """
-    ties = rows.groupBy(F.col(value).alias("_value")).agg(F.count("*").alias("_ties"))
-    counted = with_running_totals(ties, [], [F.desc_nulls_first("_value")], {"_through": F.col("_ties")})
+    ties = rows.groupBy(F.col(value).alias("_value")).agg(F.count("*").alias("_ties"), F.lit(0).alias("_all"))
+    counted = with_running_totals(ties, "_all", [F.desc_nulls_first("_value")], {"_through": F.col("_ties")})
     ranks = counted.select("_value", (F.col("_through") - F.col("_ties") + 1).cast("int").alias(name))
     return rows.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")

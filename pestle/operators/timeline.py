@@ -46,6 +46,11 @@ def latest_milestones(*milestones: str) -> list[Column]:
     ]
 
 
+def latest_details(state: State, *details: str) -> Column:
+    """Aggregate: a struct with the details of the order's latest move to the state; ties go to the greatest."""
+    return F.max(F.when(moves_to(state), F.struct("state_changed_on", *details)))
+
+
 def latest_change() -> Column:
     """Aggregate: ``state_changed_on`` and ``to_state`` of the latest row; ties go to the highest state."""
     return F.max(F.struct("state_changed_on", "to_state"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pestle.codes import State
 from pestle.functions.lists import array_of
 from pestle.functions.times import within
-from pestle.operators.groups import with_row_number
+from pestle.operators.groups import sort_evenly, with_row_number
 from pestle.operators.joins import lacking_match, lookup, narrow_to_key_range
 from pestle.operators.timeline import is_new_order, moves_to
 from pestle.settings import AS_OF
@@ -28,7 +28,7 @@ def new_order_alerts(
 ) -> DataFrame:
     """List the orders placed in the last 15 minutes and never cancelled, ordered by store."""
     orders = _new_orders(Extract(spark, data_dir), as_of - look_back)
-    return orders.orderBy(F.asc_nulls_last("store_id"), "order_id")
+    return sort_evenly(orders, F.asc_nulls_last("store_id"), "order_id")
 
 
 def new_order_alert_digest(
@@ -49,7 +49,7 @@ def new_order_alert_digest(
     if orders_per_message < 1:
         raise ValueError("orders_per_message must be at least 1")
     extract = Extract(spark, data_dir).validate("order_status_logs", "pharmacy_orders", "warehouses")
-    numbered = with_row_number(_new_orders(extract, as_of - look_back), ["store_id"], ["order_id"], "position")
+    numbered = with_row_number(_new_orders(extract, as_of - look_back), "store_id", ["order_id"], "position")
     message_no = F.ceil(F.col("position") / orders_per_message).cast("int")
     packed = numbered.groupBy("store_id", message_no.alias("message_no")).agg(
         F.sort_array(F.collect_list("order_id")).alias("order_ids")

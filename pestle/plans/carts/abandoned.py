@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pestle.codes import State
 from pestle.functions.money import whole_rupees
 from pestle.functions.times import at, to_local, within
+from pestle.operators.groups import sort_evenly
 from pestle.operators.joins import narrow_to_key_range
 from pestle.operators.timeline import is_self_service_cart_edit, moves_to
 from pestle.periods import utc_month
@@ -61,7 +62,7 @@ def cart_abandoned_report(
         )
     )
     outputs = Outputs(spark, output_dir, "cart_abandoned_report")
-    return publish(rows.orderBy(F.desc("cart_created_at"), "order_id"), outputs.table(), outputs.csv())
+    return publish(sort_evenly(rows, F.desc("cart_created_at"), "order_id"), outputs.table(), outputs.csv())
 
 
 def cart_abandoned_monthly_upsert(

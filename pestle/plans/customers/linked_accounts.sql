@@ -1,6 +1,8 @@
 -- Groups of accounts with shared phone numbers, by brute-force closure, in DuckDB SQL.
 WITH RECURSIVE holders AS (
-    SELECT DISTINCT id, phone.number FROM app_users, unnest(phones) AS t(phone) WHERE replace(phone.number, '0', '') <> ''
+    SELECT DISTINCT id, phone.number
+    FROM app_users, unnest(phones) AS t(phone)
+    WHERE replace(phone.number, '0', '') <> ''
 ), reachable(user_id, other_id) AS (
     SELECT id, id FROM holders
     UNION

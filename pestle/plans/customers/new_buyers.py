@@ -10,9 +10,9 @@ from pestle.functions import labels
 from pestle.functions.money import rupees
 from pestle.functions.text import glued_key
 from pestle.functions.times import to_local, within
-from pestle.operators.confirmations import confirmations, first_confirmed_orders
-from pestle.operators.groups import first_per_key, with_group_value, with_row_number
-from pestle.operators.joins import lookup
+from pestle.operators.confirmations import confirmations, first_orders_of_new_users
+from pestle.operators.groups import first_per_key, with_row_number
+from pestle.operators.joins import lookup, summarise
 from pestle.periods import add_months, local_month_start, midnight
 from pestle.plans.sales.items import LINE_AMOUNTS, line_amounts
 from pestle.settings import AS_OF, HOME_CITY, START_OF_2024
@@ -37,12 +37,8 @@ def first_orders(
     """
     extract = Extract(spark, data_dir)
     today = midnight(as_of)
-    new_users = lookup(extract.users, "user_id", registered_at="created_at").where(
-        within("registered_at", since=add_months(today, -registered_months))
-    )
     return (
-        first_confirmed_orders(extract.log, extract.orders)
-        .join(new_users, "user_id")
+        first_orders_of_new_users(extract.log, extract.orders, extract.users, add_months(today, -registered_months))
         .select(
             "user_id",
             "order_id",
@@ -142,12 +138,15 @@ def new_user_order_counts(
             "numbers",
         )
     )
-    numbered = with_row_number(orders, ["user_id"], [F.asc_nulls_last("confirmed_on"), "ord_id"], "order_logs")
-    rows = materialize(numbered, "numbered-orders")
-    rows = with_group_value(rows, "user_id", "order_logs_sum", F.sum, "order_logs", spread_by="order_logs")
-    rows = with_group_value(rows, "created_by_id", "order_count", F.max, "order_logs", spread_by="ord_id")
-    return rows.select(
-        *numbered.drop("numbers").columns, "order_logs_sum", F.explode_outer("numbers").alias("number"), "order_count"
+    in_sequence = [F.asc_nulls_last("confirmed_on"), "ord_id"]
+    numbered = materialize(with_row_number(orders, "user_id", in_sequence, "order_logs"), "numbered-orders")
+    per_buyer = summarise(numbered, "user_id", F.sum("order_logs").alias("order_logs_sum"))
+    per_creator = summarise(numbered, "created_by_id", F.max("order_logs").alias("order_count"))
+    return (
+        numbered.join(per_buyer, "user_id")
+        .join(per_creator, "created_by_id")
+        .select(*numbered.columns, "order_logs_sum", F.explode_outer("numbers").alias("number"), "order_count")
+        .drop("numbers")
     )
 
 

@@ -1,5 +1,6 @@
 """Which promotions were used on which orders, and what they cost."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,15 +91,22 @@ def coupon_orders_by_date(
     data_dir: str,
     *,
     campaign: str = FIRST_ORDER_CAMPAIGN,
+    promotion_ids: Sequence[int] | None = None,
     window_start: datetime = WINDOW_START,
     window_end: datetime = WINDOW_END,
+    dated_only: bool = False,
 ) -> DataFrame:
-    """List all orders that used a campaign's promotions, dating those confirmed in the window."""
+    """List all orders that used a campaign's promotions, dating those confirmed in the window.
+
+    ``promotion_ids`` takes the place of the campaign if given. ``dated_only`` leaves out the
+    orders that were not confirmed in the window.
+    """
     extract = Extract(spark, data_dir)
+    confirmed = confirmations(extract.log, after=window_start, before=window_end)
     return (
-        extract.promotions.where(F.col("campaign") == campaign)
+        _uses_of(extract, campaign, promotion_ids)
         .join(extract.orders, "order_id")
-        .join(confirmations(extract.log, after=window_start, before=window_end), "order_id", "left")
+        .join(confirmed, "order_id", "inner" if dated_only else "left")
         .select(
             "order_id",
             "promotion_id",
@@ -109,11 +117,16 @@ def coupon_orders_by_date(
     )
 
 
-def campaign_orders(spark: SparkSession, data_dir: str, *, campaign: str = "festival") -> DataFrame:
-    """List the placed orders of one campaign's promotions with discount, value and confirmation."""
+def campaign_orders(
+    spark: SparkSession, data_dir: str, *, campaign: str = "festival", promotion_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """List the placed orders of one campaign's promotions with discount, value and confirmation.
+
+    ``promotion_ids`` takes the place of the campaign if given.
+    """
     extract = Extract(spark, data_dir)
     return (
-        extract.promotions.where(F.col("campaign") == campaign)
+        _uses_of(extract, campaign, promotion_ids)
         .join(extract.orders.where(F.col("state") > State.CHECKOUT), "order_id")
         .join(confirmed_orders(extract.log), "order_id", "left")
         .select(
@@ -153,3 +166,8 @@ def coupon_performance(spark: SparkSession, data_dir: str) -> DataFrame:
             total_rupees("cash_back_total_paise").alias("cashback"),
         )
     )
+
+
+def _uses_of(extract: Extract, campaign: str, promotion_ids: Sequence[int] | None) -> DataFrame:
+    chosen = F.col("campaign") == campaign if promotion_ids is None else F.col("promotion_id").isin(*promotion_ids)
+    return extract.promotions.where(chosen)

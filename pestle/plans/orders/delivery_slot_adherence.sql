@@ -6,7 +6,7 @@ WITH deliveries AS (
         max(state_changed_on) FILTER (to_state = 6) + INTERVAL 330 MINUTE AS delivered
     FROM order_status_logs
     GROUP BY order_id
-), judged AS (
+), flagged AS (
     SELECT
         o.fulfillment_center_id,
         date_trunc('month', d.confirmed)::DATE AS month,
@@ -31,5 +31,5 @@ SELECT
     count(*) FILTER (verdict = 'late') AS delayed,
     count(*) FILTER (verdict = 'in time') AS between_slot,
     avg(date_diff('microsecond', bounds[2], delivered)) FILTER (verdict = 'late') / 60e6 AS avg_delay_minutes
-FROM judged
+FROM flagged
 GROUP BY fulfillment_center_id, month

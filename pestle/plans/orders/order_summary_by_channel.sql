@@ -2,9 +2,8 @@
 WITH placed AS (
     SELECT
         CASE l.channel
-            WHEN 0 THEN if(
-                contains(translate(o.delivery_remarks, 'AGENTDSK', 'agentdsk'), 'agentdesk'), 'Assisted CC', 'Call Center'
-            )
+            WHEN 0 THEN if(contains(translate(o.delivery_remarks, 'AGENTDSK', 'agentdsk'), 'agentdesk'),
+                'Assisted CC', 'Call Center')
             WHEN 1 THEN if(u.is_agent, 'Assisted App', 'Mobile')
             WHEN 4 THEN 'Website'
             ELSE 'Other' END AS agg_channel,

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.functions import labels
-from pestle.functions.lists import ASSIGNMENT_ACTIONS, assignment_times, live_numbers
-from pestle.functions.money import rupees, whole_rupees
-from pestle.functions.slots import delivery_flag, slot_end, slot_start
-from pestle.functions.times import to_local, within
-from pestle.operators.confirmations import confirmed_orders, first_confirmed_orders
+from pestle.functions.money import whole_rupees
 from pestle.operators.frames import report_columns
-from pestle.operators.joins import lookup, narrow_to_key_range
-from pestle.operators.timeline import milestone_rows
-from pestle.periods import add_months, local_month_start, midnight
+from pestle.operators.groups import sort_evenly, with_row_number
+from pestle.operators.joins import narrow_to_key_range
+from pestle.periods import local_month_start
+from pestle.plans.orders.report_rows import (
+    describe_confirmed_orders,
+    with_first_order_flag,
+    with_fulfilment,
+    with_latest_fulfilment,
+    with_store_answers,
+)
 from pestle.settings import AS_OF
 from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import publish
@@ -64,9 +67,20 @@ REPORT_COLUMNS = (
     "registration_date",
 )
 
-# A first order is flagged only while its buyer has been registered for no longer than this.
-NEW_BUYER_MONTHS = 12
-DISPATCH_ROLE = "dispatch"
+# The columns in which the rows of one order can differ.
+MULTIPLIED_COLUMNS = (
+    "shipped",
+    "shipped_by",
+    "out_for_delivery",
+    "delivered_date",
+    "cancelled_date",
+    "reason",
+    "remarks",
+    "invoiced_at",
+    "invoiced_amt",
+    "wallet_amount",
+    "number",
+)
 
 
 def order_report(
@@ -77,17 +91,25 @@ def order_report(
     as_of: datetime = AS_OF,
     window_start: datetime | None = None,
     dashboards: Sequence[str] = ("summary", "call_centre", "operations"),
+    oldest_first: bool = False,
 ) -> DataFrame:
     """Publish the month's confirmed orders with timeline, channel, slot, invoice, buyer and first-order flag.
 
     Every dashboard gets the same rows, newest confirmation first. ``window_start`` defaults to the
-    start of the local month of ``as_of``. An order can fill several rows: see :func:`with_fulfilment`.
+    start of the local month of ``as_of``. An order has a row for every combination of its
+    milestones, invoices, phones and store answers; ``order_duplicate_audit`` lists those with several.
     """
     extract = Extract(spark, data_dir).validate(*REPORT_TABLES)
-    orders = describe_confirmed_orders(extract, window_start or local_month_start(as_of), as_of)
-    rows = report_columns(with_fulfilment(orders, extract), REPORT_COLUMNS)
+    rows = (
+        describe_confirmed_orders(extract, window_start or local_month_start(as_of))
+        .transform(with_first_order_flag, extract, as_of)
+        .transform(with_store_answers)
+        .transform(with_fulfilment, extract)
+        .transform(report_columns, REPORT_COLUMNS)
+    )
+    by_time = F.asc("confirmed_on") if oldest_first else F.desc("confirmed_on")
     outputs = Outputs(spark, output_dir, "order_report")
-    return publish(rows.orderBy(F.desc("confirmed_on"), "order_id"), *map(outputs.table, dashboards))
+    return publish(sort_evenly(rows, by_time, "order_id"), *map(outputs.table, dashboards))
 
 
 def order_report_coupons(
@@ -101,12 +123,11 @@ def order_report_coupons(
 ) -> DataFrame:
     """Publish the last months' order report with the coupons used, and return one row per order and coupon.
 
-    The dashboards get all columns of :func:`order_report`, oldest confirmation first and repeated
-    for each promotion. The returned summary leaves out the fulfilment details that multiply rows.
+    The dashboards get all columns of ``order_report``, oldest confirmation first and repeated for
+    each promotion. The returned summary leaves out the fulfilment details that multiply rows.
     ``window_start`` defaults to the start of the second local month before that of ``as_of``.
     """
     extract = Extract(spark, data_dir).validate(*COUPON_REPORT_TABLES)
-    orders = describe_confirmed_orders(extract, window_start or local_month_start(as_of, months_back=2), as_of)
     coupons = extract.promotions.select(
         "order_id",
         "promotion_id",
@@ -114,12 +135,20 @@ def order_report_coupons(
         whole_rupees("promotion_total_paise").alias("amount_discounted"),
         whole_rupees("cash_back_total_paise").alias("cashback"),
     )
-    uses = materialize(orders.join(coupons, "order_id", "left"), "coupon-uses")
-
-    full_report = with_fulfilment(narrow_to_key_range(uses, "order_id"), extract)
-    rows = report_columns(full_report, (*REPORT_COLUMNS, "promotion_id", "coupon_code"))
+    uses = (
+        describe_confirmed_orders(extract, window_start or local_month_start(as_of, months_back=2))
+        .transform(with_first_order_flag, extract, as_of)
+        .join(coupons, "order_id", "left")
+        .transform(materialize, "coupon-uses")
+    )
+    rows = (
+        narrow_to_key_range(uses, "order_id")
+        .transform(with_store_answers)
+        .transform(with_fulfilment, extract)
+        .transform(report_columns, (*REPORT_COLUMNS, "promotion_id", "coupon_code"))
+    )
     outputs = Outputs(spark, output_dir, "order_report_coupons")
-    publish(rows.orderBy("confirmed_on", "order_id"), *map(outputs.table, dashboards))
+    publish(sort_evenly(rows, "confirmed_on", "order_id"), *map(outputs.table, dashboards))
     return uses.select(
         "order_id",
         "created_by_id",
@@ -136,82 +165,47 @@ def order_report_coupons(
     )
 
 
-def describe_confirmed_orders(extract: Extract, window_start: datetime, as_of: datetime) -> DataFrame:
-    """One row per order confirmed after ``window_start``, with the report columns that it has just once.
+def order_report_deduplicated(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    window_start: datetime | None = None,
+) -> DataFrame:
+    """Publish the order report with exactly one row per order, so that its values can be summed.
 
-    An order that was purged keeps its row, as does one whose buyer or store is unknown.
+    Of repeated milestones the latest is shown, invoices are added up, and of the stores' answers
+    the worst counts.
     """
-    confirmed = narrow_to_key_range(confirmed_orders(extract.log, after=window_start), "order_id")
-    firsts = first_confirmed_orders(extract.log, extract.orders).select("order_id", F.lit(True).alias("is_first"))
-    confirmers = lookup(extract.users, "confirmer_id", modified_by="name", confirmer_roles="roles")
-    buyers = lookup(extract.users, "user_id", user_name="name", registration_date="created_at", numbers=live_numbers())
-    packers = lookup(extract.warehouses, "fulfillment_center_id", fulfillment_center="code")
-    stores = lookup(extract.warehouses, "store_id", actual_mapped_dc="code")
-    is_new_buyer = within("registration_date", since=add_months(midnight(as_of), -NEW_BUYER_MONTHS))
-
-    # The confirmer is joined while the rows are still narrow, and the joins by order share one shuffle.
-    return (
-        confirmed.join(confirmers, "confirmer_id", "left")
-        .join(extract.orders, "order_id", "left")
-        .join(firsts, "order_id", "left")
-        .join(packers, "fulfillment_center_id", "left")
-        .join(stores, "store_id", "left")
-        .join(buyers, "user_id", "left")
-        .select(
-            "order_id",
-            F.col("user_id").alias("created_by_id"),
-            labels.status().alias("status"),
-            labels.detailed_status().alias("detailed_status"),
-            labels.first_order_flag(F.col("is_first") & is_new_buyer).alias("new_flag"),
-            to_local("confirmed_at").alias("confirmed_on"),
-            labels.channel_name().alias("channel_name"),
-            labels.sales_channel().alias("channel2"),
-            rupees("order_total_paise").alias("order_value"),
-            rupees("shipping_total_paise").alias("shipping_charge"),
-            F.col("slot_date").alias("expected_delivery"),
-            slot_start().alias("exp_delivery_start"),
-            slot_end().alias("exp_delivery_end"),
-            "slot_description",
-            "city_id",
-            "pincode",
-            "delivery_remarks",
-            "payment_method",
-            "assignments",
-            "modified_by",
-            "fulfillment_center",
-            "actual_mapped_dc",
-            "user_name",
-            "registration_date",
-            "numbers",
-        )
+    extract = Extract(spark, data_dir).validate(*REPORT_TABLES)
+    rows = (
+        describe_confirmed_orders(extract, window_start or local_month_start(as_of))
+        .withColumn("order_action", labels.worst_order_action())
+        .transform(with_first_order_flag, extract, as_of)
+        .transform(with_latest_fulfilment, extract)
+        .transform(report_columns, REPORT_COLUMNS)
     )
+    target = Outputs(spark, output_dir, "order_report_deduplicated").table()
+    return publish(sort_evenly(rows, F.desc("confirmed_on"), "order_id"), target)
 
 
-def with_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
-    """Add milestones, invoices, phone numbers and the stores' answers to described orders.
+def order_detail_report(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, window_start: datetime | None = None
+) -> DataFrame:
+    """List the last months' confirmed orders with every detail on record, numbered per buyer, for ad hoc analysis.
 
-    There is a row for every combination of these, so an order that was shipped twice and whose
-    buyer has two phones fills four. The dashboards expect that; ``order_duplicate_audit`` lists the
-    orders concerned.
+    Rows multiply as in ``order_report``, except by store answers. ``nth_order`` numbers a buyer's
+    rows, not orders, and ``new_flag`` marks the first of them within the window. ``window_start``
+    defaults to the start of the second local month before that of ``as_of``.
     """
-    shippers = lookup(extract.users, "modified_by_id", shipper_name="name", shipper_roles="roles")
-    shipments = milestone_rows(extract.log, "shipped", "modified_by_id").join(shippers, "modified_by_id", "left")
-    invoices = extract.invoices.select("order_id", whole_rupees("amount_paise").alias("invoiced_amt"), "wallet_amount")
+    extract = Extract(spark, data_dir)
+    shared_columns = [name for name in REPORT_COLUMNS if name not in ("new_flag", "order_action")]
     rows = (
-        orders.join(shipments, "order_id", "left")
-        .join(milestone_rows(extract.log, "out_for_delivery"), "order_id", "left")
-        .join(milestone_rows(extract.log, "delivered_date"), "order_id", "left")
-        .join(milestone_rows(extract.log, "cancelled_date", "reason", "remarks"), "order_id", "left")
-        .join(invoices, "order_id", "left")
-        .withColumn("number", F.explode_outer("numbers"))
-    )
-    for action in ASSIGNMENT_ACTIONS:
-        rows = rows.withColumn(action, F.explode_outer(assignment_times(action)))
-    is_dispatcher = F.col("shipper_roles").contains(DISPATCH_ROLE)
-    return rows.withColumns(
-        {
-            "shipped_by": F.when(is_dispatcher, F.col("shipper_name")).otherwise("Others"),
-            "delivery_flag": delivery_flag("delivered_date", "exp_delivery_start", "exp_delivery_end"),
-            "order_action": labels.order_action(*ASSIGNMENT_ACTIONS),
-        }
+        describe_confirmed_orders(extract, window_start or local_month_start(as_of, months_back=2))
+        .transform(with_fulfilment, extract)
+        .select(*shared_columns, "auto_completed", "doctor_names", "customer_id", "invoiced_at", "registration_source")
     )
+    in_sequence = ["confirmed_on", "order_id", *map(F.asc_nulls_last, MULTIPLIED_COLUMNS)]
+    numbered = with_row_number(rows, "created_by_id", in_sequence, "nth_order")
+    return numbered.withColumn("new_flag", labels.first_order_flag(F.col("nth_order") == 1))

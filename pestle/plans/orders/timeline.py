@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.codes import State
-from pestle.functions.labels import order_action
-from pestle.functions.lists import ASSIGNMENT_ACTIONS, assignment_times
+from pestle.functions.labels import worst_order_action
 from pestle.functions.times import within
 from pestle.operators.frames import cached
-from pestle.operators.timeline import MILESTONES, latest_change, latest_milestones, moves_to
+from pestle.operators.timeline import MILESTONES, latest_change, latest_details, latest_milestones
 from pestle.sinks.incremental import KeyedTable
 from pestle.sinks.outputs import Outputs
 from pestle.sources.extract import Extract
@@ -27,17 +26,16 @@ def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike the order report, this never counts an order twice, and it reads the log just once.
     """
     extract = Extract(spark, data_dir)
-    last_cancellation = F.max(F.when(moves_to(State.CANCELLED), F.struct("state_changed_on", "reason")))
-    timeline = extract.log.groupBy("order_id").agg(
-        *latest_milestones(*MILESTONES),
-        last_cancellation["reason"].alias("reason"),
-        latest_change()["to_state"].alias("last_state"),
-    )
-    answers = extract.orders.select(
-        "order_id", *(F.array_max(assignment_times(action)).alias(action) for action in ASSIGNMENT_ACTIONS)
-    )
-    return timeline.join(answers, "order_id", "left").select(
-        *timeline.columns, order_action(*ASSIGNMENT_ACTIONS).alias("order_action")
+    return (
+        extract.log.groupBy("order_id")
+        .agg(
+            *latest_milestones(*MILESTONES),
+            latest_details(State.CANCELLED, "reason")["reason"].alias("reason"),
+            latest_change()["to_state"].alias("last_state"),
+        )
+        .join(extract.orders.select("order_id", "assignments"), "order_id", "left")
+        .withColumn("order_action", worst_order_action())
+        .drop("assignments")
     )
 
 

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.codes import State
-from pestle.functions.columns import ColumnOrName
+from pestle.functions.columns import ColumnOrName, sum_or_zero
 from pestle.functions.lists import ASSIGNMENT_ACTIONS, assignment_times, entry_count, live_numbers
 from pestle.functions.money import rupees
+from pestle.functions.times import within
 from pestle.operators.confirmations import confirmed_orders
 from pestle.operators.joins import lookup, narrow_to_key_range
 from pestle.operators.timeline import moves_to
+from pestle.operators.wallets import is_credit, is_debit
 from pestle.periods import local_month_start
-from pestle.settings import AS_OF
+from pestle.settings import AS_OF, START_OF_2024
 from pestle.sources.extract import Extract
 
 LOG_COUNTS = {
@@ -64,6 +66,45 @@ def order_duplicate_audit(
     )
 
 
+def wallet_double_count_audit(
+    spark: SparkSession, data_dir: str, *, window_start: datetime = START_OF_2024
+) -> DataFrame:
+    """Find the wallets whose totals come out too high when each credit is paired with each debit before summing.
+
+    Sheets that join credits to debits show the ``paired`` totals; ``wallet_credit_debit`` shows the
+    true ones. The paired totals follow from the numbers of postings, so no pair is ever built.
+    """
+    postings = Extract(spark, data_dir).postings.where(within("created_at", after=window_start))
+    return (
+        postings.groupBy("user_id")
+        .agg(
+            F.count_if(is_credit()).alias("credits"),
+            F.count_if(is_debit()).alias("debits"),
+            sum_or_zero("points", is_credit()).alias("credited"),
+            sum_or_zero("points", is_debit()).alias("debited"),
+        )
+        .where(F.col("credits") > 0)
+        .withColumn("paired_credited", F.col("credited") * _combinations(["debits"]))
+        .withColumn("paired_debited", F.col("debited") * F.col("credits"))
+        .where((F.col("paired_credited") != F.col("credited")) | (F.col("paired_debited") != F.col("debited")))
+    )
+
+
+def wallet_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find credits and debits that were posted more than once under different ids, so that they can be reversed.
+
+    Copies agree in wallet, type, points, summary and time. ``transaction_id`` is the one to keep,
+    and ``excess_points`` is what the others moved.
+    """
+    postings = Extract(spark, data_dir).postings.where(is_credit() | is_debit())
+    return (
+        postings.groupBy("user_id", "transaction_type", "points", "summary", "created_at")
+        .agg(F.min("transaction_id").alias("transaction_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .withColumn("excess_points", F.col("points") * (F.col("copies") - 1))
+    )
+
+
 def _combinations(counts: Iterable[ColumnOrName]) -> Column:
     """Rows that result from left joins with these numbers of matches."""
     return math.prod(F.greatest(count, F.lit(1)) for count in counts)

@@ -23,20 +23,17 @@ def source_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     :class:`~pestle.errors.SchemaError` with its name.
     """
     extract = Extract(spark, data_dir).validate(*CHECKED_TABLES)
-    return stack([_check_log(extract), _check_orders(extract), _check_lines(extract)])
+    return stack([_check_log(extract), _check_repeats(extract), _check_orders(extract), _check_lines(extract)])
 
 
 def _check_log(extract: Extract) -> DataFrame:
     is_confirmation = moves_to(State.CONFIRMED)
     per_order = (
-        extract.log.groupBy(*extract.log.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("order_id")
+        extract.log.groupBy("order_id")
         .agg(
-            F.sum("copies").alias("rows"),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-            sum_or_zero("copies", is_confirmation).alias("confirmations"),
-            sum_or_zero("copies", is_confirmation & F.col("modified_by_id").isNull()).alias("anonymous"),
+            F.count("*").alias("rows"),
+            F.count_if(is_confirmation).alias("confirmations"),
+            F.count_if(is_confirmation & F.col("modified_by_id").isNull()).alias("anonymous"),
             latest_change()["to_state"].alias("logged_state"),
         )
         .join(lookup(extract.orders, "order_id", state="state", found=F.lit(True)), "order_id", "left")
@@ -46,13 +43,17 @@ def _check_log(extract: Extract) -> DataFrame:
         per_order,
         {
             "log_without_order": _rows_not_found(),
-            "log_repeated": (sum_or_zero("rows"), sum_or_zero("repeats")),
             "confirmation_without_user": (sum_or_zero("confirmations"), sum_or_zero("anonymous")),
             "state_behind_log": (F.count("found"), F.count_if(state_is_behind)),
         },
     )
 
 
+def _check_repeats(extract: Extract) -> DataFrame:
+    distinct_rows = extract.log.groupBy(*extract.log.columns).agg(F.count("*").alias("rows"))
+    return _tally(distinct_rows, {"log_repeated": (sum_or_zero("rows"), sum_or_zero(F.col("rows") - 1))})
+
+
 def _check_orders(extract: Extract) -> DataFrame:
     has_slot = F.col("slot_date").isNotNull() & F.col("slot_description").isNotNull()
     per_buyer = (

@@ -7,6 +7,7 @@ from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import publish
 from pestle.sources.extract import Extract
 from pestle.sources.schemas import SCHEMAS
+from pestle.threads import map_concurrently
 
 
 def schema_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -15,9 +16,10 @@ def schema_inventory(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the list as CSV, and a table ``column_lists`` with one ordered list of names per table.
     Only file footers are read.
     """
-    extract = Extract(spark, data_dir)
+    tables = sorted(SCHEMAS)
+    columns = map_concurrently(spark, Extract(spark, data_dir).stored_columns, tables)
     found = spark.createDataFrame(
-        [(name, list(extract.stored_columns(name))) for name in sorted(SCHEMAS)],
+        [(table, list(names)) for table, names in zip(tables, columns, strict=True)],
         "table_name string, column_names array<string>",
     )
     outputs = Outputs(spark, output_dir, "schema_inventory")

@@ -32,12 +32,20 @@ def invoice_items_export(
 
 
 def shipped_quantity(
-    spark: SparkSession, data_dir: str, *, window_start: datetime = datetime(2024, 2, 29, 18, 30)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_start: datetime = datetime(2024, 2, 29, 18, 30),
+    lines_after: datetime | None = None,
 ) -> DataFrame:
-    """Sum invoiced and shipped quantities per order and article over the invoices created after ``window_start``."""
+    """Sum invoiced and shipped quantities per order and article over the invoices created after ``window_start``.
+
+    Given ``lines_after``, only invoice lines that were themselves created after it count.
+    """
     invoices = Extract(spark, data_dir).invoices.where(within("created_at", after=window_start))
     return (
         invoices.select("order_id", F.inline("invoice_items"))
+        .where(within("created_at", after=lines_after))
         .groupBy("order_id", "sku")
         .agg(
             glued_key("order_id", "sku").alias("order_sku"),

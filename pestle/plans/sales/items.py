@@ -17,6 +17,7 @@ from pestle.functions.money import rupees
 from pestle.functions.times import to_local
 from pestle.operators.confirmations import confirmations
 from pestle.operators.frames import cached, stack
+from pestle.operators.groups import sort_evenly
 from pestle.operators.joins import having_match, lookup, narrow_to_key_range
 from pestle.periods import financial_year_start, local_month_start
 from pestle.settings import AS_OF, HOME_CITY, START_OF_2024, UTC_OFFSET
@@ -107,11 +108,13 @@ def monthly_sales_csv(
     window_start: datetime | None = None,
     city_id: int = HOME_CITY,
     utc_offset: timedelta = UTC_OFFSET,
+    variant_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Export the financial year's item sales to CSV, read the files back and publish what was read.
 
     Publishing from the files guarantees that the table and the export agree. ``window_start``
-    defaults to the start of the financial year of ``as_of``.
+    defaults to the start of the financial year of ``as_of``. ``variant_ids`` restricts the export
+    to a one-off list of articles.
     """
     extract = Extract(spark, data_dir).validate(*EXPORT_TABLES)
     orders = _sold_orders(extract, window_start or financial_year_start(as_of), city_id).select(
@@ -122,7 +125,8 @@ def monthly_sales_csv(
         labels.status().alias("status"),
         "dc_code",
     )
-    sales = _with_articles(orders, extract.lines, extract.variants).select(*ARTICLE_COLUMNS, "channel_1", *SALE_COLUMNS)
+    lines = extract.lines if variant_ids is None else extract.lines.where(F.col("variant_id").isin(*variant_ids))
+    sales = _with_articles(orders, lines, extract.variants).select(*ARTICLE_COLUMNS, "channel_1", *SALE_COLUMNS)
     outputs = Outputs(spark, output_dir, "monthly_sales_csv")
     read_back = publish(sales, outputs.csv())
     return publish(read_back, outputs.table())
@@ -208,4 +212,4 @@ def _with_articles(orders: DataFrame, lines: DataFrame, variants: DataFrame) ->
 
 
 def _newest_first(sales: DataFrame) -> DataFrame:
-    return sales.orderBy(F.desc("confirmed_on"), "ord_id", "variant_id")
+    return sort_evenly(sales, F.desc("confirmed_on"), "ord_id", "variant_id")

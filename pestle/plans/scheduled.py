@@ -1,11 +1,10 @@
 """One entry point for the reports that run by the clock. Starting it on time is left to cron or the like."""
 
 import logging
+import threading
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from pestle.sinks.incremental import KeyedTable
 from pestle.sinks.outputs import Outputs
 from pestle.sources.extract import Extract
 from pestle.storage import scratch_folder
+from pestle.threads import map_concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -59,16 +59,17 @@ def scheduled_reports_run(
     output_dir = output_dir or scratch_folder(spark, "trial")
     outputs = Outputs(spark, output_dir, "scheduled_reports_run")
     record = outputs.keyed(["as_of", "report"], "run_record")
-    with outputs.lock(), ThreadPoolExecutor(concurrency) as pool:
-        done = _published_reports(record, as_of)
-        runs = {
-            pool.submit(inheritable_thread_target(spark)(_run_report), spark, name, data_dir, output_dir, as_of): name
-            for name in dict.fromkeys(reports)
-            if name not in done
-        }
-        for run in as_completed(runs):
-            entry = _record_entry(spark, runs[run], as_of, run.result())
+    recording = threading.Lock()
+
+    def run_and_record(name: str) -> None:
+        entry = _record_entry(spark, name, as_of, _run_report(spark, name, data_dir, output_dir, as_of))
+        with recording:
             record.upsert(entry, position=(record.position or 0) + 1)
+
+    with outputs.lock():
+        done = _published_reports(record, as_of)
+        pending = [name for name in dict.fromkeys(reports) if name not in done]
+        map_concurrently(spark, run_and_record, pending, concurrency)
     return record.read().where((F.col("as_of") == at(as_of)) & F.col("report").isin(*reports))
 
 

@@ -76,6 +76,17 @@ def variant_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def variant_property_entries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    property_ids: Sequence[int] = (Property.ITEM_CODE, Property.QUANTITY_PER_PACK),
+) -> DataFrame:
+    """List the raw entries of chosen properties, repeats and conflicts included, for matching with the ERP system."""
+    entries = Extract(spark, data_dir).variants.select("variant_id", F.inline("properties"))
+    return entries.where(F.col("property_id").isin(*property_ids))
+
+
 def area_warehouse_mapping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, city_id: int = HOME_CITY
 ) -> DataFrame:

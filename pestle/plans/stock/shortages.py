@@ -94,7 +94,7 @@ def bounced_stock_cover(
 ) -> DataFrame:
     """Show for each article bounced this month whether the store, or the store and the depots, now hold enough.
 
-    Rows are judged independently: depot stock is not reserved for one store.
+    Each row stands alone: depot stock is not reserved for one store.
     """
     extract = Extract(spark, data_dir)
     confirmed = confirmations(extract.log, after=window_start or local_month_start(as_of))

@@ -23,16 +23,16 @@ UNFINISHED = {SyncStatus.PENDING: "pending", SyncStatus.FAILURE: "failure"}
 
 def stock_sync_status(spark: SparkSession, data_dir: str, *, day: date = TODAY) -> DataFrame:
     """Show per ERP store code when stock was last synced, and whether that was on the UTC ``day`` or later."""
-    return (
-        _last_syncs(Extract(spark, data_dir))
-        .groupBy("erp_code")
-        .agg(
-            F.max("code").alias("dc_code"),
-            F.max("store_name").alias("warehouse"),
-            F.max("last_synced_at").alias("last_synced_date"),
-        )
-        .withColumn("synced_today", is_true(within("last_synced_date", since=midnight(day))))
-    )
+    stores = _per_erp_code(_last_syncs(Extract(spark, data_dir)))
+    return stores.withColumn("synced_today", is_true(within("last_synced_date", since=midnight(day))))
+
+
+def stores_synced_today(spark: SparkSession, data_dir: str, *, day: date = TODAY) -> DataFrame:
+    """List the ERP store codes whose stock was synced on the UTC ``day`` or later.
+
+    Unlike in ``stock_sync_status``, code and name come only from the warehouses that did sync.
+    """
+    return _per_erp_code(_last_syncs(Extract(spark, data_dir)).where(within("last_synced_at", since=midnight(day))))
 
 
 def stores_not_synced(
@@ -92,3 +92,11 @@ def _last_syncs(extract: Extract) -> DataFrame:
     """One row per warehouse id with stock, reduced before the join so that only the scan is large."""
     latest = extract.stock.groupBy("warehouse_id").agg(F.max("last_synced_at").alias("last_synced_at"))
     return latest.join(extract.warehouses, "warehouse_id", "left")
+
+
+def _per_erp_code(last_syncs: DataFrame) -> DataFrame:
+    return last_syncs.groupBy("erp_code").agg(
+        F.max("code").alias("dc_code"),
+        F.max("store_name").alias("warehouse"),
+        F.max("last_synced_at").alias("last_synced_date"),
+    )

@@ -30,7 +30,7 @@ def wallet_statements(spark: SparkSession, data_dir: str, *, user_ids: Sequence[
         postings = postings.where(F.col("user_id").isin(*user_ids))
     movement = F.when(is_credit(), F.col("points")).when(is_debit(), -F.col("points"))
     entries = with_running_totals(
-        postings, ["user_id"], ["created_at", "transaction_id"], {"entry_no": F.lit(1), "balance": movement}
+        postings, "user_id", ["created_at", "transaction_id"], {"entry_no": F.lit(1), "balance": movement}
     )
     return entries.select(
         "transaction_id",

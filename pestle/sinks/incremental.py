@@ -10,7 +10,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pestle.operators.joins import narrow_to_key_range, same_keys
 from pestle.sinks.versions import Layer, Manifest, Versions

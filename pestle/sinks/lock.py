@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from pestle.errors import RunActiveError
-from pestle.storage import Flag, Folder
+from pestle.storage import Folder, OwnEntry
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,8 @@ def run_lock(spark: SparkSession, location: str, lease: timedelta = LEASE) -> It
     while the run lives. That of a killed run stops counting after ``lease``.
     """
     folder = Folder(spark, location)
-    flag = folder.new_flag()
+    flag = OwnEntry(folder, "run")
+    flag.touch()
     finished = threading.Event()
     renewer = threading.Thread(target=_renew, args=(flag, lease / RENEWALS_PER_LEASE, finished), daemon=True)
     renewer.start()
@@ -43,7 +44,7 @@ def run_lock(spark: SparkSession, location: str, lease: timedelta = LEASE) -> It
         flag.remove()
 
 
-def _renew(flag: Flag, interval: timedelta, finished: threading.Event) -> None:
+def _renew(flag: OwnEntry, interval: timedelta, finished: threading.Event) -> None:
     while not finished.wait(interval.total_seconds()):
         try:
             flag.touch()

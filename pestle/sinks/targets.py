@@ -10,9 +10,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pestle.errors import NotPublishedError
 from pestle.operators.frames import cached
 from pestle.sinks.versions import Manifest, Versions
 from pestle.storage import child
+from pestle.threads import map_concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +42,7 @@ def publish(rows: DataFrame, *targets: Target) -> DataFrame:
     while writing leaves all of them on the previous result.
     """
     with cached(rows) if len(targets) > 1 else nullcontext():
-        layers = [target.versions.stage(rows) for target in targets]
+        layers = map_concurrently(rows.sparkSession, lambda target: target.versions.stage(rows), targets)
     for target, layer in zip(targets, layers, strict=True):
         target.versions.commit(Manifest(rows.schema, [layer]))
         logger.info("published %d rows to %s", layer.row_count, child(target.versions.location, layer.name))
@@ -80,6 +82,14 @@ class PartitionedTarget:
             replaced.extend(layer.partitions or ())
         return reduce(DataFrame.unionByName, parts)
 
+    def current_folder(self, value: int | str | date) -> str:
+        """Where the files of one partition lie, if it has any rows."""
+        layers = self.versions.require_current().layers
+        covering = [layer for layer in layers if layer.partitions is None or str(value) in layer.partitions]
+        if not covering:
+            raise NotPublishedError(f"{self.column} {value} has not been published to {self.versions.location}")
+        return child(self.versions.location, covering[-1].name, f"{self.column}={value}")
+
     def _is_one_of(self, values: Sequence[str], rows: DataFrame) -> Column:
         data_type = rows.schema[self.column].dataType
         return F.col(self.column).isin([F.lit(value).cast(data_type) for value in values])

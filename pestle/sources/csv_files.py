@@ -28,6 +28,8 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {
     **DIALECT,
     "multiLine": "true",
+    # Left unset, this is the NUL character, which the parser would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     # Compare every file's header with the schema, and stop at a value that does not fit its type.
     "enforceSchema": "false",
     "mode": "FAILFAST",
@@ -43,5 +45,5 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise SchemaError(f"the CSV header in {location} lacks {', '.join(missing)}")
-    as_stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    return spark.read.options(**READ_OPTIONS).schema(as_stored).csv(str(location)).select(*schema.names)
+    fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
+    return spark.read.options(**READ_OPTIONS).schema(StructType(fields)).csv(str(location)).select(*schema.names)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pestle.errors import SchemaError
 from pestle.sources.schemas import SCHEMAS
-from pestle.storage import child
+from pestle.storage import Folder, child
+from pestle.threads import map_concurrently
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,15 @@ class Extract:
         Spark reads a declared column that the files lack as nulls. A job that publishes calls this
         first, so that a broken extract stops it and does not blank a dashboard.
         """
-        faults = [fault for name in names for fault in self._faults(name)]
+        faults = [fault for found in map_concurrently(self.spark, self._faults, names) for fault in found]
         if faults:
             raise SchemaError("; ".join(faults))
         return self
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up the files added to its folder."""
+        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            raise SchemaError(f"table {name} is missing in {self.folder}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -19,23 +22,27 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location)
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
+        self.file_system = self.path().getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, *names: str) -> JavaObject:
+        """The Hadoop path of the folder or of an entry."""
+        return self._to_path(child(self.location, *names))
+
+    def has(self, name: str) -> bool:
+        """Whether the entry exists."""
+        return self.file_system.exists(self.path(name))
 
     def names(self) -> list[str]:
-        """Names of the entries, sorted; none if the folder does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+        """Names of the entries; none if the folder does not exist."""
+        return [entry.getPath().getName() for entry in self._entries()]
 
     def modification_times(self) -> dict[str, float]:
         """Seconds since the epoch at which each entry last changed, by the file system's clock."""
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in self._entries()}
 
-    def has(self, name: str) -> bool:
-        """Whether the entry exists."""
-        return self._file_system.exists(self._path(name))
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._file_system.open(self._path(name))
+        stream = self.file_system.open(self.path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -43,54 +50,47 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears under its name complete or not at all."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+        draft = self.path(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._file_system.rename(draft, self._path(name)):
+        if self.has(name) or not self.file_system.rename(draft, self.path(name)):
             raise FileExistsError(child(self.location, name))
 
-    def new_flag(self) -> "Flag":
-        """Create an empty file under a new, unique name."""
-        return Flag(self._file_system, self._path(uuid.uuid4().hex))
+    def _entries(self) -> list[JavaObject]:
+        return list(self.file_system.listStatus(self.path())) if self.file_system.exists(self.path()) else []
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Create a subfolder under a new, unique name, which goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(self._path(name))
-        self._file_system.deleteOnExit(self._path(name))
-        return child(self.location, name)
-
-    def _path(self, *names: str):
-        return self._to_path(child(self.location, *names))
 
-    def _entries(self) -> list:
-        return list(self._file_system.listStatus(self._path())) if self._file_system.exists(self._path()) else []
+class OwnEntry:
+    """A file or folder under a name that this run made up. Nothing else is ever deleted."""
 
-
-class Flag:
-    """An empty file that this process made, and so may refresh and remove."""
-
-    def __init__(self, file_system, path):
-        self._file_system = file_system
-        self._path = path
-        self.name = path.getName()
-        self.touch()
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = child(parent.location, self.name)
+        self._file_system = parent.file_system
+        self._path = parent.path(self.name)
 
     def touch(self) -> None:
-        """Bring the modification time up to date."""
+        """Make it an empty file, modified now."""
         self._file_system.create(self._path, True).close()
 
+    def make_temporary_folder(self) -> None:
+        """Make it a folder that goes away when the application ends."""
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
     def remove(self) -> None:
-        """Delete the file."""
-        self._file_system.delete(self._path, False)
+        """Delete it with all that it holds."""
+        self._file_system.delete(self._path, True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder, kept while the application runs, in the cluster's shared checkpoint folder."""
-    return Folder(spark, _checkpoint_root(spark)).new_temporary_folder(f"pestle-{purpose}")
+    entry = _scratch_entry(spark, purpose)
+    entry.make_temporary_folder()
+    return entry.location
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -100,12 +100,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Parquet table also gives later steps column pruning and true sizes to choose joins by.
     """
     spark = rows.sparkSession
-    location = child(scratch_folder(spark, purpose), "rows")
+    return _write_and_read(spark, rows, child(scratch_folder(spark, purpose), "rows"))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table belongs to ``spark`` and lasts only for the block."""
+    entry = _scratch_entry(spark, purpose)
+    try:
+        yield _write_and_read(spark, rows, entry.location)
+    finally:
+        entry.remove()
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def _scratch_entry(spark: SparkSession, purpose: str) -> OwnEntry:
+    return OwnEntry(Folder(spark, checkpoint_root(spark)), f"pestle-{purpose}")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the session names. Only a local session that names none gets one made for it."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if root:

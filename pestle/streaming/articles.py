@@ -29,23 +29,27 @@ def stream_item_sales(
 ) -> DataFrame:
     """Append an order's lines to the item sales table when it is confirmed, ignoring copies of a confirmation.
 
-    A second confirmation at another time is a sale of its own.
+    A second confirmation at another time is a sale of its own. The table itself tells which
+    confirmations have been seen.
     """
     log = Extract(spark, data_dir).stream("order_status_logs", files_per_batch)
-    events = confirmations(log).select("order_id", "confirmed_at").dropDuplicates()
+    events = confirmations(log).select("order_id", to_local("confirmed_at").alias("confirmed_on"))
     outputs = Outputs(spark, output_dir, "stream_item_sales")
     sales = outputs.append_only()
 
-    def append(new_events: DataFrame, batch_id: int) -> None:
+    def append(arrived: DataFrame, batch_id: int) -> None:
+        unseen = narrow_to_key_range(arrived, "order_id")
+        if sales.position is not None:
+            stored = sales.read().withColumnRenamed("ord_id", "order_id")
+            unseen = unseen.join(stored, ["order_id", "confirmed_on"], "left_anti")
         extract = Extract(spark, data_dir)
         rows = (
-            narrow_to_key_range(new_events, "order_id")
-            .join(extract.orders.where(F.col("city_id") == city_id), "order_id")
+            unseen.join(extract.orders.where(F.col("city_id") == city_id), "order_id")
             .join(extract.lines, "order_id")
             .join(extract.variants, "variant_id", "left")
             .select(
                 F.col("order_id").alias("ord_id"),
-                to_local("confirmed_at").alias("confirmed_on"),
+                "confirmed_on",
                 "variant_id",
                 "product_name",
                 "category",
@@ -56,7 +60,7 @@ def stream_item_sales(
         )
         sales.append(rows, batch_id)
 
-    apply_batches(events, outputs, append, poll_every)
+    apply_batches(events, outputs, append, poll_every, reduce=DataFrame.distinct)
     return sales.read()
 
 
@@ -77,25 +81,24 @@ def stream_bounced_items(
     extract = Extract(spark, data_dir)
     shortages = extract.stream("order_deficit_logs", files_per_batch)
     confirmed = confirmations(extract.stream("order_status_logs", files_per_batch))
-    totals = (
-        stack([shortages.withColumn("is_shortage", F.lit(True)), confirmed.withColumn("is_shortage", F.lit(False))])
-        .groupBy(*SHORTAGE_KEY, "is_shortage")
-        .agg(
-            F.count("*").alias("bounces"),
-            F.sum("deficit_quantity").alias("deficit_quantity"),
-            to_local(F.min("confirmed_at")).alias("confirmed_on"),
-        )
-    )
+    arrivals = stack(
+        [shortages.withColumn("is_shortage", F.lit(True)), confirmed.withColumn("is_shortage", F.lit(False))]
+    ).withColumn("bounces", F.lit(1))
+    totals = [
+        F.sum("bounces").alias("bounces"),
+        F.sum("deficit_quantity").alias("deficit_quantity"),
+        F.min("confirmed_at").alias("confirmed_at"),
+    ]
     outputs = Outputs(spark, output_dir, "stream_bounced_items")
     ledger = outputs.keyed([*SHORTAGE_KEY, "is_shortage"], "ledger")
     bounced = outputs.keyed(SHORTAGE_KEY)
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        ledger.upsert(changed, batch_id)
-        entries = narrow_to_key_range(ledger.read(), "order_id", like=changed)
-        orders = entries.where(~F.col("is_shortage")).select("order_id", "confirmed_on")
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        ledger.merge(arrived, batch_id, totals)
+        entries = narrow_to_key_range(ledger.read(), "order_id", like=arrived)
         quantities = entries.where("is_shortage").select(*SHORTAGE_KEY, "bounces", "deficit_quantity")
-        bounced.upsert(quantities.join(having_match(orders, changed, "order_id"), "order_id"), batch_id)
+        orders = entries.where(~F.col("is_shortage")).select("order_id", to_local("confirmed_at").alias("confirmed_on"))
+        bounced.upsert(quantities.join(having_match(orders, arrived, "order_id"), "order_id"), batch_id)
 
-    apply_batches(totals, outputs, update, poll_every)
+    apply_batches(arrivals, outputs, update, poll_every, reduce=lambda batch: batch.groupBy(*ledger.keys).agg(*totals))
     return bounced.read()

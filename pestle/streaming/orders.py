@@ -10,8 +10,7 @@ from pestle.functions.labels import channel_name
 from pestle.functions.money import rupees
 from pestle.functions.slots import delivery_flag, slot_end, slot_start
 from pestle.functions.times import to_local, within
-from pestle.operators.frames import stack
-from pestle.operators.joins import narrow_to_key_range
+from pestle.operators.joins import having_match, narrow_to_key_range
 from pestle.operators.timeline import MILESTONES, is_new_order, is_self_service_cart_edit, latest_milestones, moves_to
 from pestle.periods import local_month_start
 from pestle.settings import AS_OF
@@ -109,27 +108,31 @@ def stream_open_carts(
 ) -> DataFrame:
     """Keep the list of open app and website carts current, removing each cart as soon as it moves on.
 
-    The state remembers that a cart has moved on, so a late edit cannot bring it back.
+    A ledger holds each distinct time at which a cart was touched, and an entry without a time once
+    it has moved on. So a copy of an edit is not counted again, and a late edit cannot bring a cart back.
     """
     log = Extract(spark, data_dir).stream("order_status_logs", files_per_batch)
-    edits = log.where(is_self_service_cart_edit())
-    touches = edits.select("order_id", to_local("state_changed_on").alias("touched_at")).dropDuplicates()
-    departures = log.where(~moves_to(State.CART)).select("order_id")
-    carts = (
-        stack([touches, departures])
-        .groupBy("order_id")
-        .agg(
-            F.min("touched_at").alias("opened_at"),
-            F.max("touched_at").alias("last_touched_at"),
-            F.count("touched_at").alias("touches"),
-            F.bool_or(F.col("touched_at").isNull()).alias("moved_on"),
-        )
+    events = log.where(is_self_service_cart_edit() | ~moves_to(State.CART)).select(
+        "order_id", F.when(moves_to(State.CART), to_local("state_changed_on")).alias("touched_at")
     )
     outputs = Outputs(spark, output_dir, "stream_open_carts")
+    ledger = outputs.keyed(["order_id", "touched_at"], "ledger")
     open_carts = outputs.keyed(["order_id"])
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        open_carts.upsert(changed.where(F.col("touches") > 0), batch_id, delete_if="moved_on")
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        ledger.upsert(arrived, batch_id)
+        carts = (
+            narrow_to_key_range(ledger.read(), "order_id", like=arrived)
+            .groupBy("order_id")
+            .agg(
+                F.min("touched_at").alias("opened_at"),
+                F.max("touched_at").alias("last_touched_at"),
+                F.count("touched_at").alias("touches"),
+                F.bool_or(F.col("touched_at").isNull()).alias("moved_on"),
+            )
+            .where(F.col("touches") > 0)
+        )
+        open_carts.upsert(having_match(carts, arrived, "order_id"), batch_id, delete_if="moved_on")
 
-    apply_batches(carts, outputs, update, poll_every)
+    apply_batches(events, outputs, update, poll_every, reduce=DataFrame.distinct)
     return open_carts.read()

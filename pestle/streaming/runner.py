@@ -1,68 +1,76 @@
 """Running a stream into stored tables.
 
-None of the streams has a watermark: rows arrive up to weeks late and must still count. Their state
-is therefore one small, fixed-width row per key, never a list, and is kept in RocksDB on the
-executors' disks and in the checkpoint folder, not on the heap.
+None of the streams has a watermark: rows arrive up to weeks late and must still count. What they
+have to remember is kept in one of two places, neither of them the heap.
 
-Joins with static tables happen per batch and not in the stream's own plan. There they can be
-narrowed to the batch's range of order ids, see files added since the start, and have hot keys split
-by adaptive execution, which is off for stateful streams.
+* An aggregate of fixed width per key lives in Spark's state store, backed by RocksDB.
+* A set of rows per key, as needed to drop copies or to match two streams, lives in a stored table.
+  Streaming deduplication and joins would shuffle every copy and keep every row on the executors.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pestle.operators.frames import cached
 from pestle.sinks.outputs import Outputs
+from pestle.storage import materialized
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def apply_batches(
-    stream: DataFrame, outputs: Outputs, apply: Callable[[DataFrame, int], None], poll_every: timedelta | None
+    stream: DataFrame,
+    outputs: Outputs,
+    apply: Callable[[DataFrame, int], None],
+    poll_every: timedelta | None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Call ``apply`` with the new or changed rows and the id of each batch.
+    """Call ``apply`` with each batch's new or changed rows, after ``reduce`` if given, and its id.
 
     Returns once the files that are there have been worked off or, given ``poll_every``, keeps
     looking for more until the query is stopped. After a failure, Spark repeats the last batch under
     the same id. Using that id as the position of a write makes the repeat harmless.
+
+    The rows reach ``apply`` through a scratch table. The batch is thus computed exactly once, and
+    its joins run in the caller's session, where adaptive execution can split hot keys; a stateful
+    stream turns that off in its own.
     """
 
-    def apply_once_computed(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The state advances only as the batch is computed, so compute it even if it is then skipped.
-            batch.count()
-            apply(batch, batch_id)
+    def apply_stored(batch: DataFrame, batch_id: int) -> None:
+        with materialized(outputs.spark, reduce(batch) if reduce else batch, "batch") as rows:
+            apply(rows, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once_computed)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_stored)
     if poll_every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_every.total_seconds()} seconds")
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", outputs.stream_checkpoint).start()
+    query = _start(outputs.spark, writer.option("checkpointLocation", outputs.stream_checkpoint))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the block. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with the state settings that the session leaves open. The query keeps a copy of them."""
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
