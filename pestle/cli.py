@@ -16,11 +16,12 @@ from pestle.catalog import JOBS, Job
 from pestle.errors import RunActiveError, SchemaError
 from pestle.plans.scheduled import FAILED, scheduled_reports_run
 from pestle.session import build_session
-from pestle.sinks.outputs import Outputs
+from pestle.sinks.outputs import Outputs, superseded_versions
 from pestle.sinks.targets import publish
 
 logger = logging.getLogger("pestle")
 
+LIST_SUPERSEDED = "superseded"
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 DAYS_BACK = {"today": 0, "yesterday": 1}
 
@@ -30,8 +31,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    job = JOBS[options.pop("job")]
-    spark = SparkSession.getActiveSession() or build_session(f"pestle {job.__name__}")
+    command = options.pop("job")
+    spark = SparkSession.getActiveSession() or build_session(f"pestle {command}")
+    if command == LIST_SUPERSEDED:
+        for folder in superseded_versions(spark, options["output_dir"]):
+            print(folder)
+        return 0
+    job = JOBS[command]
     try:
         result = run_job(spark, job, **options)
     except RunActiveError as error:
@@ -78,6 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
                     help=None if parameter.default is None else f"default: {_shown(parameter.default)}",
                     **_reading(parameter.annotation),
                 )
+    listing = commands.add_parser(LIST_SUPERSEDED, help="Print the published versions that are no longer current.")
+    listing.add_argument("output_dir")
     return parser
 
 

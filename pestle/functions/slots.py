@@ -32,6 +32,5 @@ def delivery_flag(delivered: ColumnOrName, start: ColumnOrName, end: ColumnOrNam
 
 def _slot_time(index: int) -> Column:
     piece = F.get(F.split("slot_description", "-"), index)
-    hours = F.regexp_extract(piece, TIME_OF_DAY, 1).try_cast("int")
-    minutes = F.coalesce(F.regexp_extract(piece, TIME_OF_DAY, 2).try_cast("int"), F.lit(0))
-    return F.col("slot_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, minutes)
+    hours, minutes = (F.nullif(F.regexp_extract(piece, TIME_OF_DAY, group), F.lit("")).cast("int") for group in (1, 2))
+    return F.col("slot_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, F.coalesce(minutes, F.lit(0)))

@@ -1,7 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Nothing here forces a broadcast. Spark broadcasts a side that it has measured to be small, and
-otherwise shuffles both sides and splits the oversized partitions of the left one.
+otherwise shuffles both sides and splits the oversized partitions of the left one. It can do so only
+while the right side comes straight from a shuffle, so chains of joins start from the table that has
+many rows per key.
 """
 
 import operator
@@ -52,9 +54,10 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     Spark plans a ``NOT IN`` subquery by broadcasting it whatever its size. This is an ordinary anti
     join and a one-row summary of ``others``.
     """
-    has_null = others.agg(F.bool_or(F.col(key).isNull())).scalar()
-    others_are_empty = has_null.isNull()
-    return lacking_match(rows, others, key).where(others_are_empty | (~has_null & F.col(key).isNotNull()))
+    keys = summarise(others, key)
+    null_keys = keys.agg(F.sum(F.col(key).isNull().cast("int"))).scalar()
+    others_are_empty = null_keys.isNull()
+    return rows.join(keys, key, "left_anti").where(others_are_empty | ((null_keys == 0) & F.col(key).isNotNull()))
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:

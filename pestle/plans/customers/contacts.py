@@ -70,7 +70,7 @@ def registered_not_ordered(
 
 def user_directory_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every user with registration details to CSV, once per phone number, deleted ones too."""
-    users = Extract(spark, data_dir).validate("app_users").users
+    users = Extract(spark, data_dir).users
     directory = users.select(
         "user_id",
         F.col("name").alias("modified_by"),

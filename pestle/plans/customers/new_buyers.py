@@ -14,7 +14,7 @@ from pestle.operators.confirmations import confirmations, first_orders_of_new_us
 from pestle.operators.groups import first_per_key, with_row_number
 from pestle.operators.joins import lookup, summarise
 from pestle.periods import add_months, local_month_start, midnight
-from pestle.plans.sales.items import LINE_AMOUNTS, line_amounts
+from pestle.plans.sales.items import LINE_AMOUNTS, line_amounts, with_dc_code
 from pestle.settings import AS_OF, HOME_CITY, START_OF_2024
 from pestle.sources.extract import Extract
 from pestle.storage import materialize
@@ -78,10 +78,10 @@ def new_user_first_order_lines(
     channel = labels.channel_name(unknown="others")
     by_agent = (F.col("channel") == Channel.MOBILE) & F.col("customer_id").isNotNull()
     return (
-        extract.orders.join(recent_firsts, "order_id", "left_semi")
+        extract.lines.join(recent_firsts, "order_id", "left_semi")
+        .join(extract.orders, "order_id")
         .join(confirmations(extract.log, since=window_start), "order_id")
-        .join(extract.lines, "order_id")
-        .join(lookup(extract.warehouses, "store_id", dc_code="dc_code"), "store_id", "left")
+        .transform(with_dc_code, extract)
         .join(extract.variants, "variant_id", "left")
         .withColumns(line_amounts())
         .select(

@@ -39,7 +39,7 @@ def promotion_list_publish(spark: SparkSession, data_dir: str, output_dir: str |
 
     Those without an update time lead the list. A promotion with conflicting details has a row for each.
     """
-    uses = Extract(spark, data_dir).validate("order_promotions").promotions
+    uses = Extract(spark, data_dir).promotions
     promotions = materialize(uses.select(*PROMOTION_COLUMNS).distinct(), "promotions")
     ranked = with_descending_rank(promotions, "promo_updated_at", "recency_rank")
     target = Outputs(spark, output_dir, "promotion_list_publish").table()

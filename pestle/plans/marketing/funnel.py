@@ -20,8 +20,6 @@ from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import publish
 from pestle.sources.extract import Extract
 
-FUNNEL_TABLES = ("app_users", "pharmacy_orders", "order_status_logs")
-
 # Each step's column, and its title in the monthly funnel.
 STEPS = {
     "otp_requested": "OTP_requested",
@@ -35,7 +33,7 @@ def marketing_funnel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, month: date = date(2024, 12, 1)
 ) -> DataFrame:
     """Publish the eight-step funnel of one local month's new mobile and website users, as table and CSV."""
-    cohorts = cohort_funnels(Extract(spark, data_dir).validate(*FUNNEL_TABLES), month)
+    cohorts = cohort_funnels(Extract(spark, data_dir), month)
     sources = [CHANNEL_NAMES[channel] for channel in SELF_SERVICE_CHANNELS]
     counts = {
         f"{source}_{title}": sum_or_zero(step, F.col("source") == source)
@@ -53,7 +51,7 @@ def marketing_funnel_backfill(
 
     Given a ``month``, only that one is computed and replaced.
     """
-    cohorts = cohort_funnels(Extract(spark, data_dir).validate(*FUNNEL_TABLES), month)
+    cohorts = cohort_funnels(Extract(spark, data_dir), month)
     history = Outputs(spark, output_dir, "marketing_funnel_backfill").partitioned("month")
     history.replace(cohorts, None if month is None else [date(month.year, month.month, 1)])
     return history.read()

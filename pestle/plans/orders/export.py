@@ -26,7 +26,7 @@ EXPORTED_COLUMNS = (
 
 def orders_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all orders to CSV and load them back with their types and free text intact."""
-    orders = Extract(spark, data_dir).validate("pharmacy_orders").table("pharmacy_orders").select(*EXPORTED_COLUMNS)
+    orders = Extract(spark, data_dir).table("pharmacy_orders").select(*EXPORTED_COLUMNS)
     export = Outputs(spark, output_dir, "orders_csv_round_trip").csv()
     publish(orders, export)
     return read_csv(spark, export.current_folder(), orders.schema)

@@ -54,7 +54,7 @@ def order_timeline_merge(
     that was stopped resumes with the first unfinished one. To add a load later, append the previous
     ``arrived_before`` to the boundaries.
     """
-    log = Extract(spark, data_dir).validate("order_status_logs").log
+    log = Extract(spark, data_dir).log
     timeline = Outputs(spark, output_dir, "order_timeline_merge").keyed(["order_id"])
     for load, (start, end) in enumerate(pairwise([None, *sorted(load_boundaries), arrived_before]), start=1):
         merge_load(timeline, log.where(within("logged_at", since=start, before=end)), load)
@@ -73,6 +73,9 @@ def merge_load(timeline: KeyedTable, log_rows: DataFrame, load: int) -> None:
 
     The table remembers when each order last changed, so a late row never displaces a newer state.
     """
+    done = timeline.position or 0
+    if load > done + 1:
+        raise ValueError(f"load {done + 1} must be merged before load {load}")
     summary = log_rows.groupBy("order_id").agg(
         *latest_milestones(*STORED_MILESTONES),
         latest_change().alias("last_change"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pestle.operators.confirmations import confirmations
 from pestle.operators.joins import having_match
 from pestle.sources.extract import Extract
+from pestle.storage import materialize
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
@@ -20,6 +21,7 @@ def approx_best_sellers(spark: SparkSession, data_dir: str, *, min_share: float
         having_match(lines, confirmations(extract.log), "order_id")
         .groupBy("variant_id")
         .agg(F.count("*").alias("line_count"))
+        .transform(materialize, "line-counts")
     )
     all_lines = counts.agg(F.sum("line_count")).scalar()
     return (

@@ -20,7 +20,7 @@ def invoice_items_export(
     window_start: datetime = datetime(2024, 1, 31, 18, 30),
 ) -> DataFrame:
     """Export the invoice lines created after ``window_start`` to CSV, with a combined order and invoice key."""
-    invoices = Extract(spark, data_dir).validate("invoices").invoices
+    invoices = Extract(spark, data_dir).invoices
     lines = invoices.select(
         "invoice_id",
         "order_id",

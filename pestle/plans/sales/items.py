@@ -25,8 +25,7 @@ from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import publish
 from pestle.sources.extract import Extract
 
-EXPORT_TABLES = ("line_items", "order_status_logs", "pharmacy_orders", "product_variants", "warehouses")
-SALES_TABLES = (*EXPORT_TABLES, "app_users")
+SALES_TABLES = ("line_items", "order_status_logs", "pharmacy_orders", "product_variants", "warehouses", "app_users")
 
 LINE_AMOUNTS = {
     "mrp": "mrp_paise",
@@ -59,7 +58,8 @@ def item_sales_report(
     with outputs.lock():
         extract = Extract(spark, data_dir).validate(*SALES_TABLES)
         sales = item_sales(extract, extract.variants, window_start or local_month_start(as_of), city_id)
-        return publish(_newest_first(sales.select(*ITEM_SALES_COLUMNS)), outputs.table())
+        rows = with_dc_code(sales, extract).select(*ITEM_SALES_COLUMNS)
+        return publish(_newest_first(rows), outputs.table())
 
 
 def brand_list_sales(
@@ -83,6 +83,7 @@ def brand_list_sales(
     sales = (
         item_sales(extract, listed, window_start or local_month_start(as_of, months_back=2), city_id)
         .where(F.col("brand_list").isNotNull())
+        .transform(with_dc_code, extract)
         .select(
             "brand_list",
             *ITEM_SALES_COLUMNS,
@@ -116,17 +117,18 @@ def monthly_sales_csv(
     defaults to the start of the financial year of ``as_of``. ``variant_ids`` restricts the export
     to a one-off list of articles.
     """
-    extract = Extract(spark, data_dir).validate(*EXPORT_TABLES)
-    orders = _sold_orders(extract, window_start or financial_year_start(as_of), city_id).select(
-        "order_id",
-        labels.channel_name().alias("channel_1"),
-        labels.sales_channel(confirmer_roles=None).alias("channel"),
-        to_local("confirmed_at", utc_offset).alias("confirmed_on"),
-        labels.status().alias("status"),
-        "dc_code",
+    extract = Extract(spark, data_dir)
+    lines = _sold_lines(extract, confirmations(extract.log), window_start or financial_year_start(as_of), city_id)
+    if variant_ids is not None:
+        lines = lines.where(F.col("variant_id").isin(*variant_ids))
+    labelled = with_dc_code(lines, extract).withColumns(
+        {
+            "channel_1": labels.channel_name(),
+            "channel": labels.sales_channel(confirmer_roles=None),
+            "confirmed_on": to_local("confirmed_at", utc_offset),
+        }
     )
-    lines = extract.lines if variant_ids is None else extract.lines.where(F.col("variant_id").isin(*variant_ids))
-    sales = _with_articles(orders, lines, extract.variants).select(*ARTICLE_COLUMNS, "channel_1", *SALE_COLUMNS)
+    sales = _with_articles(labelled, extract.variants).select(*ARTICLE_COLUMNS, "channel_1", *SALE_COLUMNS)
     outputs = Outputs(spark, output_dir, "monthly_sales_csv")
     read_back = publish(sales, outputs.csv())
     return publish(read_back, outputs.table())
@@ -168,20 +170,16 @@ def item_sales(extract: Extract, variants: DataFrame, since: datetime, city_id:
     drops them, and the optimizer then applies it before the join.
     """
     confirmers = lookup(extract.users, "confirmer_id", modified_by="name", confirmer_roles="roles")
-    orders = (
-        _sold_orders(extract, since, city_id)
-        .join(confirmers, "confirmer_id", "left")
-        .select(
-            "order_id",
-            "user_id",
-            "modified_by",
-            labels.sales_channel().alias("channel"),
-            to_local("confirmed_at").alias("confirmed_on"),
-            labels.status().alias("status"),
-            "dc_code",
-        )
+    confirmed = confirmations(extract.log).join(confirmers, "confirmer_id", "left")
+    sales = _sold_lines(extract, confirmed, since, city_id).withColumns(
+        {"channel": labels.sales_channel(), "confirmed_on": to_local("confirmed_at")}
     )
-    return _with_articles(orders, extract.lines, variants)
+    return _with_articles(sales, variants)
+
+
+def with_dc_code(sales: DataFrame, extract: Extract) -> DataFrame:
+    """Add the distribution centre of the order's store."""
+    return sales.join(lookup(extract.warehouses, "store_id", dc_code="dc_code"), "store_id", "left")
 
 
 def line_amounts() -> dict[str, Column]:
@@ -189,26 +187,22 @@ def line_amounts() -> dict[str, Column]:
     return {name: rupees(paise) for name, paise in LINE_AMOUNTS.items()}
 
 
-def _sold_orders(extract: Extract, since: datetime, city_id: int) -> DataFrame:
-    """Every confirmation, earlier ones too, of the city's orders that have one since that time."""
+def _sold_lines(extract: Extract, confirmed: DataFrame, since: datetime, city_id: int) -> DataFrame:
+    """The lines of the city's orders confirmed since that time, once for each of their ``confirmed`` rows."""
     recent = confirmations(extract.log, since=since)
-    city_orders = narrow_to_key_range(extract.orders.where(F.col("city_id") == city_id), "order_id", like=recent)
     return (
-        confirmations(extract.log)
-        .join(having_match(city_orders, recent, "order_id"), "order_id")
-        .join(lookup(extract.warehouses, "store_id", dc_code="dc_code"), "store_id", "left")
+        narrow_to_key_range(extract.lines, "order_id", like=recent)
+        .transform(having_match, recent, "order_id")
+        .join(extract.orders.where(F.col("city_id") == city_id), "order_id")
+        .join(confirmed, "order_id")
+        .withColumn("status", labels.status())
     )
 
 
-def _with_articles(orders: DataFrame, lines: DataFrame, variants: DataFrame) -> DataFrame:
+def _with_articles(sales: DataFrame, variants: DataFrame) -> DataFrame:
     articles = variants.withColumn("d_profile", F.explode_outer(property_values(Property.DISEASE_PROFILE)))
     articles = articles.withColumn("acute_chronic", F.explode_outer(property_values(Property.ACUTE_CHRONIC)))
-    return (
-        lines.join(orders, "order_id")
-        .join(articles, "variant_id", "left")
-        .withColumns(line_amounts())
-        .withColumnRenamed("order_id", "ord_id")
-    )
+    return sales.join(articles, "variant_id", "left").withColumns({"ord_id": F.col("order_id"), **line_amounts()})
 
 
 def _newest_first(sales: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def warehouse_stock_export(
 
     Given ``warehouse_ids``, only their folders are written anew.
     """
-    stock = Extract(spark, data_dir).validate("warehouse_variants").stock
+    stock = Extract(spark, data_dir).stock
     # A partition column is left out of the files, so the folders go by a copy of the id.
     rows = stock.select(
         "variant_id", "warehouse_id", "available_quantity", "last_synced_at", F.col("warehouse_id").alias("warehouse")
@@ -94,7 +94,7 @@ def area_warehouse_mapping(
 
     The table is filled from the CSV export, so the two always agree.
     """
-    warehouses = Extract(spark, data_dir).validate("warehouses").warehouses
+    warehouses = Extract(spark, data_dir).warehouses
     mapping = (
         warehouses.select("warehouse_id", "store_name", "erp_code", F.inline("service_areas"))
         .where(F.col("city_id") == city_id)

@@ -19,8 +19,14 @@ from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import publish
 from pestle.sources.extract import Extract
 
-BOUNCE_TABLES = ("order_deficit_logs", "order_status_logs", "pharmacy_orders", "product_variants", "warehouses")
-BOUNCE_REPORT_TABLES = (*BOUNCE_TABLES, "line_items")
+BOUNCE_REPORT_TABLES = (
+    "order_deficit_logs",
+    "order_status_logs",
+    "pharmacy_orders",
+    "product_variants",
+    "warehouses",
+    "line_items",
+)
 QUANTITIES = ("ordered_qty", "shipped_qty", "bounced_qty")
 
 
@@ -72,7 +78,7 @@ def bounced_items_recent(
     ``local_window_start`` is a local time. It defaults to the clock reading of ``as_of`` less 12
     hours, which reaches back a further ``UTC_OFFSET``.
     """
-    extract = Extract(spark, data_dir).validate(*BOUNCE_TABLES)
+    extract = Extract(spark, data_dir)
     start = local_window_start or as_of - timedelta(hours=12)
     rows = _bounces(extract, start - UTC_OFFSET).select(
         "order_id",
@@ -164,7 +170,8 @@ def _bounces(extract: Extract, after: datetime) -> DataFrame:
     confirmed = narrow_to_key_range(confirmations(extract.log, after=after), "order_id")
     placed = extract.orders.where(F.col("state") > State.CHECKOUT).select("order_id", "state")
     return (
-        extract.shortages.join(confirmed.join(placed, "order_id"), "order_id")
+        extract.shortages.join(confirmed, "order_id")
+        .join(placed, "order_id")
         .join(lookup(extract.warehouses, "warehouse_id", level_1_store="store_name"), "warehouse_id", "left")
         .join(extract.variants, "variant_id", "left")
         .withColumn("confirmed_on", to_local("confirmed_at"))

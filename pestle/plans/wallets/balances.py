@@ -19,7 +19,7 @@ SUMMARY_SEPARATOR = ", "
 
 def wallet_balance_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all wallets that still hold points to CSV."""
-    users = Extract(spark, data_dir).validate("app_users").users
+    users = Extract(spark, data_dir).users
     funded = wallets(users).where(F.col("available_points") > 0)
     return publish(funded, Outputs(spark, output_dir, "wallet_balance_export").csv())
 
@@ -48,7 +48,9 @@ def wallet_credit_debit(spark: SparkSession, data_dir: str, *, window_start: dat
     """Report the credits and debits of each wallet credited after ``window_start``, beside its stored balances.
 
     Credits and debits are summed side by side and never joined, so each posting counts once. The
-    balances are shown only if the wallet was updated in the window.
+    balances are shown only if the wallet was updated in the window. The two summary columns grow
+    with a wallet's postings, and a Spark string holds at most 2 GB; if they are dropped from the
+    result, they are not computed.
     """
     extract = Extract(spark, data_dir)
     # Summaries repeat a lot. Counting them first sends a busy wallet's task one row per text, not per posting.

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a report that is cached for several targets be written as few, well-sized files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The reports generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

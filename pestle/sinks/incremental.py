@@ -48,16 +48,25 @@ class IncrementalTable:
 class AppendOnlyTable(IncrementalTable):
     """A table that only ever gains rows."""
 
+    def __init__(self, spark: SparkSession, location: str, max_layers: int = 32):
+        super().__init__(spark, location)
+        self.max_layers = max_layers
+
     def read(self) -> DataFrame:
         """The rows of all completed writes."""
         manifest = self.versions.require_current()
         return self.versions.read(manifest.schema, *manifest.layers)
 
     def append(self, rows: DataFrame, position: int) -> None:
-        """Add the rows."""
-        if not self.has_reached(position):
-            manifest = self.versions.current()
-            self._commit([layer for layer in manifest.layers if layer.row_count] if manifest else [], rows, position)
+        """Add the rows. Once there are too many layers, the smaller half is rewritten along with them."""
+        if self.has_reached(position):
+            return
+        manifest = self.versions.current()
+        kept = sorted(manifest.layers if manifest else [], key=lambda layer: layer.row_count, reverse=True)
+        if len(kept) >= self.max_layers:
+            kept, small = kept[: len(kept) // 2], kept[len(kept) // 2 :]
+            rows = rows.unionByName(self.versions.read(manifest.schema, *small))
+        self._commit(kept, rows, position)
 
 
 class KeyedTable(IncrementalTable):

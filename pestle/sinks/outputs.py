@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 from pestle.sinks.incremental import AppendOnlyTable, KeyedTable
 from pestle.sinks.lock import run_lock
 from pestle.sinks.targets import PartitionedTarget, Target
-from pestle.storage import child, scratch_folder
+from pestle.sinks.versions import Versions
+from pestle.storage import Folder, child, scratch_folder
 
 
 class Outputs:
@@ -50,3 +51,13 @@ class Outputs:
     def stream_checkpoint(self) -> str:
         """Where a streaming job keeps its offsets and state."""
         return child(self.location, "_checkpoint")
+
+
+def superseded_versions(spark: SparkSession, output_dir: str) -> list[str]:
+    """All version folders below ``output_dir`` that no current result uses, for a retention job to expire."""
+    return sorted(
+        version
+        for job in Folder(spark, output_dir).names()
+        for target in Folder(spark, child(output_dir, job)).names()
+        for version in Versions(spark, child(output_dir, job, target)).superseded()
+    )

@@ -98,7 +98,7 @@ class Versions:
         return reader.load([child(self.location, layer.name) for layer in layers]).select(*schema.names)
 
     def superseded(self) -> list[str]:
-        """Older version folders that the current result does not use, for a retention job to expire."""
+        """Older version folders that the current result does not use."""
         manifest = self.current()
         if manifest is None:
             return []

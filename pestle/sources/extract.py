@@ -1,6 +1,5 @@
 """An extract: a folder with one Parquet file or Parquet folder ``<table>.parquet`` per table."""
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -12,19 +11,24 @@ from pestle.storage import Folder, child
 from pestle.threads import map_concurrently
 
 
-@dataclass(frozen=True)
 class Extract:
     """Reads the tables with their declared schemas.
 
+    Spark reads a declared column that the files lack as nulls, which would blank a dashboard
+    without an error. So each table is checked against its declaration when it is first read.
+
     The named properties rename each table's ``id`` to what other tables call it (``order_id``,
     ``user_id`` and so on), so that reports can join by column name.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._validated: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
         """A table under its stored column names."""
+        self.validate(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stored_columns(self, name: str) -> dict[str, str]:
@@ -35,21 +39,20 @@ class Extract:
             raise SchemaError(f"table {name} is missing or unreadable in {self.folder}") from error
 
     def validate(self, *names: str) -> "Extract":
-        """Raise a :class:`SchemaError` that names every fault in these tables.
-
-        Spark reads a declared column that the files lack as nulls. A job that publishes calls this
-        first, so that a broken extract stops it and does not blank a dashboard.
-        """
-        faults = [fault for found in map_concurrently(self.spark, self._faults, names) for fault in found]
+        """Check these tables now, and raise a :class:`SchemaError` that names every fault in them."""
+        pending = [name for name in names if name not in self._validated]
+        faults = [fault for found in map_concurrently(self.spark, self._faults, pending) for fault in found]
         if faults:
             raise SchemaError("; ".join(faults))
+        self._validated.update(pending)
         return self
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up the files added to its folder."""
         if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
             raise SchemaError(f"table {name} is missing in {self.folder}")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default a file is ignored if it was last modified a week before the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern may also match a single file.

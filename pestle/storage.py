@@ -21,7 +21,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location)
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self.file_system = self.path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, *names: str) -> JavaObject:
@@ -34,11 +35,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """Names of the entries; none if the folder does not exist."""
-        return [entry.getPath().getName() for entry in self._entries()]
+        if not self.file_system.exists(self.path()):
+            return []
+        # A stream leaves thousands of versions, so fetch them from the JVM in one call and not one by one.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self.file_system.listStatus(self.path()))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def modification_times(self) -> dict[str, float]:
         """Seconds since the epoch at which each entry last changed, by the file system's clock."""
-        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in self._entries()}
+        entries = self.file_system.listStatus(self.path())
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -59,9 +66,6 @@ class Folder:
         if self.has(name) or not self.file_system.rename(draft, self.path(name)):
             raise FileExistsError(child(self.location, name))
 
-    def _entries(self) -> list[JavaObject]:
-        return list(self.file_system.listStatus(self.path())) if self.file_system.exists(self.path()) else []
-
 
 class OwnEntry:
     """A file or folder under a name that this run made up. Nothing else is ever deleted."""

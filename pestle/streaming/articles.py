@@ -40,12 +40,12 @@ def stream_item_sales(
     def append(arrived: DataFrame, batch_id: int) -> None:
         unseen = narrow_to_key_range(arrived, "order_id")
         if sales.position is not None:
-            stored = sales.read().withColumnRenamed("ord_id", "order_id")
-            unseen = unseen.join(stored, ["order_id", "confirmed_on"], "left_anti")
+            seen = sales.read().select(F.col("ord_id").alias("order_id"), "confirmed_on").distinct()
+            unseen = unseen.join(seen, ["order_id", "confirmed_on"], "left_anti")
         extract = Extract(spark, data_dir)
         rows = (
-            unseen.join(extract.orders.where(F.col("city_id") == city_id), "order_id")
-            .join(extract.lines, "order_id")
+            extract.lines.join(unseen, "order_id")
+            .join(extract.orders.where(F.col("city_id") == city_id), "order_id")
             .join(extract.variants, "variant_id", "left")
             .select(
                 F.col("order_id").alias("ord_id"),

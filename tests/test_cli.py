@@ -32,6 +32,13 @@ def test_a_job_without_targets_is_published_for_it(spark, unruly_dir, output_dir
     assert Outputs(spark, output_dir, "agent_wallets").csv().read().count() > 0
 
 
+def test_superseded_versions_are_listed(unruly_dir, output_dir, capsys):
+    for _ in range(2):
+        main(["store_panel", unruly_dir, output_dir])
+    assert main(["superseded", output_dir]) == 0
+    assert capsys.readouterr().out == f"{output_dir}/store_panel/table/v000001\n"
+
+
 def test_without_an_output_folder_rows_are_printed(unruly_dir, capsys):
     assert main(["funnel_from_orders", unruly_dir]) == 0
     assert "order_placed" in capsys.readouterr().out

@@ -18,6 +18,7 @@ from pestle.plans.quality.schema import schema_inventory
 from pestle.plans.sales.items import brand_list_sales, item_sales_report
 from pestle.plans.stock.inventory import warehouse_stock_export
 from pestle.sinks.outputs import Outputs
+from pestle.sources.extract import Extract
 from pestle.sources.schemas import SCHEMAS
 from tests.support import (
     add_file,
@@ -194,6 +195,12 @@ def test_the_timeline_resumes_with_the_first_unfinished_load(spark, unruly_dir,
     assert_matches(resumed.drop("first_load", "last_load"), in_one_load.drop("first_load", "last_load").toArrow())
 
 
+def test_a_load_cannot_be_left_out(spark, empty_dir, output_dir):
+    table = Outputs(spark, output_dir, "order_timeline_merge").keyed(["order_id"])
+    with pytest.raises(ValueError, match="load 1 must be merged before load 2"):
+        timeline.merge_load(table, Extract(spark, empty_dir).log, 2)
+
+
 def test_the_schema_inventory_describes_the_files(spark, tmp_path, output_dir):
     for name in SCHEMAS:
         add_file(tmp_path / "data", name, pa.table({"z": [1], "a": [[{"inner": 1}]]}))

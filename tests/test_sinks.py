@@ -136,6 +136,16 @@ def test_an_append_is_applied_once(spark, output_dir):
     assert sorted_rows(table.read()) == [(0,), (0,), (1,)]
 
 
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, output_dir):
+    table = AppendOnlyTable(spark, output_dir, max_layers=3)
+    table.append(spark.range(100), 0)
+    for position in range(100, 105):
+        table.append(spark.range(position, position + 1), position)
+    layers = table.versions.current().layers
+    assert sorted_rows(table.read()) == [(number,) for number in range(105)]
+    assert len(layers) <= 3 and layers[0].name == "v000001"
+
+
 class TestRunLock:
     def test_a_second_run_backs_off_until_the_first_has_ended(self, spark, output_dir):
         with pytest.raises(ZeroDivisionError), run_lock(spark, output_dir):

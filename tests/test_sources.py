@@ -36,6 +36,12 @@ def test_validation_names_every_fault(spark, tmp_path):
     ]
 
 
+def test_a_missing_column_is_never_read_as_nulls(spark, tmp_path):
+    add_file(tmp_path, "line_items", pa.table({"order_id": [1]}))
+    with pytest.raises(SchemaError, match="line_items.quantity is missing"):
+        Extract(spark, str(tmp_path)).table("line_items")
+
+
 def test_a_stream_does_not_wait_for_a_table_that_is_not_there(spark, tmp_path):
     with pytest.raises(SchemaError, match="table sync_services is missing"):
         Extract(spark, str(tmp_path)).stream("sync_services")

@@ -1,5 +1,6 @@
 """Streams end with the same table however their input is cut, ordered and interrupted."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,7 @@ from tests.unruly import unruly_tables
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_TABLES = ("order_status_logs", "order_deficit_logs", "wallet_transactions", "sync_services")
 FILES = 4
+CREDIT = {"user_id": 1, "transaction_type": "credit", "points": 5, "created_at": datetime(2025, 1, 1)}
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -75,9 +77,17 @@ def test_only_a_cancellation_in_the_same_quarter_withdraws_an_alert(spark, tmp_p
     assert rows_of(stream_new_order_alerts(spark, data_dir, output_dir).select("order_id")) == [(2,)]
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path, output_dir):
+    data_dir = write_extract(tmp_path / "data", wallet_transactions=[{"id": 1, **CREDIT}])
+    stream_wallet_totals(spark, data_dir, output_dir)
+    add_rows(data_dir, "wallet_transactions", [{"id": 2, **CREDIT}])
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(f"{data_dir}/wallet_transactions.parquet/part-00001.parquet", (a_year_ago, a_year_ago))
+    assert rows_of(stream_wallet_totals(spark, data_dir, output_dir).select("balance")) == [(10,)]
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output_dir):
-    credit = {"user_id": 1, "transaction_type": "credit", "points": 5, "created_at": datetime(2025, 1, 1)}
-    data_dir = write_extract(tmp_path / "data", wallet_transactions=[{"id": 1, **credit}])
+    data_dir = write_extract(tmp_path / "data", wallet_transactions=[{"id": 1, **CREDIT}])
     table = Outputs(spark, output_dir, "stream_wallet_totals").keyed(["user_id"])
 
     def wait_for(batch_id):
@@ -90,7 +100,7 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, ou
         run = pool.submit(stream_wallet_totals, spark, data_dir, output_dir, poll_every=timedelta(milliseconds=200))
         try:
             wait_for(0)
-            add_rows(data_dir, "wallet_transactions", [{"id": 2, **credit}])
+            add_rows(data_dir, "wallet_transactions", [{"id": 2, **CREDIT}])
             wait_for(1)
         finally:
             for active in spark.streams.active:
