@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from pestle.errors import SchemaError
+from pestle.session import default_settings
+
+# Without this a cached result keeps every shuffle partition, and is written as that many small files.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def report_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,7 +30,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in memory or on disk for the block. Lost partitions are recomputed."""
-    rows.persist()
+    with default_settings(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

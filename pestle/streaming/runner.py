@@ -8,13 +8,12 @@ have to remember is kept in one of two places, neither of them the heap.
   Streaming deduplication and joins would shuffle every copy and keep every row on the executors.
 """
 
-import threading
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
 
+from pestle.session import default_settings
 from pestle.sinks.outputs import Outputs
 from pestle.storage import materialized
 
@@ -26,7 +25,6 @@ STATE_SETTINGS = {
     # Counting the rows in the state costs a lookup on every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = threading.Lock()
 
 
 def apply_batches(
@@ -56,21 +54,9 @@ def apply_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_every.total_seconds()} seconds")
-    query = _start(outputs.spark, writer.option("checkpointLocation", outputs.stream_checkpoint))
+    with default_settings(outputs.spark, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", outputs.stream_checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start with the state settings that the session leaves open. The query keeps a copy of them."""
-    with _STARTING:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        try:
-            return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

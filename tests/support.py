@@ -72,11 +72,12 @@ def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
     )
 
 
-def assert_matches(result: DataFrame, expected: pa.Table) -> None:
+def assert_matches(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Assert the same column names, types and rows, in any order of rows."""
-    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in expected_schema]
-    actual_rows, expected_rows = sorted_rows(result), sorted_rows(expected)
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    columns, expected_columns = _columns(table), _columns(expected)
+    assert columns == expected_columns, f"{columns} != {expected_columns}"
+    actual_rows, expected_rows = sorted_rows(table), sorted_rows(expected)
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, expected {len(expected_rows)}"
     for actual, wanted in zip(actual_rows, expected_rows, strict=True):
         tolerant = tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
@@ -107,3 +108,7 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()

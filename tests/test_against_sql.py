@@ -1,22 +1,34 @@
 """Every job that SQL can describe returns what its SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pestle.catalog import JOBS, expected_sql
 from tests.support import assert_matches, query
 
-WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
+EXTRACTS = ["sample_dir", "unruly_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The coming result of each selected case. On small data a job mostly waits, so several run at once."""
 
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("extract", ["sample_dir", "unruly_dir"])
-def test_job_matches_its_sql(spark, request, extract, name):
-    data_dir = request.getfixturevalue(extract)
-    expected = query(data_dir, expected_sql(JOBS[name]))
-    assert expected.num_rows > 0, "an empty result would prove nothing"
-    assert_matches(JOBS[name](spark, data_dir), expected)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["extract"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["extract"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert_matches(JOBS[name](spark, empty_dir), query(empty_dir, expected_sql(JOBS[name])))
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if expected_sql(job)])
+@pytest.mark.parametrize("extract", EXTRACTS)
+def test_job_matches_its_sql(request, results, extract, name):
+    expected = query(request.getfixturevalue(extract), expected_sql(JOBS[name]))
+    assert expected.num_rows > 0 or extract == "empty_dir", "an empty result would prove nothing"
+    assert_matches(results[extract, name].result(), expected)

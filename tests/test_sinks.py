@@ -62,6 +62,11 @@ class TestTarget:
         assert tokens == sorted(tokens) == [line for line in stored_lines(export.current_folder()) if line != "token"]
         assert caplog.messages == [f"published 50 rows to {target.current_folder()}" for target in (table, export)]
 
+    def test_a_small_result_is_one_file_in_every_target(self, spark, tmp_path):
+        targets = [Target(spark, str(tmp_path / name)) for name in "ab"]
+        publish(spark.range(1000).orderBy(F.desc("id")), *targets)
+        assert [len(target.read().inputFiles()) for target in targets] == [1, 1]
+
     def test_an_empty_export_has_its_header(self, spark, output_dir):
         export = Target(spark, output_dir, "csv")
         assert publish(spark.range(0), export).isEmpty()
