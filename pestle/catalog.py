@@ -180,9 +180,11 @@ JOBS: dict[str, Job] = {
 
 
 def expected_sql(job: Job) -> str | None:
-    """DuckDB SQL that states what the job returns under its default parameters, if SQL can state it.
+    """DuckDB SQL that states what the job returns under its default parameters, if SQL can state it."""
+    return sql_beside(job, job.__name__)
 
-    It lies beside the job's module, in a file named after the job.
-    """
-    source = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+
+def sql_beside(job: Job, name: str) -> str | None:
+    """The content of ``<name>.sql`` in the job's package, if there is such a file."""
+    source = resources.files(job.__module__.rpartition(".")[0]) / f"{name}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None

@@ -65,12 +65,16 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(operator.and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))
 
 
-def narrow_to_key_range(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
-    """Keep the rows whose never-null key lies between the least and greatest key of ``like``.
+def in_key_range(rows: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies between the least and the greatest key of these rows. Runs one small job.
 
-    With the default, the rows themselves, none is dropped; the point is the filter. The optimizer
-    copies it to every table that is later joined on the key and pushes it into their scans. Ids
-    grow with time, so a report on recent orders then skips most of the history. Runs one small job.
+    The optimizer copies such a filter to every table that is later joined on the key and pushes it
+    into their scans. Ids grow with time, so a report on recent orders then skips most of the history.
     """
-    low, high = (rows if like is None else like).agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(low, high))
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(low, high)
+
+
+def narrow_to_key_range(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, with the range of their never-null key stated as a filter: see :func:`in_key_range`."""
+    return rows.where(in_key_range(rows, key))

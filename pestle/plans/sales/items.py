@@ -18,7 +18,7 @@ from pestle.functions.times import to_local
 from pestle.operators.confirmations import confirmations
 from pestle.operators.frames import cached, stack
 from pestle.operators.groups import sort_evenly
-from pestle.operators.joins import having_match, lookup, narrow_to_key_range
+from pestle.operators.joins import having_match, in_key_range, lookup
 from pestle.periods import financial_year_start, local_month_start
 from pestle.settings import AS_OF, HOME_CITY, START_OF_2024, UTC_OFFSET
 from pestle.sinks.outputs import Outputs
@@ -191,7 +191,7 @@ def _sold_lines(extract: Extract, confirmed: DataFrame, since: datetime, city_id
     """The lines of the city's orders confirmed since that time, once for each of their ``confirmed`` rows."""
     recent = confirmations(extract.log, since=since)
     return (
-        narrow_to_key_range(extract.lines, "order_id", like=recent)
+        extract.lines.where(in_key_range(recent, "order_id"))
         .transform(having_match, recent, "order_id")
         .join(extract.orders.where(F.col("city_id") == city_id), "order_id")
         .join(confirmed, "order_id")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pestle.operators.joins import narrow_to_key_range, same_keys
+from pestle.operators.joins import in_key_range, same_keys
 from pestle.sinks.versions import Layer, Manifest, Versions
 
 logger = logging.getLogger(__name__)
@@ -72,7 +72,8 @@ class AppendOnlyTable(IncrementalTable):
 class KeyedTable(IncrementalTable):
     """One row per key, stored as a snapshot and the changes made since. Null is a key like any other.
 
-    An upsert writes only its own rows, so its cost follows the change and not the table.
+    An upsert writes only its own rows, so its cost follows the change and not the table. Files are
+    sorted by the first key, so that reading a range of it skips most of their pages.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_change_layers: int = 8):
@@ -80,10 +81,11 @@ class KeyedTable(IncrementalTable):
         self.keys = list(keys)
         self.max_change_layers = max_change_layers
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose first key lies in the range that ``around`` spans."""
         manifest = self.versions.require_current()
-        snapshot, *changes = (self.versions.read(manifest.schema, layer) for layer in manifest.layers)
+        wanted = F.lit(True) if around is None else in_key_range(around, self.keys[0])
+        snapshot, *changes = (self.versions.read(manifest.schema, layer).where(wanted) for layer in manifest.layers)
         return self._apply(snapshot, changes).drop(DELETED)
 
     def replace(self, rows: DataFrame, position: int) -> None:
@@ -117,11 +119,14 @@ class KeyedTable(IncrementalTable):
         if self.has_reached(position):
             return
         if self.versions.current() is not None:
-            touched = narrow_to_key_range(self.read(), self.keys[0], like=partials).alias("stored")
-            touched = touched.join(partials.alias("new"), same_keys("stored", "new", self.keys), "left_semi")
+            stored = self.read(around=partials).alias("stored")
+            touched = stored.join(partials.alias("new"), same_keys("stored", "new", self.keys), "left_semi")
             partials = touched.unionByName(partials).groupBy(*self.keys).agg(*combine)
         self.upsert(partials, position)
 
+    def _commit(self, kept: Sequence[Layer], rows: DataFrame, position: int) -> None:
+        super()._commit(kept, rows.sortWithinPartitions(self.keys[0]), position)
+
     def _compact(self, manifest: Manifest, change: DataFrame, position: int) -> None:
         """Merge the change layers into one, or into a new snapshot if they have grown large."""
         snapshot_layer, *change_layers = manifest.layers

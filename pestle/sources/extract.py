@@ -48,9 +48,10 @@ class Extract:
         return self
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream that picks up the files added to its folder."""
-        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
-            raise SchemaError(f"table {name} is missing in {self.folder}")
+        """A table as a stream that picks up the files added to its folder, which may start out empty."""
+        exists = Folder(self.spark, self.folder).has(f"{name}.parquet")
+        if not exists or Folder(self.spark, self._path(name)).names():
+            self.validate(name)
         # By default a file is ignored if it was last modified a week before the newest one.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch is not None:

@@ -58,7 +58,7 @@ def stream_item_sales(
                 rupees("discount_amount_paise").alias("discount"),
             )
         )
-        sales.append(rows, batch_id)
+        sales.append(rows.sortWithinPartitions("ord_id"), batch_id)
 
     apply_batches(events, outputs, append, poll_every, reduce=DataFrame.distinct)
     return sales.read()
@@ -95,7 +95,7 @@ def stream_bounced_items(
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         ledger.merge(arrived, batch_id, totals)
-        entries = narrow_to_key_range(ledger.read(), "order_id", like=arrived)
+        entries = ledger.read(around=arrived)
         quantities = entries.where("is_shortage").select(*SHORTAGE_KEY, "bounces", "deficit_quantity")
         orders = entries.where(~F.col("is_shortage")).select("order_id", to_local("confirmed_at").alias("confirmed_on"))
         bounced.upsert(quantities.join(having_match(orders, arrived, "order_id"), "order_id"), batch_id)

@@ -122,7 +122,7 @@ def stream_open_carts(
     def update(arrived: DataFrame, batch_id: int) -> None:
         ledger.upsert(arrived, batch_id)
         carts = (
-            narrow_to_key_range(ledger.read(), "order_id", like=arrived)
+            ledger.read(around=arrived)
             .groupBy("order_id")
             .agg(
                 F.min("touched_at").alias("opened_at"),

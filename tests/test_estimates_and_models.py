@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pestle.catalog import sql_beside
 from pestle.models.cancellation import cancellation_risk_model
 from pestle.models.churn import churn_risk_model
 from pestle.models.clusters import MEASURES, customer_clusters
@@ -15,62 +16,11 @@ from pestle.plans.orders.delivery import approx_delivery_percentiles
 from tests.support import assert_matches, log_row, query, rows_of, write_extract
 from tests.unruly import unruly_tables
 
-ACTIVE_BUYERS = """
-    WITH purchases AS (
-        SELECT
-            strftime(l.state_changed_on + INTERVAL 330 MINUTE, '%Y-%m') AS month,
-            CASE l.channel WHEN 0 THEN 'Call Center' WHEN 1 THEN 'Mobile' ELSE 'Website' END AS channel,
-            o.user_id
-        FROM order_status_logs l JOIN pharmacy_orders o ON o.id = l.order_id
-        WHERE l.to_state = 3 AND o.user_id IS NOT NULL
-    )
-    SELECT coalesce(month, 'All'), coalesce(channel, 'All'), count(*), count(DISTINCT user_id)
-    FROM purchases
-    GROUP BY CUBE (month, channel)
-"""
-LEAD_TIMES = """
-    WITH leads AS (
-        SELECT
-            o.fulfillment_center_id,
-            epoch(max(state_changed_on) FILTER (to_state = 6) - max(state_changed_on) FILTER (to_state = 3)) AS seconds
-        FROM order_status_logs l JOIN pharmacy_orders o ON o.id = l.order_id
-        GROUP BY o.id, o.fulfillment_center_id
-    )
-    SELECT fulfillment_center_id, list(seconds / 3600 ORDER BY seconds) FROM leads WHERE seconds >= 0 GROUP BY ALL
-"""
-CHURN_OUTCOMES = """
-    SELECT
-        o.user_id,
-        max(state_changed_on) FILTER (state_changed_on < '2024-08-31 18:30') AS last_purchase_at,
-        NOT bool_or(state_changed_on >= '2024-08-31 18:30' AND state_changed_on < '2025-02-27 18:30') AS churned
-    FROM order_status_logs l JOIN pharmacy_orders o ON o.id = l.order_id
-    WHERE l.to_state = 3 AND o.user_id IS NOT NULL
-    GROUP BY o.user_id
-    HAVING last_purchase_at IS NOT NULL
-"""
-CANCELLATION_OUTCOMES = """
-    SELECT order_id, min(state_changed_on) FILTER (to_state = 3) AS confirmed_at, bool_or(to_state = 7) AS cancelled
-    FROM order_status_logs
-    WHERE order_id IN (SELECT id FROM pharmacy_orders)
-    GROUP BY order_id
-    HAVING confirmed_at >= '2024-11-30 18:30'
-"""
-BUYER_MEASURES = """
-    SELECT
-        user_id,
-        (DATE '2025-02-28' - max(confirmed_at)::DATE)::INT AS recency_days,
-        count(*) AS order_count,
-        coalesce(sum(order_total_paise * 0.01), 0)::DECIMAL(18, 2) AS order_value
-    FROM pharmacy_orders
-    JOIN (
-        SELECT order_id AS id, max(state_changed_on) AS confirmed_at
-        FROM order_status_logs
-        WHERE to_state = 3 AND state_changed_on > '2023-12-31 18:31'
-        GROUP BY order_id
-    ) USING (id)
-    WHERE user_id IS NOT NULL
-    GROUP BY user_id
-"""
+ACTIVE_BUYERS = sql_beside(approx_active_buyers, "exact_active_buyers")
+LEAD_TIMES = sql_beside(approx_delivery_percentiles, "sorted_lead_times")
+CHURN_OUTCOMES = sql_beside(churn_risk_model, "churn_outcomes")
+CANCELLATION_OUTCOMES = sql_beside(cancellation_risk_model, "cancellation_outcomes")
+BUYER_MEASURES = sql_beside(customer_clusters, "buyer_measures")
 MODELS = [
     (churn_risk_model, CHURN_OUTCOMES, "churn_score", 1),
     (cancellation_risk_model, CANCELLATION_OUTCOMES, "cancel_score", 1),

@@ -21,7 +21,7 @@ from pestle.operators.groups import (
     with_row_number,
     with_running_totals,
 )
-from pestle.operators.joins import having_match, lacking_match, narrow_to_key_range, not_in
+from pestle.operators.joins import having_match, in_key_range, lacking_match, narrow_to_key_range, not_in
 from tests.support import configured, frame, rows_of, sorted_rows
 
 SLICES = 12
@@ -110,8 +110,8 @@ def test_not_in_agrees_with_sql(spark, keys):
 def test_narrowing_keeps_the_range_of_the_other_rows(spark):
     ids = spark.range(10)
     assert narrow_to_key_range(ids, "id").count() == 10
-    assert rows_of(narrow_to_key_range(ids, "id", like=ids.where("id IN (3, 5)"))) == [(3,), (4,), (5,)]
-    assert narrow_to_key_range(ids, "id", like=ids.limit(0)).isEmpty()
+    assert rows_of(ids.where(in_key_range(ids.where("id IN (3, 5)"), "id"))) == [(3,), (4,), (5,)]
+    assert ids.where(in_key_range(ids.limit(0), "id")).isEmpty()
 
 
 def test_a_missing_report_column_is_named(spark):

@@ -10,6 +10,7 @@ from pestle.catalog import JOBS
 from pestle.operators.joins import having_match, lacking_match, lookup, summarise
 from pestle.plans.orders.report_rows import describe_confirmed_orders, with_fulfilment
 from pestle.plans.sales.items import item_sales
+from pestle.sinks.incremental import KeyedTable
 from pestle.sources.extract import Extract
 from tests.support import configured
 
@@ -78,6 +79,15 @@ def test_the_range_of_a_windows_orders_reaches_every_scan(spark, sample_dir, pla
     assert all(re.search(r"GreaterThanOrEqual\((order_)?id,", pushed) for pushed in filters)
 
 
+def test_a_key_range_reaches_every_layer_of_a_keyed_table(spark, output_dir, plan_of):
+    table = KeyedTable(spark, output_dir, ["id"])
+    for position in range(3):
+        table.upsert(spark.range(100), position)
+    filters = re.findall("PushedFilters: (.*), ReadSchema", plan_of(table.read(around=spark.range(40, 50))))
+    assert len(filters) >= 3
+    assert all("GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in pushed for pushed in filters)
+
+
 @pytest.mark.parametrize(
     "name", ["order_timeline", "daily_order_dashboard", "churned_customers", "reorder_cohorts", "approx_active_buyers"]
 )

@@ -47,6 +47,14 @@ def test_a_stream_does_not_wait_for_a_table_that_is_not_there(spark, tmp_path):
         Extract(spark, str(tmp_path)).stream("sync_services")
 
 
+def test_a_stream_may_start_on_an_empty_folder_but_not_on_wrong_files(spark, tmp_path):
+    (tmp_path / "sync_services.parquet").mkdir()
+    assert Extract(spark, str(tmp_path)).stream("sync_services").isStreaming
+    add_file(tmp_path, "sync_services", pa.table({"id": [1]}))
+    with pytest.raises(SchemaError, match="sync_services.status is missing"):
+        Extract(spark, str(tmp_path)).stream("sync_services")
+
+
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(TRICKY_TEXT, st.none() | TRICKY_TEXT), min_size=100, max_size=200))
 @example([("a\r\nb", "a\rb"), ("NA", "null"), ('""', "\\"), (None, None), (" ", "x" * 100_000), ("a", "b")])
