@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pestle.codes import State
 from pestle.functions.times import within
 from pestle.operators.groups import first_per_key
-from pestle.operators.joins import lookup
+from pestle.operators.joins import in_key_range, lookup
+from pestle.sources.extract import Extract
 
 # First orders are looked for from local midnight at the start of 2023.
 FIRST_ORDER_HISTORY_START = datetime(2022, 12, 31, 18, 30)
@@ -37,6 +38,11 @@ def confirmed_orders(log: DataFrame, **bounds: datetime | None) -> DataFrame:
     return confirmations(log, **bounds).groupBy("order_id").agg(*(F.max(name).alias(name) for name in columns))
 
 
+def around_confirmations(extract: Extract, **bounds: datetime | None) -> Extract:
+    """The extract cut down to the range of order ids that were confirmed in the window."""
+    return extract.where_order(in_key_range(confirmations(extract.log, **bounds), "order_id"))
+
+
 def first_orders_of_new_users(
     log: DataFrame, orders: DataFrame, users: DataFrame, registered_since: datetime
 ) -> DataFrame:

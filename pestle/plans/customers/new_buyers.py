@@ -11,6 +11,7 @@ from pestle.functions.money import rupees
 from pestle.functions.text import glued_key
 from pestle.functions.times import to_local, within
 from pestle.operators.confirmations import confirmations, first_orders_of_new_users
+from pestle.operators.fan_out import fan_out
 from pestle.operators.groups import first_per_key, with_row_number
 from pestle.operators.joins import lookup, summarise
 from pestle.periods import add_months, local_month_start, midnight
@@ -125,7 +126,7 @@ def new_user_order_counts(
     extract = Extract(spark, data_dir)
     orders = (
         _orders_of_new_users(extract, new_since, city_id)
-        .join(confirmations(extract.log, since=new_since, before=as_of), "order_id", "left")
+        .transform(fan_out, ["order_id"], confirmations(extract.log, since=new_since, before=as_of))
         .select(
             F.col("order_id").alias("ord_id"),
             "user_id",

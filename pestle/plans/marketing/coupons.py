@@ -10,9 +10,9 @@ from pestle.codes import State
 from pestle.functions import labels
 from pestle.functions.money import rupees, total_rupees, whole_rupees
 from pestle.functions.times import to_local
-from pestle.operators.confirmations import confirmations, confirmed_orders
+from pestle.operators.confirmations import around_confirmations, confirmations, confirmed_orders
+from pestle.operators.fan_out import fan_out
 from pestle.operators.groups import with_descending_rank
-from pestle.operators.joins import narrow_to_key_range
 from pestle.settings import FIRST_ORDER_CAMPAIGN, HOME_CITY
 from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import publish
@@ -60,15 +60,14 @@ def coupon_usage_detail(
 
     ``promotion_id`` and ``coupon_code`` each narrow the list if given.
     """
-    extract = Extract(spark, data_dir)
+    extract = around_confirmations(Extract(spark, data_dir), after=window_start, before=window_end)
     uses = extract.promotions
     if promotion_id is not None:
         uses = uses.where(F.col("promotion_id") == promotion_id)
     if coupon_code is not None:
         uses = uses.where(F.col("coupon_code") == coupon_code)
-    confirmed = narrow_to_key_range(confirmations(extract.log, after=window_start, before=window_end), "order_id")
     return (
-        uses.join(confirmed, "order_id")
+        uses.join(confirmations(extract.log, after=window_start, before=window_end), "order_id")
         .join(extract.orders.where(F.col("city_id") == city_id), "order_id")
         .select(
             "order_id",
@@ -103,17 +102,14 @@ def coupon_orders_by_date(
     """
     extract = Extract(spark, data_dir)
     confirmed = confirmations(extract.log, after=window_start, before=window_end)
-    return (
-        _uses_of(extract, campaign, promotion_ids)
-        .join(extract.orders, "order_id")
-        .join(confirmed, "order_id", "inner" if dated_only else "left")
-        .select(
-            "order_id",
-            "promotion_id",
-            "state",
-            labels.detailed_status().alias("status"),
-            to_local("confirmed_at").alias("confirmed_on"),
-        )
+    orders = _uses_of(extract, campaign, promotion_ids).join(extract.orders, "order_id")
+    dated = orders.join(confirmed, "order_id") if dated_only else fan_out(orders, ["order_id"], confirmed)
+    return dated.select(
+        "order_id",
+        "promotion_id",
+        "state",
+        labels.detailed_status().alias("status"),
+        to_local("confirmed_at").alias("confirmed_on"),
     )
 
 

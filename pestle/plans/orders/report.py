@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from pestle.functions import labels
 from pestle.functions.money import whole_rupees
+from pestle.operators.confirmations import around_confirmations
+from pestle.operators.fan_out import fan_out
 from pestle.operators.frames import report_columns
 from pestle.operators.groups import sort_evenly, with_row_number
-from pestle.operators.joins import narrow_to_key_range
 from pestle.periods import local_month_start
 from pestle.plans.orders.report_rows import (
     describe_confirmed_orders,
@@ -100,11 +101,13 @@ def order_report(
     milestones, invoices, phones and store answers; ``order_duplicate_audit`` lists those with several.
     """
     extract = Extract(spark, data_dir).validate(*REPORT_TABLES)
+    start = window_start or local_month_start(as_of)
+    recent = around_confirmations(extract, after=start)
     rows = (
-        describe_confirmed_orders(extract, window_start or local_month_start(as_of))
+        describe_confirmed_orders(recent, start)
         .transform(with_first_order_flag, extract, as_of)
         .transform(with_store_answers)
-        .transform(with_fulfilment, extract)
+        .transform(with_fulfilment, recent)
         .transform(report_columns, REPORT_COLUMNS)
     )
     by_time = F.asc("confirmed_on") if oldest_first else F.desc("confirmed_on")
@@ -128,7 +131,9 @@ def order_report_coupons(
     ``window_start`` defaults to the start of the second local month before that of ``as_of``.
     """
     extract = Extract(spark, data_dir).validate(*COUPON_REPORT_TABLES)
-    coupons = extract.promotions.select(
+    start = window_start or local_month_start(as_of, months_back=2)
+    recent = around_confirmations(extract, after=start)
+    coupons = recent.promotions.select(
         "order_id",
         "promotion_id",
         "coupon_code",
@@ -136,15 +141,14 @@ def order_report_coupons(
         whole_rupees("cash_back_total_paise").alias("cashback"),
     )
     uses = (
-        describe_confirmed_orders(extract, window_start or local_month_start(as_of, months_back=2))
+        describe_confirmed_orders(recent, start)
         .transform(with_first_order_flag, extract, as_of)
-        .join(coupons, "order_id", "left")
+        .transform(fan_out, ["order_id"], coupons)
         .transform(materialize, "coupon-uses")
     )
     rows = (
-        narrow_to_key_range(uses, "order_id")
-        .transform(with_store_answers)
-        .transform(with_fulfilment, extract)
+        with_store_answers(uses)
+        .transform(with_fulfilment, recent)
         .transform(report_columns, (*REPORT_COLUMNS, "promotion_id", "coupon_code"))
     )
     outputs = Outputs(spark, output_dir, "order_report_coupons")
@@ -179,11 +183,13 @@ def order_report_deduplicated(
     the worst counts.
     """
     extract = Extract(spark, data_dir).validate(*REPORT_TABLES)
+    start = window_start or local_month_start(as_of)
+    recent = around_confirmations(extract, after=start)
     rows = (
-        describe_confirmed_orders(extract, window_start or local_month_start(as_of))
+        describe_confirmed_orders(recent, start)
         .withColumn("order_action", labels.worst_order_action())
         .transform(with_first_order_flag, extract, as_of)
-        .transform(with_latest_fulfilment, extract)
+        .transform(with_latest_fulfilment, recent)
         .transform(report_columns, REPORT_COLUMNS)
     )
     target = Outputs(spark, output_dir, "order_report_deduplicated").table()
@@ -199,11 +205,12 @@ def order_detail_report(
     rows, not orders, and ``new_flag`` marks the first of them within the window. ``window_start``
     defaults to the start of the second local month before that of ``as_of``.
     """
-    extract = Extract(spark, data_dir)
+    start = window_start or local_month_start(as_of, months_back=2)
+    recent = around_confirmations(Extract(spark, data_dir), after=start)
     shared_columns = [name for name in REPORT_COLUMNS if name not in ("new_flag", "order_action")]
     rows = (
-        describe_confirmed_orders(extract, window_start or local_month_start(as_of, months_back=2))
-        .transform(with_fulfilment, extract)
+        describe_confirmed_orders(recent, start)
+        .transform(with_fulfilment, recent)
         .select(*shared_columns, "auto_completed", "doctor_names", "customer_id", "invoiced_at", "registration_source")
     )
     in_sequence = ["confirmed_on", "order_id", *map(F.asc_nulls_last, MULTIPLIED_COLUMNS)]

@@ -12,7 +12,8 @@ from pestle.functions.money import rupees, whole_rupees
 from pestle.functions.slots import delivery_flag, slot_end, slot_start
 from pestle.functions.times import to_local
 from pestle.operators.confirmations import confirmed_orders, first_orders_of_new_users
-from pestle.operators.joins import lookup, narrow_to_key_range
+from pestle.operators.fan_out import fan_out
+from pestle.operators.joins import lookup
 from pestle.operators.timeline import MILESTONES, latest_details, latest_milestones, milestone_rows
 from pestle.periods import add_months, midnight
 from pestle.sources.extract import Extract
@@ -28,14 +29,14 @@ def describe_confirmed_orders(extract: Extract, window_start: datetime) -> DataF
 
     An order that was purged keeps its row, as does one whose confirmer or store is unknown.
     """
-    confirmed = narrow_to_key_range(confirmed_orders(extract.log, after=window_start), "order_id")
     confirmers = lookup(extract.users, "confirmer_id", modified_by="name", confirmer_roles="roles")
     packers = lookup(extract.warehouses, "fulfillment_center_id", fulfillment_center="code")
     stores = lookup(extract.warehouses, "store_id", actual_mapped_dc="code")
 
     # The confirmer is joined while the rows are still narrow; all later joins by order then share one shuffle.
     return (
-        confirmed.join(confirmers, "confirmer_id", "left")
+        confirmed_orders(extract.log, after=window_start)
+        .join(confirmers, "confirmer_id", "left")
         .join(extract.orders, "order_id", "left")
         .join(packers, "fulfillment_center_id", "left")
         .join(stores, "store_id", "left")
@@ -84,16 +85,16 @@ def with_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
 
     An order that was shipped twice and whose buyer has two phones fills four rows.
     """
-    shipments = milestone_rows(extract.log, "shipped", "modified_by_id")
-    invoices = extract.invoices.select(
-        "order_id", whole_rupees("amount_paise").alias("invoiced_amt"), "invoiced_at", "wallet_amount"
-    )
+    invoiced_amt = whole_rupees("amount_paise").alias("invoiced_amt")
+    children = [
+        milestone_rows(extract.log, "shipped", "modified_by_id").join(_shippers(extract), "modified_by_id", "left"),
+        milestone_rows(extract.log, "out_for_delivery"),
+        milestone_rows(extract.log, "delivered_date"),
+        milestone_rows(extract.log, "cancelled_date", "reason", "remarks"),
+        extract.invoices.select("order_id", invoiced_amt, "invoiced_at", "wallet_amount"),
+    ]
     return (
-        orders.join(shipments.join(_shippers(extract), "modified_by_id", "left"), "order_id", "left")
-        .join(milestone_rows(extract.log, "out_for_delivery"), "order_id", "left")
-        .join(milestone_rows(extract.log, "delivered_date"), "order_id", "left")
-        .join(milestone_rows(extract.log, "cancelled_date", "reason", "remarks"), "order_id", "left")
-        .join(invoices, "order_id", "left")
+        fan_out(orders, ["order_id"], *children)
         .join(_buyers(extract), "created_by_id", "left")
         .withColumn("number", F.explode_outer("numbers"))
         .withColumns(_fulfilment_labels())

@@ -10,8 +10,8 @@ from pestle.functions import labels
 from pestle.functions.columns import sum_or_zero
 from pestle.functions.money import MONEY, total_rupees, whole_rupees
 from pestle.functions.times import local_day, month_of
-from pestle.operators.confirmations import confirmations, confirmed_orders
-from pestle.operators.joins import lookup, narrow_to_key_range
+from pestle.operators.confirmations import around_confirmations, confirmations, confirmed_orders
+from pestle.operators.joins import lookup
 from pestle.settings import HOME_CITY
 from pestle.sources.extract import Extract
 
@@ -31,10 +31,10 @@ def order_summary_by_channel(
     Each confirmation of a registered buyer's order counts, and each total is cut to whole rupees
     before it is added. The shares are fractions from 0 to 1.
     """
-    extract = Extract(spark, data_dir)
+    extract = around_confirmations(Extract(spark, data_dir), since=since, through=through)
     placed = extract.orders.where((F.col("state") >= State.CONFIRMED) & (F.col("city_id") == city_id))
     orders = (
-        narrow_to_key_range(confirmations(extract.log, since=since, through=through), "order_id")
+        confirmations(extract.log, since=since, through=through)
         .join(placed, "order_id")
         .join(extract.users.select("user_id", "is_agent"), "user_id")
         .select(

@@ -12,8 +12,8 @@ from pestle.functions.columns import ColumnOrName, sum_or_zero
 from pestle.functions.lists import ASSIGNMENT_ACTIONS, assignment_times, entry_count, live_numbers
 from pestle.functions.money import rupees
 from pestle.functions.times import within
-from pestle.operators.confirmations import confirmed_orders
-from pestle.operators.joins import lookup, narrow_to_key_range
+from pestle.operators.confirmations import around_confirmations, confirmed_orders
+from pestle.operators.joins import lookup
 from pestle.operators.timeline import moves_to
 from pestle.operators.wallets import is_credit, is_debit
 from pestle.periods import local_month_start
@@ -37,8 +37,8 @@ def order_duplicate_audit(
     ``report_rows`` multiplies the counts of everything that the report joins to an order, without
     building those rows. ``overstated_value`` is what a sum over the report adds too much.
     """
-    extract = Extract(spark, data_dir)
-    confirmed = confirmed_orders(extract.log, after=window_start or local_month_start(as_of, months_back=2))
+    start = window_start or local_month_start(as_of, months_back=2)
+    extract = around_confirmations(Extract(spark, data_dir), after=start)
     log_counts = (
         extract.log.where(F.col("to_state").isin(*LOG_COUNTS.values()))
         .groupBy("order_id")
@@ -46,7 +46,7 @@ def order_duplicate_audit(
     )
     assignment_factor = _combinations(entry_count(assignment_times(action)) for action in ASSIGNMENT_ACTIONS)
     return (
-        narrow_to_key_range(confirmed, "order_id")
+        confirmed_orders(extract.log, after=start)
         .join(log_counts, "order_id", "left")
         .join(extract.invoices.groupBy("order_id").agg(F.count("*").alias("invoice_rows")), "order_id", "left")
         .join(extract.promotions.groupBy("order_id").agg(F.count("*").alias("promotion_rows")), "order_id", "left")

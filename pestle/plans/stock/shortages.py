@@ -10,9 +10,10 @@ from pestle.functions import labels
 from pestle.functions.columns import sum_or_zero
 from pestle.functions.text import sku_of
 from pestle.functions.times import local_month, to_local
-from pestle.operators.confirmations import confirmations
+from pestle.operators.confirmations import around_confirmations, confirmations
+from pestle.operators.fan_out import fan_out
 from pestle.operators.frames import stack
-from pestle.operators.joins import having_match, lookup, narrow_to_key_range
+from pestle.operators.joins import having_match, lookup
 from pestle.periods import local_month_start
 from pestle.settings import AS_OF, DEPOT_CODES, UTC_OFFSET
 from pestle.sinks.outputs import Outputs
@@ -44,11 +45,12 @@ def bounced_items_report(
     no ordered quantity. ``window_start`` defaults to the start of the second local month before
     that of ``as_of``.
     """
-    extract = Extract(spark, data_dir).validate(*BOUNCE_REPORT_TABLES)
-    ordered = extract.lines.select("order_id", sku_of("variant_id").alias("sku"), F.col("quantity").alias("order_qty"))
+    start = window_start or local_month_start(as_of, months_back=2)
+    recent = around_confirmations(Extract(spark, data_dir).validate(*BOUNCE_REPORT_TABLES), after=start)
+    ordered = recent.lines.select("order_id", sku_of("variant_id").alias("sku"), F.col("quantity").alias("order_qty"))
     rows = (
-        _bounces(extract, window_start or local_month_start(as_of, months_back=2))
-        .join(ordered, ["order_id", "sku"], "left")
+        _bounces(recent, start)
+        .transform(fan_out, ["order_id", "sku"], ordered)
         .select(
             "order_id",
             labels.status().alias("status"),
@@ -78,9 +80,9 @@ def bounced_items_recent(
     ``local_window_start`` is a local time. It defaults to the clock reading of ``as_of`` less 12
     hours, which reaches back a further ``UTC_OFFSET``.
     """
-    extract = Extract(spark, data_dir)
-    start = local_window_start or as_of - timedelta(hours=12)
-    rows = _bounces(extract, start - UTC_OFFSET).select(
+    start = (local_window_start or as_of - timedelta(hours=12)) - UTC_OFFSET
+    recent = around_confirmations(Extract(spark, data_dir), after=start)
+    rows = _bounces(recent, start).select(
         "order_id",
         "state",
         "sku",
@@ -167,10 +169,9 @@ def order_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bounces(extract: Extract, after: datetime) -> DataFrame:
     """One row per bounce of a placed order and confirmation of that order after the time."""
-    confirmed = narrow_to_key_range(confirmations(extract.log, after=after), "order_id")
     placed = extract.orders.where(F.col("state") > State.CHECKOUT).select("order_id", "state")
     return (
-        extract.shortages.join(confirmed, "order_id")
+        extract.shortages.join(confirmations(extract.log, after=after), "order_id")
         .join(placed, "order_id")
         .join(lookup(extract.warehouses, "warehouse_id", level_1_store="store_name"), "warehouse_id", "left")
         .join(extract.variants, "variant_id", "left")

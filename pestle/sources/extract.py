@@ -3,7 +3,7 @@
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pestle.errors import SchemaError
 from pestle.sources.schemas import SCHEMAS
@@ -21,11 +21,18 @@ class Extract:
     ``user_id`` and so on), so that reports can join by column name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, order_filter: Column | None = None):
         self.spark = spark
         self.folder = folder
+        self._order_filter = order_filter
         self._validated: set[str] = set()
 
+    def where_order(self, order_filter: Column) -> "Extract":
+        """The same folder, with a condition on ``order_id`` applied to the orders and their child tables."""
+        narrowed = Extract(self.spark, self.folder, order_filter)
+        narrowed._validated = self._validated
+        return narrowed
+
     def table(self, name: str) -> DataFrame:
         """A table under its stored column names."""
         self.validate(name)
@@ -62,32 +69,32 @@ class Extract:
     @cached_property
     def log(self) -> DataFrame:
         """One row per change of an order's state."""
-        return self.table("order_status_logs")
+        return self._of_orders(self.table("order_status_logs"))
 
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order or cart, as it stands now."""
-        return self.table("pharmacy_orders").withColumnRenamed("id", "order_id")
+        return self._of_orders(self.table("pharmacy_orders").withColumnRenamed("id", "order_id"))
 
     @cached_property
     def lines(self) -> DataFrame:
         """One row per article in an order."""
-        return self.table("line_items")
+        return self._of_orders(self.table("line_items"))
 
     @cached_property
     def shortages(self) -> DataFrame:
         """One row per bounce: an ordered article that the first-choice store lacked."""
-        return self.table("order_deficit_logs")
+        return self._of_orders(self.table("order_deficit_logs"))
 
     @cached_property
     def promotions(self) -> DataFrame:
         """One row per promotion applied to an order."""
-        return self.table("order_promotions")
+        return self._of_orders(self.table("order_promotions"))
 
     @cached_property
     def invoices(self) -> DataFrame:
         """One row per invoice, with its lines."""
-        return self.table("invoices").withColumnRenamed("id", "invoice_id")
+        return self._of_orders(self.table("invoices").withColumnRenamed("id", "invoice_id"))
 
     @cached_property
     def users(self) -> DataFrame:
@@ -119,6 +126,9 @@ class Extract:
         """One row per call to an outside system."""
         return self.table("sync_services").withColumnRenamed("id", "sync_id")
 
+    def _of_orders(self, rows: DataFrame) -> DataFrame:
+        return rows if self._order_filter is None else rows.where(self._order_filter)
+
     def _path(self, name: str) -> str:
         return child(self.folder, f"{name}.parquet")
 

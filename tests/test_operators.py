@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pestle.errors import SchemaError
 from pestle.operators import components
 from pestle.operators.confirmations import confirmed_orders
+from pestle.operators.fan_out import fan_out
 from pestle.operators.frames import report_columns
 from pestle.operators.groups import (
     SLICE,
@@ -22,7 +23,7 @@ from pestle.operators.groups import (
     with_running_totals,
 )
 from pestle.operators.joins import having_match, in_key_range, lacking_match, narrow_to_key_range, not_in
-from tests.support import configured, frame, rows_of, sorted_rows
+from tests.support import assert_matches, configured, frame, rows_of, sorted_rows
 
 SLICES = 12
 
@@ -107,6 +108,30 @@ def test_not_in_agrees_with_sql(spark, keys):
     assert sorted_rows(not_in(rows, others, "key")) == sorted_rows(expected)
 
 
+@pytest.mark.parametrize("keys", [["id"], ["id", "part"]])
+@pytest.mark.parametrize("hot_key_rows", [0, 3, 1000])
+def test_salting_does_not_change_a_left_join(spark, keys, hot_key_rows):
+    dice = random.Random(0)
+
+    def table(column):
+        ids = [dice.choice([1, None, dice.randint(2, 30), dice.randint(2, 30)]) for _ in range(40)]
+        rows = [(key, dice.choice(["a", "b", None]), dice.choice([0, 1, None])) for key in ids]
+        return frame(spark, f"id bigint, part string, {column} int", *rows).select(*keys, column)
+
+    rows, first, second = table("x"), table("y"), table("z")
+    expected = rows.join(first, keys, "left").join(second, keys, "left")
+    assert_matches(fan_out(rows, keys, first, second, hot_key_rows=hot_key_rows), expected.toArrow())
+
+
+def test_copies_that_match_one_row_are_spread_over_tasks(spark, many_slices):
+    copies = spark.range(30_000, numPartitions=60).select((F.col("id") * 0).alias("id"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = fan_out(spark.range(10), ["id"], copies, hot_key_rows=1000)
+        per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert per_task.total() == 30_009
+    assert max(per_task.values()) < 3 * 30_000 / SLICES
+
+
 def test_narrowing_keeps_the_range_of_the_other_rows(spark):
     ids = spark.range(10)
     assert narrow_to_key_range(ids, "id").count() == 10

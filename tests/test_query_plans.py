@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pestle.catalog import JOBS
+from pestle.operators.confirmations import around_confirmations
 from pestle.operators.joins import having_match, lacking_match, lookup, summarise
 from pestle.plans.orders.report_rows import describe_confirmed_orders, with_fulfilment
 from pestle.plans.sales.items import item_sales
@@ -65,14 +66,16 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, plan_of, join):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize(
-    "report",
-    [
-        lambda extract: with_fulfilment(describe_confirmed_orders(extract, WINDOW_START), extract),
-        lambda extract: item_sales(extract, extract.variants, WINDOW_START, 13),
-    ],
-    ids=["orders", "item_sales"],
-)
+def order_rows(extract):
+    recent = around_confirmations(extract, after=WINDOW_START)
+    return with_fulfilment(describe_confirmed_orders(recent, WINDOW_START), recent)
+
+
+def sales_rows(extract):
+    return item_sales(extract, extract.variants, WINDOW_START, city_id=13)
+
+
+@pytest.mark.parametrize("report", [order_rows, sales_rows])
 def test_the_range_of_a_windows_orders_reaches_every_scan(spark, sample_dir, plan_of, report):
     filters = [pushed for table, pushed in scans(plan_of(report(Extract(spark, sample_dir)))) if table in ORDER_TABLES]
     assert len(filters) >= 4
