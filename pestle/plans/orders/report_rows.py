@@ -87,7 +87,7 @@ def with_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
     """
     invoiced_amt = whole_rupees("amount_paise").alias("invoiced_amt")
     children = [
-        milestone_rows(extract.log, "shipped", "modified_by_id").join(_shippers(extract), "modified_by_id", "left"),
+        milestone_rows(extract.log, "shipped", "modified_by_id"),
         milestone_rows(extract.log, "out_for_delivery"),
         milestone_rows(extract.log, "delivered_date"),
         milestone_rows(extract.log, "cancelled_date", "reason", "remarks"),
@@ -95,6 +95,7 @@ def with_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
     ]
     return (
         fan_out(orders, ["order_id"], *children)
+        .join(_dispatchers(extract), "modified_by_id", "left")
         .join(_buyers(extract), "created_by_id", "left")
         .withColumn("number", F.explode_outer("numbers"))
         .withColumns(_fulfilment_labels())
@@ -123,8 +124,9 @@ def with_latest_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
         F.sum("wallet_amount").alias("wallet_amount"),
     )
     return (
-        orders.join(timeline.join(_shippers(extract), "modified_by_id", "left"), "order_id", "left")
+        orders.join(timeline, "order_id", "left")
         .join(invoices, "order_id", "left")
+        .join(_dispatchers(extract), "modified_by_id", "left")
         .join(_buyers(extract), "created_by_id", "left")
         .withColumn("number", F.array_max("numbers"))
         .withColumns(_fulfilment_labels())
@@ -138,7 +140,8 @@ def with_store_answers(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_action", labels.order_action(*ASSIGNMENT_ACTIONS)).drop(*ASSIGNMENT_ACTIONS)
 
 
-def _shippers(extract: Extract) -> DataFrame:
+def _dispatchers(extract: Extract) -> DataFrame:
+    """Only these shippers are shown by name. They are usually so few that Spark joins them without a shuffle."""
     dispatchers = extract.users.where(F.col("roles").contains(DISPATCH_ROLE))
     return lookup(dispatchers, "modified_by_id", dispatcher="name", by_dispatcher=F.lit(True))
 

@@ -1,6 +1,6 @@
 """An extract: a folder with one Parquet file or Parquet folder ``<table>.parquet`` per table."""
 
-from functools import cached_property
+import copy
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,22 +21,25 @@ class Extract:
     ``user_id`` and so on), so that reports can join by column name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, order_filter: Column | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._order_filter = order_filter
+        self._order_filter: Column | None = None
         self._validated: set[str] = set()
+        self._tables: dict[str, DataFrame] = {}
 
     def where_order(self, order_filter: Column) -> "Extract":
-        """The same folder, with a condition on ``order_id`` applied to the orders and their child tables."""
-        narrowed = Extract(self.spark, self.folder, order_filter)
-        narrowed._validated = self._validated
+        """The same tables, with a condition on ``order_id`` applied to the orders and their child tables."""
+        narrowed = copy.copy(self)
+        narrowed._order_filter = order_filter if self._order_filter is None else self._order_filter & order_filter
         return narrowed
 
     def table(self, name: str) -> DataFrame:
-        """A table under its stored column names."""
-        self.validate(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        """A table under its stored column names. Its files are listed once, so all of a job sees the same rows."""
+        if name not in self._tables:
+            self.validate(name)
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self._tables[name]
 
     def stored_columns(self, name: str) -> dict[str, str]:
         """Name and type of the columns that a table's files really have, in stored order."""
@@ -66,62 +69,62 @@ class Extract:
         # A plain path must be a folder, whereas a pattern may also match a single file.
         return reader.parquet(child(self.folder, f"{{{name}}}.parquet"))
 
-    @cached_property
+    @property
     def log(self) -> DataFrame:
         """One row per change of an order's state."""
         return self._of_orders(self.table("order_status_logs"))
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         """One row per order or cart, as it stands now."""
         return self._of_orders(self.table("pharmacy_orders").withColumnRenamed("id", "order_id"))
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
         """One row per article in an order."""
         return self._of_orders(self.table("line_items"))
 
-    @cached_property
+    @property
     def shortages(self) -> DataFrame:
         """One row per bounce: an ordered article that the first-choice store lacked."""
         return self._of_orders(self.table("order_deficit_logs"))
 
-    @cached_property
+    @property
     def promotions(self) -> DataFrame:
         """One row per promotion applied to an order."""
         return self._of_orders(self.table("order_promotions"))
 
-    @cached_property
+    @property
     def invoices(self) -> DataFrame:
         """One row per invoice, with its lines."""
         return self._of_orders(self.table("invoices").withColumnRenamed("id", "invoice_id"))
 
-    @cached_property
+    @property
     def users(self) -> DataFrame:
         """One row per account, with its phones and wallet."""
         return self.table("app_users").withColumnRenamed("id", "user_id")
 
-    @cached_property
+    @property
     def postings(self) -> DataFrame:
         """One row per wallet transaction."""
         return self.table("wallet_transactions").withColumnRenamed("id", "transaction_id")
 
-    @cached_property
+    @property
     def variants(self) -> DataFrame:
         """One row per article."""
         return self.table("product_variants").withColumnRenamed("id", "variant_id")
 
-    @cached_property
+    @property
     def stock(self) -> DataFrame:
         """Stock of an article in a warehouse."""
         return self.table("warehouse_variants")
 
-    @cached_property
+    @property
     def warehouses(self) -> DataFrame:
         """One row per store or depot."""
         return self.table("warehouses").withColumnRenamed("id", "warehouse_id")
 
-    @cached_property
+    @property
     def sync_calls(self) -> DataFrame:
         """One row per call to an outside system."""
         return self.table("sync_services").withColumnRenamed("id", "sync_id")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pestle.errors import SchemaError
@@ -14,7 +15,7 @@ from pestle.sinks.targets import Target, publish
 from pestle.sources.csv_files import read_csv
 from pestle.sources.extract import Extract
 from pestle.sources.schemas import SCHEMAS
-from tests.support import add_file, frame, rows_of, sorted_rows
+from tests.support import add_file, add_rows, frame, rows_of, sorted_rows
 
 # Made up to trip a CSV parser.
 TRICKY_TEXT = st.text(",\"\\\n\r\t #'aN\0\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}ঘ🙏", max_size=6)
@@ -42,6 +43,14 @@ def test_a_missing_column_is_never_read_as_nulls(spark, tmp_path):
         Extract(spark, str(tmp_path)).table("line_items")
 
 
+def test_a_job_does_not_see_files_that_arrive_while_it_runs(spark, tmp_path):
+    add_rows(tmp_path, "line_items", [{"order_id": 1}, {"order_id": 2}])
+    extract = Extract(spark, str(tmp_path))
+    assert extract.lines.count() == 2
+    add_rows(tmp_path, "line_items", [{"order_id": 2}])
+    assert (extract.where_order(F.col("order_id") == 2).lines.count(), extract.lines.count()) == (1, 2)
+
+
 def test_a_stream_does_not_wait_for_a_table_that_is_not_there(spark, tmp_path):
     with pytest.raises(SchemaError, match="table sync_services is missing"):
         Extract(spark, str(tmp_path)).stream("sync_services")
