@@ -11,6 +11,8 @@ from pestle.sinks.targets import PartitionedTarget, Target
 from pestle.sinks.versions import Versions
 from pestle.storage import Folder, child, scratch_folder
 
+CHECKPOINT = "_checkpoint"
+
 
 class Outputs:
     """The targets of one job, all below ``<output_dir>/<job>``.
@@ -47,10 +49,16 @@ class Outputs:
         """The job's run lock."""
         return run_lock(self.spark, child(self.location, "_lock"))
 
-    @property
     def stream_checkpoint(self) -> str:
-        """Where a streaming job keeps its offsets and state."""
-        return child(self.location, "_checkpoint")
+        """Where a streaming job keeps its offsets and state.
+
+        Without them the batch ids would start over, and existing tables would ignore the new batches
+        as already applied. So tables without a checkpoint are refused.
+        """
+        entries = Folder(self.spark, self.location).names()
+        if entries and CHECKPOINT not in entries:
+            raise FileNotFoundError(f"{self.location} has lost its {CHECKPOINT}; start over in a new output folder")
+        return child(self.location, CHECKPOINT)
 
 
 def superseded_versions(spark: SparkSession, output_dir: str) -> list[str]:

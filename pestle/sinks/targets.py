@@ -41,6 +41,9 @@ def publish(rows: DataFrame, *targets: Target) -> DataFrame:
     The rows are computed once. No target switches over until all are written, so a run that fails
     while writing leaves all of them on the previous result.
     """
+    locations = [target.versions.location for target in targets]
+    if not locations or len(set(locations)) < len(locations):
+        raise ValueError(f"expected one or more different targets, got {locations}")
     with cached(rows) if len(targets) > 1 else nullcontext():
         layers = map_concurrently(rows.sparkSession, lambda target: target.versions.stage(rows), targets)
     for target, layer in zip(targets, layers, strict=True):

@@ -55,7 +55,7 @@ def apply_batches(
     else:
         writer = writer.trigger(processingTime=f"{poll_every.total_seconds()} seconds")
     with default_settings(outputs.spark, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", outputs.stream_checkpoint).start()
+        query = writer.option("checkpointLocation", outputs.stream_checkpoint()).start()
     try:
         query.awaitTermination()
     finally:

@@ -72,6 +72,10 @@ class TestTarget:
         assert publish(spark.range(0), export).isEmpty()
         assert stored_lines(export.current_folder()) == ["id"]
 
+    def test_the_same_target_cannot_be_named_twice(self, spark, output_dir):
+        with pytest.raises(ValueError, match="different targets"):
+            publish(spark.range(1), Target(spark, output_dir), Target(spark, output_dir))
+
     def test_reading_before_the_first_run_fails(self, spark, output_dir):
         with pytest.raises(NotPublishedError):
             Target(spark, output_dir).read()

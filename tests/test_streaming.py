@@ -86,6 +86,12 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path, output_d
     assert rows_of(stream_wallet_totals(spark, data_dir, output_dir).select("balance")) == [(10,)]
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, empty_dir, output_dir):
+    Outputs(spark, output_dir, "stream_wallet_totals").keyed(["id"]).upsert(spark.range(1), position=5)
+    with pytest.raises(FileNotFoundError, match="lost its _checkpoint"):
+        stream_wallet_totals(spark, empty_dir, output_dir)
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output_dir):
     data_dir = write_extract(tmp_path / "data", wallet_transactions=[{"id": 1, **CREDIT}])
     table = Outputs(spark, output_dir, "stream_wallet_totals").keyed(["user_id"])
