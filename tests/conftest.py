@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from pestle.session import build_session
+from tests.on_bounds import tables_on_bounds
 from tests.support import write_extract
 from tests.unruly import unruly_tables
 
@@ -44,6 +45,12 @@ def unruly_dir(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("unruly"), **unruly_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def on_bounds_dir(tmp_path_factory) -> str:
+    """An extract in which every kind of time lies on every window bound, one at a time."""
+    return write_extract(tmp_path_factory.mktemp("on_bounds"), **tables_on_bounds())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """An extract whose tables have no rows."""

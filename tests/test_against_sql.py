@@ -7,7 +7,8 @@ import pytest
 from pestle.catalog import JOBS, expected_sql
 from tests.support import assert_matches, query
 
-EXTRACTS = ["sample_dir", "unruly_dir", "empty_dir"]
+WITH_ROWS_FOR_EVERY_JOB = ["sample_dir", "unruly_dir"]
+EXTRACTS = [*WITH_ROWS_FOR_EVERY_JOB, "on_bounds_dir", "empty_dir"]
 
 
 @pytest.fixture(scope="module")
@@ -30,5 +31,5 @@ def results(spark, request):
 @pytest.mark.parametrize("extract", EXTRACTS)
 def test_job_matches_its_sql(request, results, extract, name):
     expected = query(request.getfixturevalue(extract), expected_sql(JOBS[name]))
-    assert expected.num_rows > 0 or extract == "empty_dir", "an empty result would prove nothing"
+    assert expected.num_rows > 0 or extract not in WITH_ROWS_FOR_EVERY_JOB, "an empty result would prove nothing"
     assert_matches(results[extract, name].result(), expected)

@@ -78,9 +78,11 @@ def test_clusters_explain_most_of_the_spread(spark, large_dir):
 
 
 @pytest.mark.parametrize(("model", "facts", "output", "highest"), MODELS, ids=[row[2] for row in MODELS])
-def test_models_report_true_facts_and_score_every_odd_row(spark, unruly_dir, model, facts, output, highest):
-    result = model(spark, unruly_dir)
-    assert_matches(result.drop(output), query(unruly_dir, facts))
+@pytest.mark.parametrize("extract", ["unruly_dir", "on_bounds_dir"])
+def test_models_report_true_facts_and_score_every_odd_row(spark, request, extract, model, facts, output, highest):
+    data_dir = request.getfixturevalue(extract)
+    result = model(spark, data_dir)
+    assert_matches(result.drop(output), query(data_dir, facts))
     assert all(0 <= value <= highest for (value,) in rows_of(result.select(output)))
 
 
