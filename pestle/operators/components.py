@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestle.operators.joins import lookup
-from pestle.storage import materialize
+from pestle.storage import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,19 +19,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for every node that is linked to another. The label is the id
     of one of the component's nodes and is the same in every run.
     """
-    edges = materialize(_simple_graph(links.toDF("a", "b")), "edges")
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_leaders(edges, step=len(merges)), "leaders"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-
-    # Going back from the last, smallest step keeps every join as small as it can be.
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = merge.join(lookup(components, "leader", final="leader"), "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    return materialize(components.withColumnRenamed("leader", "component"), "components")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.store(_simple_graph(links.toDF("a", "b")), "edges")
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(scratch.store(_choose_leaders(edges, step=len(merges)), "leaders"))
+            edges = scratch.replace(edges, _contract(edges, merges[-1]), "edges")
+
+        # Going back from the last, smallest step keeps every join as small as it can be.
+        components = merges.pop()
+        for merge in reversed(merges):
+            components = merge.join(lookup(components, "leader", final="leader"), "leader", "left").select(
+                "node", F.coalesce("final", "leader").alias("leader")
+            )
+        return materialize(components.withColumnRenamed("leader", "component"), "components")
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:

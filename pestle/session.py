@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 _CHANGING_SETTINGS = threading.Lock()
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(app_name: str = "pestle", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,16 +30,21 @@ def build_session(app_name: str = "pestle", settings: Mapping[str, str] | None =
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for a short block.
+    """Apply those settings that the session leaves open, for a block.
 
-    This suits calls that copy the session's settings, such as starting a stream or caching a plan.
+    Blocks may overlap in several threads: a setting stays until the last block that asked for it ends.
     """
     with _CHANGING_SETTINGS:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+        held = [key for key in settings if _HOLDERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _HOLDERS[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTINGS:
+            for key in held:
+                _HOLDERS[spark, key] -= 1
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)

@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -19,7 +20,7 @@ def child(folder: str, *names: str) -> str:
 class Folder:
     """A folder reached through Hadoop's file system API, so it can be local, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession | SparkContext, location: str):
         self.location = str(location)
         self._jvm = spark._jvm
         self._to_path = self._jvm.org.apache.hadoop.fs.Path
@@ -107,14 +108,44 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(spark, rows, child(scratch_folder(spark, purpose), "rows"))
 
 
-@contextmanager
-def materialized(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the table belongs to ``spark`` and lasts only for the block."""
-    entry = _scratch_entry(spark, purpose)
-    try:
-        yield _write_and_read(spark, rows, entry.location)
-    finally:
-        entry.remove()
+class Scratch:
+    """Tables like those of :func:`materialize` that last only for a ``with`` block, or until released.
+
+    Whatever is to outlive the block must be materialized or published before it ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, OwnEntry]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._tables:
+            self._tables.pop()[1].remove()
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute the rows once into a table, and read it in this scratch space's session."""
+        entry = _scratch_entry(self._spark, purpose)
+        try:
+            table = _write_and_read(self._spark, rows, entry.location)
+        except Exception:
+            entry.remove()
+            raise
+        self._tables.append((table, entry))
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Delete a table that :meth:`store` returned and that no later step reads."""
+        position = next(position for position, (stored, _) in enumerate(self._tables) if stored is table)
+        self._tables.pop(position)[1].remove()
+
+    def replace(self, table: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+        """Store the next step of an iteration, and release the step that it was computed from."""
+        successor = self.store(rows, purpose)
+        self.release(table)
+        return successor
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
@@ -134,5 +165,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pestle-"))
-    return context.getCheckpointDir()
+    return _local_root(context)
+
+
+@cache
+def _local_root(context: SparkContext) -> str:
+    """A folder on this machine that goes away with the application. The context's settings stay as they are."""
+    entry = OwnEntry(Folder(context, Path(tempfile.gettempdir()).as_uri()), "pestle")
+    entry.make_temporary_folder()
+    return entry.location

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from pestle.session import default_settings
 from pestle.sinks.outputs import Outputs
-from pestle.storage import materialized
+from pestle.storage import Scratch
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,8 +46,8 @@ def apply_batches(
     """
 
     def apply_stored(batch: DataFrame, batch_id: int) -> None:
-        with materialized(outputs.spark, reduce(batch) if reduce else batch, "batch") as rows:
-            apply(rows, batch_id)
+        with Scratch(outputs.spark) as scratch:
+            apply(scratch.store(reduce(batch) if reduce else batch, "batch"), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_stored)
     if poll_every is None:

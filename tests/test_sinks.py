@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pestle import storage
 from pestle.errors import NotPublishedError, RunActiveError
+from pestle.operators.components import connected_components
 from pestle.sinks.incremental import AppendOnlyTable, KeyedTable
 from pestle.sinks.lock import run_lock
 from pestle.sinks.targets import PartitionedTarget, Target, publish
@@ -183,11 +184,29 @@ class TestRunLock:
 
 class TestScratch:
     def test_a_scoped_table_is_removed_after_use(self, spark):
-        with storage.materialized(spark, spark.range(3), "test") as rows:
+        with storage.Scratch(spark) as scratch:
+            rows = scratch.store(spark.range(3), "test")
             folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
             assert rows.count() == 3
         assert folder.parent.exists() and not folder.exists()
 
+    def test_a_step_is_removed_as_soon_as_the_next_is_stored(self, spark):
+        with storage.Scratch(spark) as scratch:
+            first = scratch.store(spark.range(3), "test")
+            folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+            second = scratch.replace(first, first.where("id > 0"), "test")
+            assert not folder.exists() and second.count() == 2
+
+    def test_a_graph_contraction_leaves_only_its_result(self, spark):
+        root = storage.Folder(spark, storage.checkpoint_root(spark))
+        before = set(root.names())
+        connected_components(spark.range(30).selectExpr("id", "id + 1"))
+        assert len(set(root.names()) - before) == 1
+
+    def test_the_local_fallback_leaves_the_context_as_it_is(self, spark):
+        storage.checkpoint_root(spark)
+        assert spark.sparkContext.getCheckpointDir() is None
+
     def test_a_cluster_uses_its_shared_folder_and_must_name_one(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
