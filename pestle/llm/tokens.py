@@ -71,17 +71,19 @@ class _JsonEncoder:
         settings = json.loads(content)
         splitter = settings.get("pre_tokenizer") or {}
         added = settings.get("added_tokens") or []
-        self._may_cut = (
+        self._may_follow_cut = BEGINS_WORD & (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not settings.get("normalizer")
             and not any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
         )
+        # An added token is taken out first, so the blanks before it stay together as at the end of a text.
+        self._may_follow_cut[[token["content"].encode()[0] for token in added]] = False
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         blanks = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == NEWLINE))
-        return blanks[BEGINS_WORD[data[blanks + 1]] & self._may_cut]
+        return blanks[self._may_follow_cut[data[blanks + 1]]]
 
     def lengths(self, pieces: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
