@@ -47,11 +47,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: i
     null or repeated ids are each judged by their own text, and repeated rows stay repeated.
     """
     scanned, occurrences = _search(docs, benchmark, window_words)
+    place = F.when(F.col("start").isNotNull(), span(F.col("start"), F.col("start") + F.col("width")))
     per_document = summarise(
-        occurrences,
-        "key",
-        F.collect_set(span(F.col("start"), F.col("start") + F.col("width"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        occurrences, "key", F.collect_set(place).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
     found = scanned.join(per_document, "key", "left").select(
         "key.doc_id",
