@@ -27,7 +27,7 @@ BEGINS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str, *, slice_bytes: int = 16 << 20, batch_bytes: int = 128 << 10
+    docs: DataFrame, tokenizer_file: str, *, slice_bytes: int = 8 << 20, batch_bytes: int = 128 << 10
 ) -> DataFrame:
     """Add ``n_tokens``, as the tokenizer counts the whole text: without added tokens, truncation or padding.
 
