@@ -9,7 +9,10 @@ SELECT
     date_trunc('month', c.state_changed_on + INTERVAL 330 MINUTE)::DATE AS month,
     lower(trim(c.reason, ' ')) AS reason,
     count(*) AS order_count,
-    count(*) FILTER (c.order_id IN (SELECT order_id FROM order_status_logs WHERE to_state = 4)) AS after_shipping,
+    count(*) FILTER (EXISTS (
+        FROM order_status_logs s
+        WHERE s.order_id = c.order_id AND s.to_state = 4 AND s.state_changed_on <= c.state_changed_on
+    )) AS after_shipping,
     coalesce(sum(o.order_total_paise * 0.01), 0)::DECIMAL(18, 2) AS order_value
 FROM cancellations c
 LEFT JOIN pharmacy_orders o ON o.id = c.order_id

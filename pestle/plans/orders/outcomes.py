@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pestle.codes import State
 from pestle.functions.labels import worst_order_action
 from pestle.functions.money import total_rupees
-from pestle.functions.times import local_month, month_of
+from pestle.functions.times import local_month, month_of, to_local
 from pestle.operators.confirmations import confirmed_orders
-from pestle.operators.timeline import latest_details, latest_milestones
+from pestle.operators.timeline import latest_details, latest_milestones, moves_to
 from pestle.sources.extract import Extract
 
 ORDER_ACTIONS = ("accepted", "rejected", "timeout", "pending")
@@ -38,20 +38,22 @@ def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cancelled orders and their value per local month and reason.
 
     An order counts once, by its latest cancellation. Reasons are typed by hand, so they are compared
-    in lower case and without outer spaces. ``after_shipping`` counts the costly ones that had been shipped.
+    in lower case and without outer spaces. ``after_shipping`` counts the costly ones, whose first
+    shipment was no later than that cancellation.
     """
     extract = Extract(spark, data_dir)
     reason = F.lower(F.trim(latest_details(State.CANCELLED, "reason")["reason"]))
+    first_shipped = to_local(F.min(F.when(moves_to(State.SHIPPED), F.col("state_changed_on"))))
     return (
         extract.log.where(F.col("to_state").isin(State.SHIPPED, State.CANCELLED))
         .groupBy("order_id")
-        .agg(*latest_milestones("shipped", "cancelled_date"), reason.alias("reason"))
+        .agg(*latest_milestones("cancelled_date"), first_shipped.alias("first_shipped"), reason.alias("reason"))
         .where(F.col("cancelled_date").isNotNull())
         .join(extract.orders, "order_id", "left")
         .groupBy(month_of("cancelled_date").alias("month"), "reason")
         .agg(
             F.count("*").alias("order_count"),
-            F.count("shipped").alias("after_shipping"),
+            F.count_if(F.col("first_shipped") <= F.col("cancelled_date")).alias("after_shipping"),
             total_rupees("order_total_paise").alias("order_value"),
         )
     )
