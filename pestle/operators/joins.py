@@ -10,10 +10,14 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pestle.functions.columns import ColumnOrName, as_column
+from pestle.storage import Scratch
+
+# A set of keys is described to the scans by about this many ranges at most.
+KEY_RANGES = 32
 
 
 def lookup(table: DataFrame, key: str, **columns: ColumnOrName) -> DataFrame:
@@ -78,3 +82,33 @@ def in_key_range(rows: DataFrame, key: str) -> Column:
 def narrow_to_key_range(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, with the range of their never-null key stated as a filter: see :func:`in_key_range`."""
     return rows.where(in_key_range(rows, key))
+
+
+def store_with_key_range(scratch: Scratch, rows: DataFrame, key: str, purpose: str) -> tuple[DataFrame, Column]:
+    """Store the rows, and learn their :func:`in_key_range` in the same job."""
+    seen = Observation()
+    stored = scratch.store(rows.observe(seen, F.min(key).alias("low"), F.max(key).alias("high")), purpose)
+    return stored, F.col(key).between(seen.get["low"], seen.get["high"])
+
+
+class KeySet:
+    """The never-null integer keys of some stored rows, by which to fetch just their rows from larger tables.
+
+    One range would span a whole table as soon as a batch holds one old key. So that range is cut into
+    equal buckets, and ``condition`` covers only the stretch from the least to the greatest key of each.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows, self._key = rows, key
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        width = 1 if low is None else (high - low) // KEY_RANGES + 1
+        buckets = rows.groupBy(F.floor(F.col(key) / width)).agg(F.min(key), F.max(key))
+        ranges = []
+        for _, first, last in sorted(buckets.collect()):
+            adjoins = ranges and first - ranges[-1][1] <= 1 + width // 4
+            ranges.append((ranges.pop()[0] if adjoins else first, last))
+        self.condition = reduce(operator.or_, (F.col(key).between(*bounds) for bounds in ranges), F.lit(False))
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The table's rows that have one of the keys."""
+        return having_match(table.where(self.condition), self._rows, self._key)

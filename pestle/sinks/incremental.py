@@ -5,13 +5,13 @@ A write whose position the table has reached already is ignored, so retries and
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pestle.operators.joins import in_key_range, same_keys
+from pestle.operators.joins import KeySet, same_keys
 from pestle.sinks.versions import Layer, Manifest, Versions
 
 logger = logging.getLogger(__name__)
@@ -25,8 +25,9 @@ REWRITE_SHARE = 0.25
 class IncrementalTable:
     """A table that knows how far its input has been applied."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
         self.versions = Versions(spark, location)
+        self.partition_by = partition_by
 
     @property
     def position(self) -> int | None:
@@ -34,14 +35,20 @@ class IncrementalTable:
         manifest = self.versions.current()
         return manifest.position if manifest else None
 
+    @property
+    def state(self) -> Mapping[str, object]:
+        """What the last write that gave a state asked the table to remember."""
+        manifest = self.versions.current()
+        return manifest.state if manifest else {}
+
     def has_reached(self, position: int) -> bool:
         """Whether the write at this position, or a later one, is complete."""
         last = self.position
         return last is not None and position <= last
 
-    def _commit(self, kept: Sequence[Layer], rows: DataFrame, position: int) -> None:
-        layer = self.versions.stage(rows)
-        self.versions.commit(Manifest(rows.schema, [*kept, layer], position))
+    def _commit(self, kept: Sequence[Layer], rows: DataFrame, position: int, state: Mapping | None = None) -> None:
+        layer = self.versions.stage(rows, self.partition_by)
+        self.versions.commit(Manifest(rows.schema, [*kept, layer], position, self.state if state is None else state))
         logger.info("wrote %d rows to %s at position %d", layer.row_count, self.versions.location, position)
 
 
@@ -76,24 +83,33 @@ class KeyedTable(IncrementalTable):
     sorted by the first key, so that reading a range of it skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_change_layers: int = 8):
-        super().__init__(spark, location)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        max_change_layers: int = 8,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, location, partition_by)
         self.keys = list(keys)
         self.max_change_layers = max_change_layers
 
-    def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose first key lies in the range that ``around`` spans."""
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose first key is in the set, picked before any shuffle."""
         manifest = self.versions.require_current()
-        wanted = F.lit(True) if around is None else in_key_range(around, self.keys[0])
-        snapshot, *changes = (self.versions.read(manifest.schema, layer).where(wanted) for layer in manifest.layers)
+        layers = [self.versions.read(manifest.schema, layer) for layer in manifest.layers]
+        snapshot, *changes = layers if only is None else map(only.pick, layers)
         return self._apply(snapshot, changes).drop(DELETED)
 
-    def replace(self, rows: DataFrame, position: int) -> None:
+    def replace(self, rows: DataFrame, position: int, state: Mapping | None = None) -> None:
         """Start over with exactly these rows."""
         if not self.has_reached(position):
-            self._commit([], rows.withColumn(DELETED, F.lit(False)), position)
+            self._commit([], rows.withColumn(DELETED, F.lit(False)), position, state)
 
-    def upsert(self, rows: DataFrame, position: int, delete_if: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, position: int, delete_if: str | None = None, state: Mapping | None = None
+    ) -> None:
         """Insert or replace rows, at most one per key, and keep the rest.
 
         ``delete_if`` names a boolean column, not stored, that marks the keys to remove.
@@ -103,39 +119,45 @@ class KeyedTable(IncrementalTable):
         change = rows.withColumnRenamed(delete_if, DELETED) if delete_if else rows.withColumn(DELETED, F.lit(False))
         manifest = self.versions.current()
         if manifest is None:
-            self._commit([], change.where(~F.col(DELETED)), position)
+            kept, change = [], change.where(~F.col(DELETED))
         elif len(manifest.layers) <= self.max_change_layers:
-            self._commit(manifest.layers, change, position)
+            kept = manifest.layers
         else:
-            self._compact(manifest, change, position)
-
-    def merge(self, partials: DataFrame, position: int, combine: Sequence[Column]) -> None:
+            kept, change = self._compact(manifest, change)
+        self._commit(kept, change, position, state)
+
+    def merge(
+        self,
+        partials: DataFrame,
+        position: int,
+        combine: Sequence[Column],
+        state: Mapping | None = None,
+        touched: KeySet | None = None,
+    ) -> None:
         """Fold partial aggregates, one per key, into the stored ones.
 
-        ``combine`` aggregates a key's stored row and new row into one. Stored rows are looked up
-        by the range of the first key, which must not be null. The partials are read more than once,
-        so cache them if they are costly.
+        ``combine`` aggregates a key's stored row and new row into one. Stored rows are looked up by
+        the first key, which must not be null; pass its values as ``touched`` if they are at hand. The
+        partials are read more than once, so store them if they are costly.
         """
         if self.has_reached(position):
             return
         if self.versions.current() is not None:
-            stored = self.read(around=partials).alias("stored")
-            touched = stored.join(partials.alias("new"), same_keys("stored", "new", self.keys), "left_semi")
-            partials = touched.unionByName(partials).groupBy(*self.keys).agg(*combine)
-        self.upsert(partials, position)
+            stored = self.read(touched or KeySet(partials, self.keys[0])).alias("stored")
+            earlier = stored.join(partials.alias("new"), same_keys("stored", "new", self.keys), "left_semi")
+            partials = earlier.unionByName(partials).groupBy(*self.keys).agg(*combine)
+        self.upsert(partials, position, state=state)
 
-    def _commit(self, kept: Sequence[Layer], rows: DataFrame, position: int) -> None:
-        super()._commit(kept, rows.sortWithinPartitions(self.keys[0]), position)
+    def _commit(self, kept: Sequence[Layer], rows: DataFrame, position: int, state: Mapping | None = None) -> None:
+        super()._commit(kept, rows.sortWithinPartitions(*self.partition_by, self.keys[0]), position, state)
 
-    def _compact(self, manifest: Manifest, change: DataFrame, position: int) -> None:
-        """Merge the change layers into one, or into a new snapshot if they have grown large."""
+    def _compact(self, manifest: Manifest, change: DataFrame) -> tuple[list[Layer], DataFrame]:
+        """The layers to keep and the rows to write: all changes as one layer or, if they are many, a new snapshot."""
         snapshot_layer, *change_layers = manifest.layers
         changes = [*(self.versions.read(manifest.schema, layer) for layer in change_layers), change]
         if sum(layer.row_count for layer in change_layers) < REWRITE_SHARE * snapshot_layer.row_count:
-            self._commit([snapshot_layer], self._newest_per_key(changes), position)
-        else:
-            snapshot = self.versions.read(manifest.schema, snapshot_layer)
-            self._commit([], self._apply(snapshot, changes), position)
+            return [snapshot_layer], self._newest_per_key(changes)
+        return [], self._apply(self.versions.read(manifest.schema, snapshot_layer), changes)
 
     def _apply(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         if not changes:

@@ -3,12 +3,15 @@
 Each write goes to a new folder ``v000001``, ``v000002``, ... and counts only once its
 ``_manifest.json`` exists. Readers take the newest version that has one. A failed or running write
 is therefore invisible, and nothing that an earlier run wrote is ever changed or deleted.
+
+Results that must switch over together name a common *run file* in their manifests. These then count
+only once that file exists, and it is written last.
 """
 
 import json
 import re
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +40,15 @@ class Layer:
 class Manifest:
     """The layers that make up the current result, oldest first.
 
-    ``position`` says how far the input has been applied: a batch id, load number or run time.
+    ``position`` says how far the input has been applied: a batch id, load number or run time. ``state`` is
+    what else the writer has to remember, as JSON. ``run_file`` is relative to the result's location.
     """
 
     schema: StructType
     layers: Sequence[Layer]
     position: int | None = None
+    state: Mapping[str, object] = field(default_factory=dict)
+    run_file: str | None = None
 
 
 class Versions:
@@ -73,16 +79,21 @@ class Versions:
             "schema": manifest.schema.jsonValue(),
             "layers": [asdict(layer) for layer in manifest.layers],
             "position": manifest.position,
+            "state": manifest.state,
+            "run_file": manifest.run_file,
         }
         self._folder.create_text(child(manifest.layers[-1].name, MANIFEST), json.dumps(content))
 
     def current(self) -> Manifest | None:
         """The newest committed manifest, if there is one."""
         for name in reversed(self._names()):
-            if self._folder.has(child(name, MANIFEST)):
-                content = json.loads(self._folder.read_text(child(name, MANIFEST)))
-                layers = [Layer(**layer) for layer in content["layers"]]
-                return Manifest(StructType.fromJson(content["schema"]), layers, content["position"])
+            if not self._folder.has(child(name, MANIFEST)):
+                continue
+            content = json.loads(self._folder.read_text(child(name, MANIFEST)))
+            schema, layers = StructType.fromJson(content.pop("schema")), content.pop("layers")
+            manifest = Manifest(schema, [Layer(**layer) for layer in layers], **content)
+            if manifest.run_file is None or self._folder.has(manifest.run_file):
+                return manifest
         return None
 
     def require_current(self) -> Manifest:

@@ -9,7 +9,7 @@ from pestle.functions.money import rupees
 from pestle.functions.times import to_local
 from pestle.operators.confirmations import confirmations
 from pestle.operators.frames import stack
-from pestle.operators.joins import having_match, narrow_to_key_range
+from pestle.operators.joins import KeySet
 from pestle.settings import HOME_CITY
 from pestle.sinks.outputs import Outputs
 from pestle.sources.extract import Extract
@@ -38,11 +38,11 @@ def stream_item_sales(
     sales = outputs.append_only()
 
     def append(arrived: DataFrame, batch_id: int) -> None:
-        unseen = narrow_to_key_range(arrived, "order_id")
+        touched, unseen = KeySet(arrived, "order_id"), arrived
         if sales.position is not None:
-            seen = sales.read().select(F.col("ord_id").alias("order_id"), "confirmed_on").distinct()
-            unseen = unseen.join(seen, ["order_id", "confirmed_on"], "left_anti")
-        extract = Extract(spark, data_dir)
+            seen = touched.pick(sales.read().select(F.col("ord_id").alias("order_id"), "confirmed_on"))
+            unseen = arrived.join(seen.distinct(), ["order_id", "confirmed_on"], "left_anti")
+        extract = Extract(spark, data_dir).where_order(touched.condition)
         rows = (
             extract.lines.join(unseen, "order_id")
             .join(extract.orders.where(F.col("city_id") == city_id), "order_id")
@@ -94,11 +94,12 @@ def stream_bounced_items(
     bounced = outputs.keyed(SHORTAGE_KEY)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        ledger.merge(arrived, batch_id, totals)
-        entries = ledger.read(around=arrived)
+        touched = KeySet(arrived, "order_id")
+        ledger.merge(arrived, batch_id, totals, touched=touched)
+        entries = ledger.read(touched)
         quantities = entries.where("is_shortage").select(*SHORTAGE_KEY, "bounces", "deficit_quantity")
         orders = entries.where(~F.col("is_shortage")).select("order_id", to_local("confirmed_at").alias("confirmed_on"))
-        bounced.upsert(quantities.join(having_match(orders, arrived, "order_id"), "order_id"), batch_id)
+        bounced.upsert(quantities.join(orders, "order_id"), batch_id)
 
     apply_batches(arrivals, outputs, update, poll_every, reduce=lambda batch: batch.groupBy(*ledger.keys).agg(*totals))
     return bounced.read()

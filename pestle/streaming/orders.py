@@ -10,7 +10,7 @@ from pestle.functions.labels import channel_name
 from pestle.functions.money import rupees
 from pestle.functions.slots import delivery_flag, slot_end, slot_start
 from pestle.functions.times import to_local, within
-from pestle.operators.joins import having_match, narrow_to_key_range
+from pestle.operators.joins import KeySet
 from pestle.operators.timeline import MILESTONES, is_new_order, is_self_service_cart_edit, latest_milestones, moves_to
 from pestle.periods import local_month_start
 from pestle.settings import AS_OF
@@ -47,8 +47,8 @@ def stream_new_order_alerts(
     alerts = outputs.keyed(["order_id", "window_start"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        confirmed = narrow_to_key_range(changed.where(F.col("confirmed_at").isNotNull()), "order_id")
-        rows = confirmed.join(Extract(spark, data_dir).orders, "order_id").select(
+        confirmed = changed.where(F.col("confirmed_at").isNotNull())
+        rows = confirmed.join(_orders_near(Extract(spark, data_dir), confirmed), "order_id").select(
             F.col("window.start").alias("window_start"), "order_id", "store_id", "confirmed_at", "cancelled"
         )
         alerts.upsert(rows, batch_id, delete_if="cancelled")
@@ -69,7 +69,8 @@ def stream_order_report_refresh(
     """Keep a published table of the month's confirmed orders current, in place of an hourly rebuild.
 
     Milestones that arrive before their order's confirmation wait in the stream's state. That state
-    depends on ``window_start``, so give each window its own ``output_dir``.
+    depends on ``window_start``, so each window has its own table and checkpoint, in a folder named
+    after its start. ``stream_month_rollover`` moves on to the next month without a restart.
     """
     log = Extract(spark, data_dir).stream("order_status_logs", files_per_batch)
     is_confirmation = moves_to(State.CONFIRMED)
@@ -79,12 +80,12 @@ def stream_order_report_refresh(
         .groupBy("order_id")
         .agg(*latest_milestones(*MILESTONES), F.max(F.when(is_confirmation, F.col("channel"))).alias("channel"))
     )
-    outputs = Outputs(spark, output_dir, "stream_order_report_refresh")
+    outputs = Outputs(spark, output_dir, f"stream_order_report_refresh/{window_start.isoformat().replace(':', '')}")
     report = outputs.keyed(["order_id"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        confirmed = narrow_to_key_range(changed.where(F.col("confirmed_on").isNotNull()), "order_id")
-        rows = confirmed.join(Extract(spark, data_dir).orders, "order_id", "left").select(
+        confirmed = changed.where(F.col("confirmed_on").isNotNull())
+        rows = confirmed.join(_orders_near(Extract(spark, data_dir), confirmed), "order_id", "left").select(
             "order_id",
             F.col("user_id").alias("created_by_id"),
             rupees("order_total_paise").alias("order_value"),
@@ -122,7 +123,7 @@ def stream_open_carts(
     def update(arrived: DataFrame, batch_id: int) -> None:
         ledger.upsert(arrived, batch_id)
         carts = (
-            ledger.read(around=arrived)
+            ledger.read(KeySet(arrived, "order_id"))
             .groupBy("order_id")
             .agg(
                 F.min("touched_at").alias("opened_at"),
@@ -132,7 +133,12 @@ def stream_open_carts(
             )
             .where(F.col("touches") > 0)
         )
-        open_carts.upsert(having_match(carts, arrived, "order_id"), batch_id, delete_if="moved_on")
+        open_carts.upsert(carts, batch_id, delete_if="moved_on")
 
     apply_batches(events, outputs, update, poll_every, reduce=DataFrame.distinct)
     return open_carts.read()
+
+
+def _orders_near(extract: Extract, batch: DataFrame) -> DataFrame:
+    """The orders in the ranges of ids that the batch touches."""
+    return extract.orders.where(KeySet(batch, "order_id").condition)
