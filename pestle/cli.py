@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.catalog import JOBS, Job
-from pestle.errors import RunActiveError, SchemaError
+from pestle.errors import NotPublishedError, RunActiveError, SchemaError
 from pestle.plans.scheduled import FAILED, scheduled_reports_run
 from pestle.session import build_session
-from pestle.sinks.outputs import Outputs, superseded_versions
+from pestle.sinks.outputs import Outputs, current_folder, superseded_versions
 from pestle.sinks.targets import publish
 
 logger = logging.getLogger("pestle")
 
 LIST_SUPERSEDED = "superseded"
+SHOW_CURRENT = "current"
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 DAYS_BACK = {"today": 0, "yesterday": 1}
 
@@ -37,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for folder in superseded_versions(spark, options["output_dir"]):
             print(folder)
         return 0
+    if command == SHOW_CURRENT:
+        return _show_current(spark, options["target_dir"])
     job = JOBS[command]
     try:
         result = run_job(spark, job, **options)
@@ -52,6 +55,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if some_failed else 0
 
 
+def _show_current(spark: SparkSession, target_dir: str) -> int:
+    try:
+        print(current_folder(spark, target_dir))
+    except (NotPublishedError, ValueError) as error:
+        logger.error("%s", error)
+        return 1
+    return 0
+
+
 def run_job(
     spark: SparkSession, job: Job, data_dir: str, output_dir: str | None, csv: bool = False, **parameters: object
 ) -> DataFrame:
@@ -78,14 +90,18 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--csv", action="store_true", help="publish as CSV and not as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
+                required = parameter.default is parameter.empty
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
                     default=argparse.SUPPRESS,
-                    help=None if parameter.default is None else f"default: {_shown(parameter.default)}",
+                    required=required,
+                    help=None if required or parameter.default is None else f"default: {_shown(parameter.default)}",
                     **_reading(parameter.annotation),
                 )
     listing = commands.add_parser(LIST_SUPERSEDED, help="Print the published versions that are no longer current.")
     listing.add_argument("output_dir")
+    current = commands.add_parser(SHOW_CURRENT, help="Print the folder that holds a target's current files.")
+    current.add_argument("target_dir", help="<output_dir>/<job>/<target>")
     return parser
 
 
@@ -115,7 +131,7 @@ READERS: dict[type, Callable[[str], object]] = {datetime: utc_time, date: utc_da
 def _reading(annotation: object) -> dict[str, object]:
     """How argparse is to read a parameter of this type."""
     if isinstance(annotation, UnionType):
-        (annotation,) = (option for option in typing.get_args(annotation) if option is not NoneType)
+        annotation = next(option for option in typing.get_args(annotation) if option is not NoneType)
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(annotation) is Sequence:

@@ -1,17 +1,20 @@
 """Where a job keeps what it writes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from pestle.sinks.catalogue import Catalogue
 from pestle.sinks.incremental import AppendOnlyTable, KeyedTable
 from pestle.sinks.lock import run_lock
 from pestle.sinks.targets import PartitionedTarget, Target
-from pestle.sinks.versions import Versions
+from pestle.sinks.versions import VERSION_NAME, Versions
 from pestle.storage import Folder, child, scratch_folder
 
 CHECKPOINT = "_checkpoint"
+# A target lies in <job>/<target>, or in <job>/<window>/<target>.
+TARGET_DEPTH = 3
 
 
 class Outputs:
@@ -37,9 +40,9 @@ class Outputs:
         """A result with one folder per value of the column."""
         return PartitionedTarget(self.spark, child(self.location, f"by_{column}"), column, file_format)
 
-    def keyed(self, keys: Sequence[str], name: str = "table") -> KeyedTable:
+    def keyed(self, keys: Sequence[str], name: str = "table", partition_by: Sequence[str] = ()) -> KeyedTable:
         """A table that is changed by key."""
-        return KeyedTable(self.spark, child(self.location, name), keys)
+        return KeyedTable(self.spark, child(self.location, name), keys, partition_by=partition_by)
 
     def append_only(self, name: str = "table") -> AppendOnlyTable:
         """A table that only gains rows."""
@@ -61,11 +64,23 @@ class Outputs:
         return child(self.location, CHECKPOINT)
 
 
+def current_folder(spark: SparkSession, target_dir: str) -> str:
+    """The one folder of plain files that holds a target's current result."""
+    layer, *further = Versions(spark, target_dir).require_current().layers
+    if further:
+        raise ValueError(f"{target_dir} is updated in layers; read it through Outputs")
+    return child(target_dir, layer.name)
+
+
 def superseded_versions(spark: SparkSession, output_dir: str) -> list[str]:
-    """All version folders below ``output_dir`` that no current result uses, for a retention job to expire."""
-    return sorted(
-        version
-        for job in Folder(spark, output_dir).names()
-        for target in Folder(spark, child(output_dir, job)).names()
-        for version in Versions(spark, child(output_dir, job, target)).superseded()
-    )
+    """All folders below ``output_dir`` that no current result uses, for a retention job to expire."""
+    folders = _folders_below(spark, output_dir, TARGET_DEPTH)
+    found = ((*Versions(spark, folder).superseded(), *Catalogue(spark, folder).expired()) for folder in folders)
+    return sorted(version for versions in found for version in versions)
+
+
+def _folders_below(spark: SparkSession, location: str, depth: int) -> Iterator[str]:
+    for name in Folder(spark, location).names() if depth else ():
+        if not name.startswith("_") and not VERSION_NAME.fullmatch(name):
+            yield child(location, name)
+            yield from _folders_below(spark, child(location, name), depth - 1)

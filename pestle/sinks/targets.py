@@ -1,6 +1,8 @@
 """Targets that each run replaces, as a whole or partition by partition."""
 
+import json
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import replace
@@ -13,11 +15,13 @@ from pyspark.sql import functions as F
 from pestle.errors import NotPublishedError
 from pestle.operators.frames import cached
 from pestle.sinks.versions import Manifest, Versions
-from pestle.storage import child
+from pestle.storage import Folder, child
 from pestle.threads import map_concurrently
 
 logger = logging.getLogger(__name__)
 
+RUNS = "_runs"
+
 
 class Target:
     """A Parquet or CSV result that each run replaces as a whole."""
@@ -26,30 +30,71 @@ class Target:
         self.versions = Versions(spark, location, file_format)
 
     def read(self) -> DataFrame:
-        """The rows of the last completed run."""
+        """The rows of the last completed run, in any order."""
         manifest = self.versions.require_current()
         return self.versions.read(manifest.schema, *manifest.layers)
 
+    def read_in_order(self) -> DataFrame:
+        """The same rows in the order in which they were published. Spark reads large files first, so this sorts."""
+        name = F.col("_metadata.file_name")
+        task = F.regexp_extract(name, "^part-([0-9]+)", 1).cast("int")
+        place = F.struct(task, name, "_metadata.file_block_start", F.monotonically_increasing_id())
+        return self.read().withColumn("_place", place).orderBy("_place").drop("_place")
+
     def current_folder(self) -> str:
         """Where the files of the last completed run lie. Their names sort in row order."""
         return child(self.versions.location, self.versions.require_current().layers[-1].name)
 
 
-def publish(rows: DataFrame, *targets: Target) -> DataFrame:
-    """Replace every target with the rows, in their order, and return them as the first one holds them.
+class Publication:
+    """Results for several targets in one folder, which all switch over when the ``with`` block ends well.
 
-    The rows are computed once. No target switches over until all are written, so a run that fails
-    while writing leaves all of them on the previous result.
+    The switch is the creation of one file that names every target's new version. So whenever a run
+    fails, all targets stay on the previous one.
     """
-    locations = [target.versions.location for target in targets]
-    if not locations or len(set(locations)) < len(locations):
-        raise ValueError(f"expected one or more different targets, got {locations}")
-    with cached(rows) if len(targets) > 1 else nullcontext():
-        layers = map_concurrently(rows.sparkSession, lambda target: target.versions.stage(rows), targets)
-    for target, layer in zip(targets, layers, strict=True):
-        target.versions.commit(Manifest(rows.schema, [layer]))
-        logger.info("published %d rows to %s", layer.row_count, child(target.versions.location, layer.name))
-    return targets[0].versions.read(rows.schema, layers[0])
+
+    def __init__(self):
+        self._staged: list[tuple[Versions, Manifest]] = []
+
+    def __enter__(self) -> "Publication":
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        if error_type is None and self._staged:
+            self._commit()
+
+    def stage(self, rows: DataFrame, *targets: Target) -> DataFrame:
+        """Write the rows, computed once and in their order, to the targets. Returns them as the first holds them."""
+        locations = [versions.location for versions, _ in self._staged] + [one.versions.location for one in targets]
+        if not targets or len(set(locations)) < len(locations) or len(set(map(_parent, locations))) > 1:
+            raise ValueError(f"expected one or more different targets in the same folder, got {locations}")
+        with cached(rows) if len(targets) > 1 else nullcontext():
+            layers = map_concurrently(rows.sparkSession, lambda target: target.versions.stage(rows), targets)
+        for target, layer in zip(targets, layers, strict=True):
+            self._staged.append((target.versions, Manifest(rows.schema, [layer])))
+        return targets[0].versions.read(rows.schema, layers[0])
+
+    def _commit(self) -> None:
+        first, _ = self._staged[0]
+        folders = [child(versions.location, manifest.layers[0].name) for versions, manifest in self._staged]
+        # A lone target's manifest is a single switch already.
+        run_file = child("..", RUNS, f"{uuid.uuid4().hex}.json") if len(folders) > 1 else None
+        for versions, manifest in self._staged:
+            versions.commit(replace(manifest, run_file=run_file))
+        if run_file:
+            Folder(first.spark, first.location).create_text(run_file, json.dumps(folders))
+        for folder, (_, manifest) in zip(folders, self._staged, strict=True):
+            logger.info("published %d rows to %s", manifest.layers[0].row_count, folder)
+
+
+def publish(rows: DataFrame, *targets: Target) -> DataFrame:
+    """Replace every target with the rows in one :class:`Publication`, and return them as the first one holds them."""
+    with Publication() as publication:
+        return publication.stage(rows, *targets)
+
+
+def _parent(location: str) -> str:
+    return location.rstrip("/").rpartition("/")[0]
 
 
 class PartitionedTarget:

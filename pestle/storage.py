@@ -58,14 +58,39 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears under its name complete or not at all."""
+        draft = self._draft(name, text)
+        if self.has(name) or not self.file_system.rename(draft, self.path(name)):
+            raise FileExistsError(child(self.location, name))
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Give a small file new content, of which readers never see only a part."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = SparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self.file_system.getUri(), self.file_system.getConf())
+        context.rename(self._draft(name, text), self.path(name), options)
+
+    def take_in(self, source: str, name: str) -> None:
+        """Move the files of the folder ``source`` into the subfolder ``name``, beside any that it holds."""
+        origin, target = self._to_path(source), self.path(name)
+        moves = [(origin, target)]
+        if self.file_system.exists(target):
+            files = [entry.getPath() for entry in self.file_system.listStatus(origin)]
+            moves = [(file, self.path(name, file.getName())) for file in files]
+        elif not self.file_system.exists(target.getParent()):
+            self.file_system.mkdirs(target.getParent())
+        for old, new in moves:
+            if not self.file_system.rename(old, new):
+                raise OSError(f"could not move {old} to {new}")
+
+    def _draft(self, name: str, text: str) -> JavaObject:
         draft = self.path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self.file_system.rename(draft, self.path(name)):
-            raise FileExistsError(child(self.location, name))
+        return draft
 
 
 class OwnEntry:

@@ -17,7 +17,7 @@ from pestle.operators.components import connected_components
 from pestle.sinks.incremental import AppendOnlyTable, KeyedTable
 from pestle.sinks.lock import run_lock
 from pestle.sinks.targets import PartitionedTarget, Target, publish
-from tests.support import frame, rows_of, sorted_rows, stored_lines, stored_rows
+from tests.support import configured, frame, rows_of, sorted_rows, stored_lines, stored_rows
 
 
 def failing(rows):
@@ -63,6 +63,15 @@ class TestTarget:
         assert tokens == sorted(tokens) == [line for line in stored_lines(export.current_folder()) if line != "token"]
         assert caplog.messages == [f"published 50 rows to {target.current_folder()}" for target in (table, export)]
 
+    @pytest.mark.parametrize("file_format", ["parquet", "csv"])
+    def test_a_result_of_several_files_can_be_read_in_order(self, spark, output_dir, file_format):
+        target = Target(spark, output_dir, file_format)
+        # Later files are larger, so Spark would read them first.
+        rows = spark.range(3000, 0, -1, numPartitions=12).withColumn("pad", F.repeat(F.lit("x"), 3001 - F.col("id")))
+        publish(rows, target)
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+            assert rows_of(target.read_in_order()) == rows_of(rows) != rows_of(target.read())
+
     def test_a_small_result_is_one_file_in_every_target(self, spark, tmp_path):
         targets = [Target(spark, str(tmp_path / name)) for name in "ab"]
         publish(spark.range(1000).orderBy(F.desc("id")), *targets)
