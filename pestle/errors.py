@@ -11,3 +11,7 @@ class NotPublishedError(LookupError):
 
 class RunActiveError(RuntimeError):
     """Another run of the same job holds the lock."""
+
+
+class BackdatedRowsError(ValueError):
+    """Rows have turned up whose arrival time lies in a load that is already finished."""

@@ -1,20 +1,23 @@
 """One row per order with its milestones, built in one go or kept current load by load."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.codes import State
+from pestle.errors import BackdatedRowsError
 from pestle.functions.labels import worst_order_action
-from pestle.functions.times import within
-from pestle.operators.frames import cached
 from pestle.operators.timeline import MILESTONES, latest_change, latest_details, latest_milestones
 from pestle.sinks.incremental import KeyedTable
 from pestle.sinks.outputs import Outputs
 from pestle.sources.extract import Extract
+from pestle.sources.loads import Load, pending_loads
+from pestle.storage import Scratch
+
+logger = logging.getLogger(__name__)
 
 STORED_MILESTONES = ("confirmed_on", "shipped", "delivered_date", "cancelled_date")
 LOAD_BOUNDARIES = (datetime(2025, 2, 1), datetime(2025, 2, 28))
@@ -49,15 +52,21 @@ def order_timeline_merge(
 ) -> DataFrame:
     """Keep a stored order timeline current by merging in each load of newly arrived log rows.
 
-    The boundaries cut the log by arrival time into loads 1, 2, and so on; the last load ends at
-    ``arrived_before``, or takes the rest. Loads that the table already holds are skipped, so a run
-    that was stopped resumes with the first unfinished one. To add a load later, append the previous
-    ``arrived_before`` to the boundaries.
+    The boundaries cut the log by arrival time into loads 1, 2, and so on. The last load takes the rest,
+    or what came before ``arrived_before``, and rows that arrive after it make a further load in the
+    next run. A run that was stopped resumes with the first unfinished load. A boundary inside a
+    finished load is refused. If rows turn up with an arrival time in a finished load, the timeline is
+    rebuilt, starting again with load 1.
     """
     log = Extract(spark, data_dir).log
     timeline = Outputs(spark, output_dir, "order_timeline_merge").keyed(["order_id"])
-    for load, (start, end) in enumerate(pairwise([None, *sorted(load_boundaries), arrived_before]), start=1):
-        merge_load(timeline, log.where(within("logged_at", since=start, before=end)), load)
+    try:
+        loads = pending_loads(log, "logged_at", timeline.state, load_boundaries, arrived_before)
+    except BackdatedRowsError as error:
+        logger.warning("rebuilding the timeline: %s", error)
+        loads = pending_loads(log, "logged_at", {}, load_boundaries, arrived_before)
+    for load in loads:
+        merge_load(timeline, load)
     return timeline.read().select(
         "order_id",
         *STORED_MILESTONES,
@@ -68,20 +77,21 @@ def order_timeline_merge(
     )
 
 
-def merge_load(timeline: KeyedTable, log_rows: DataFrame, load: int) -> None:
+def merge_load(timeline: KeyedTable, load: Load) -> None:
     """Fold one load into the stored timeline, without going back to earlier log rows.
 
     The table remembers when each order last changed, so a late row never displaces a newer state.
+    Load 1 starts the table over, and any later load that it holds already is ignored.
     """
-    done = timeline.position or 0
-    if load > done + 1:
-        raise ValueError(f"load {done + 1} must be merged before load {load}")
-    summary = log_rows.groupBy("order_id").agg(
+    done = len(timeline.state.get("load_ends", ()))
+    if load.number > done + 1:
+        raise ValueError(f"load {done + 1} must be merged before load {load.number}")
+    summary = load.rows.groupBy("order_id").agg(
         *latest_milestones(*STORED_MILESTONES),
         latest_change().alias("last_change"),
         F.count("*").alias("log_rows"),
-        F.lit(load).alias("first_load"),
-        F.lit(load).alias("last_load"),
+        F.lit(load.number).alias("first_load"),
+        F.lit(load.number).alias("last_load"),
     )
     combine = [
         *(F.max(name).alias(name) for name in (*STORED_MILESTONES, "last_change")),
@@ -89,5 +99,9 @@ def merge_load(timeline: KeyedTable, log_rows: DataFrame, load: int) -> None:
         F.min("first_load").alias("first_load"),
         F.max("last_load").alias("last_load"),
     ]
-    with cached(summary):
-        timeline.merge(summary, load, combine)
+    position = (timeline.position or 0) + 1
+    if load.number == 1:
+        timeline.replace(summary, position, load.progress)
+    elif load.number > done:
+        with Scratch(summary.sparkSession) as scratch:
+            timeline.merge(scratch.store(summary, "load"), position, combine, load.progress)
