@@ -15,7 +15,8 @@ def at(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal.
 
     ``F.lit`` would give a zoned timestamp. Comparing with one casts the column, which makes the
-    result depend on the machine's zone and keeps the filter from reaching the scan.
+    result depend on the machine's zone. Spark skips no Parquet row groups by either kind of literal;
+    to read less, store the table by day (see :func:`~pestle.sources.extract.during`).
     """
     if moment.tzinfo is not None:
         raise ValueError(f"expected a UTC time without a zone, got {moment.isoformat()}")

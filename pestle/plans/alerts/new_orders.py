@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from pestle.codes import State
 from pestle.functions.lists import array_of
-from pestle.functions.times import within
 from pestle.operators.groups import sort_evenly, with_row_number
 from pestle.operators.joins import lacking_match, lookup, narrow_to_key_range
 from pestle.operators.timeline import is_new_order, moves_to
 from pestle.settings import AS_OF
 from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import publish
-from pestle.sources.extract import Extract
+from pestle.sources.extract import Extract, during
 
 LOOK_BACK = timedelta(minutes=15)
 
@@ -69,6 +68,6 @@ def new_order_alert_digest(
 
 def _new_orders(extract: Extract, after: datetime) -> DataFrame:
     """``order_id`` and ``store_id`` for each log row that placed a never-cancelled order after that time."""
-    placed = extract.log.where(is_new_order() & within("state_changed_on", after=after)).select("order_id")
+    placed = during(extract.log, "state_changed_on", after=after).where(is_new_order()).select("order_id")
     orders = narrow_to_key_range(placed, "order_id").join(extract.orders.select("order_id", "store_id"), "order_id")
     return lacking_match(orders, extract.log.where(moves_to(State.CANCELLED)), "order_id")

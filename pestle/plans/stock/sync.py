@@ -14,7 +14,7 @@ from pestle.functions.text import contains_all
 from pestle.functions.times import within
 from pestle.periods import day_bounds, midnight
 from pestle.settings import AS_OF, WATCHED_SYSTEMS
-from pestle.sources.extract import Extract
+from pestle.sources.extract import Extract, during
 
 TODAY = AS_OF.date()
 YESTERDAY = TODAY - timedelta(days=1)
@@ -63,10 +63,8 @@ def sync_failures(
 ) -> DataFrame:
     """List the pending and failed calls to outside systems that were last updated on the UTC ``day``."""
     start, end = day_bounds(day)
-    calls = Extract(spark, data_dir).sync_calls.where(
-        within("updated_at", since=start, before=end) & F.col("status").isin(*UNFINISHED) & F.col("type").isin(*systems)
-    )
-    return calls.select(
+    calls = during(Extract(spark, data_dir).sync_calls, "updated_at", since=start, before=end)
+    return calls.where(F.col("status").isin(*UNFINISHED) & F.col("type").isin(*systems)).select(
         "sync_id",
         "type",
         "type_order_id",

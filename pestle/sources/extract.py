@@ -1,15 +1,35 @@
 """An extract: a folder with one Parquet file or Parquet folder ``<table>.parquet`` per table."""
 
 import copy
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pestle.errors import SchemaError
+from pestle.functions.times import within
 from pestle.sources.schemas import SCHEMAS
 from pestle.storage import Folder, child
 from pestle.threads import map_concurrently
 
+DAY = "utc_day"
+# The tables that may be stored in one folder ``utc_day=<day>`` per day, and the time that decides a row's day.
+DAY_COLUMNS = {"order_status_logs": "state_changed_on", "sync_services": "updated_at"}
+
+
+def during(rows: DataFrame, time: str, **bounds: datetime | None) -> DataFrame:
+    """The log or sync rows whose ``time`` is within the bounds. If they are stored by day, other days are not read.
+
+    ``time`` is the table's entry in ``DAY_COLUMNS``, and ``bounds`` are those of :func:`within`.
+    """
+    rows = rows.where(within(time, **bounds))
+    for kind, bound in bounds.items():
+        if bound is not None and DAY in rows.columns:
+            day = (bound - timedelta(microseconds=1) if kind == "before" else bound).date()
+            rows = rows.where(F.col(DAY) >= day if kind in ("after", "since") else F.col(DAY) <= day)
+    return rows
+
 
 class Extract:
     """Reads the tables with their declared schemas.
@@ -25,6 +45,7 @@ class Extract:
         self.spark = spark
         self.folder = folder
         self._order_filter: Column | None = None
+        self._logged_through: datetime | None = None
         self._validated: set[str] = set()
         self._tables: dict[str, DataFrame] = {}
 
@@ -34,6 +55,12 @@ class Extract:
         narrowed._order_filter = order_filter if self._order_filter is None else self._order_filter & order_filter
         return narrowed
 
+    def as_seen_at(self, moment: datetime) -> "Extract":
+        """The same tables, without the log rows that arrived after that moment."""
+        earlier = copy.copy(self)
+        earlier._logged_through = moment
+        return earlier
+
     def table(self, name: str) -> DataFrame:
         """A table under its stored column names. Its files are listed once, so all of a job sees the same rows."""
         if name not in self._tables:
@@ -44,7 +71,7 @@ class Extract:
     def stored_columns(self, name: str) -> dict[str, str]:
         """Name and type of the columns that a table's files really have, in stored order."""
         try:
-            return dict(self.spark.read.parquet(self._path(name)).dtypes)
+            return {column: kind for column, kind in self.spark.read.parquet(self._path(name)).dtypes if column != DAY}
         except AnalysisException as error:
             raise SchemaError(f"table {name} is missing or unreadable in {self.folder}") from error
 
@@ -67,12 +94,13 @@ class Extract:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern may also match a single file.
-        return reader.parquet(child(self.folder, f"{{{name}}}.parquet"))
+        return reader.parquet(child(self.folder, f"{{{name}}}.parquet"), recursiveFileLookup=True)
 
     @property
     def log(self) -> DataFrame:
         """One row per change of an order's state."""
-        return self._of_orders(self.table("order_status_logs"))
+        log = self._of_orders(self.table("order_status_logs"))
+        return log if self._logged_through is None else log.where(within("logged_at", through=self._logged_through))
 
     @property
     def orders(self) -> DataFrame:
