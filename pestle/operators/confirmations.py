@@ -9,7 +9,7 @@ from pestle.codes import State
 from pestle.functions.times import within
 from pestle.operators.groups import first_per_key
 from pestle.operators.joins import in_key_range, lookup
-from pestle.sources.extract import Extract
+from pestle.sources.extract import Extract, during
 
 # First orders are looked for from local midnight at the start of 2023.
 FIRST_ORDER_HISTORY_START = datetime(2022, 12, 31, 18, 30)
@@ -20,7 +20,8 @@ def confirmations(log: DataFrame, **bounds: datetime | None) -> DataFrame:
 
     Columns: ``order_id``, ``confirmed_at`` (UTC), ``channel`` and ``confirmer_id``.
     """
-    return log.where((F.col("to_state") == State.CONFIRMED) & within("state_changed_on", **bounds)).select(
+    in_window = during(log, "state_changed_on", **bounds)
+    return in_window.where(F.col("to_state") == State.CONFIRMED).select(
         "order_id",
         F.col("state_changed_on").alias("confirmed_at"),
         "channel",
@@ -43,14 +44,16 @@ def around_confirmations(extract: Extract, **bounds: datetime | None) -> Extract
     return extract.where_order(in_key_range(confirmations(extract.log, **bounds), "order_id"))
 
 
-def first_orders_of_new_users(
-    log: DataFrame, orders: DataFrame, users: DataFrame, registered_since: datetime
-) -> DataFrame:
-    """The earliest of the :func:`confirmed_orders` of each recently registered buyer; ties go to the lowest id.
+def orders_of_new_users(orders: DataFrame, users: DataFrame, registered_since: datetime) -> DataFrame:
+    """``order_id``, ``user_id`` and ``registered_at`` for the orders and carts of recently registered users."""
+    new_users = lookup(users.where(within("created_at", since=registered_since)), "user_id", registered_at="created_at")
+    return orders.select("order_id", "user_id").join(new_users, "user_id")
+
 
-    Adds the buyer's ``user_id`` and ``registered_at``.
+def first_confirmed(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Of each ``user_id``'s orders the earliest among the :func:`confirmed_orders`; ties go to the lowest id.
+
+    Only the confirmations of these orders are aggregated, and not those of the whole history.
     """
-    buyers = orders.select("order_id", "user_id")
-    history = confirmed_orders(log, after=FIRST_ORDER_HISTORY_START).join(buyers, "order_id")
-    new_users = lookup(users.where(within("created_at", since=registered_since)), "user_id", registered_at="created_at")
-    return first_per_key(history, "user_id", ["confirmed_at", "order_id"]).join(new_users, "user_id")
+    history = confirmed_orders(log.join(orders, "order_id", "left_semi"), after=FIRST_ORDER_HISTORY_START)
+    return first_per_key(history.join(orders, "order_id"), "user_id", ["confirmed_at", "order_id"])

@@ -1,70 +1,115 @@
-"""Left joins in which one row may have a great many matches, such as an order whose log row was sent in a loop.
+"""Joins that give a row for every combination of a key's matches, however many that are.
 
-Adaptive execution cannot split the right side of a left join, because no task would then know
-whether a row has no match at all. So the hot keys are looked up first and salted. They are known
-to have a match, which settles that question.
+An order with 100 log rows in each of four states fills 100 million report rows, although no table
+holds many rows for it. Adaptive execution cannot see that coming, and cannot split the right side of
+a left join either. So each key's combinations are cut into a grid of cells (Afrati and Ullman, 2010)
+with one axis per table. A row takes one place on its own axis and is copied along the others, which
+makes every combination meet in exactly one cell. An ordinary key's grid is a single cell.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.operators.frames import stack
+from pestle.storage import materialize
 
-SALT = "_salt"
+CELL = "_cell"
+KEY = "_key"
 MATCHED = "_matched"
+# Entry i is how far apart the numbers of neighbouring cells are on axis i. The last entry is the number of cells.
+STRIDES = "_strides"
 
-# A key with no more matches than this fits comfortably into one task.
-HOT_KEY_ROWS = 100_000
-# Keys beyond these take the ordinary join; each of them holds under 0.1% of the matches.
-MAX_HOT_KEYS = 1000
-# Salts are hashed to partitions, so it takes several for each to load them evenly.
-SALTS_PER_PARTITION = 8
+ROWS_PER_CELL = 1000
+# Cells are hashed to partitions, so it takes several for each to load them evenly, and more would not help.
+CELLS_PER_PARTITION = 64
 
 
-def fan_out(rows: DataFrame, keys: Sequence[str], *children: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Left-join each child table in turn, giving a row for every combination of matches.
+def fan_out(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *children: DataFrame,
+    lists: Mapping[str, Column] | None = None,
+    rows_per_cell: int = ROWS_PER_CELL,
+    store: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
+    """Left-join each child table and explode each of the rows' ``lists``, giving every combination.
 
-    Runs one job that counts the children's keys. Without a hot one, the joins are plain left joins.
+    No match and an empty list give one row with nulls. The result has a further column ``_cell``; sort
+    by it last, so that a key stays spread over tasks.
+
+    Every table is read twice, and its rows are dealt out by their position. So pass tables that come
+    straight from files, which a retried task reads in the same order. ``store`` keeps the grids.
     """
-    hot = (
-        stack(child.select(*keys, F.lit(number).alias("_child")) for number, child in enumerate(children))
-        .dropna()
-        .groupBy("_child", *keys)
-        .agg(F.count("*").alias("_matches"))
-        .where(F.col("_matches") > hot_key_rows)
-        .orderBy(F.desc("_matches"))
-        .take(MAX_HOT_KEYS)
+    lists = lists or {}
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tables = [rows, *(child.dropna(subset=list(keys)) for child in children)]
+    grids = store(_grids(tables, keys, list(lists.values()), rows_per_cell, CELLS_PER_PARTITION * partitions), "grids")
+
+    # A fixed number of partitions, which would otherwise be merged because their input is so small.
+    rows = _deal(rows, keys, grids, axis=0).repartition(partitions, *keys, CELL)
+    for axis, child in enumerate(tables[1:], start=1):
+        dealt = _deal(child, keys, grids, axis).select(*child.columns, CELL, F.lit(True).alias(MATCHED))
+        # On a divided axis the key has matches, so a cell without any merely got none of them.
+        wanted = F.col(MATCHED).isNotNull() | (_stride(axis) == _stride(axis + 1))
+        rows = rows.join(dealt, [*keys, CELL], "left").where(wanted).drop(MATCHED)
+    for axis, (name, entries) in enumerate(lists.items(), start=len(tables)):
+        place = F.floor(F.col(CELL) % _stride(axis + 1) / _stride(axis))
+        exploded = rows.select("*", F.posexplode_outer(entries).alias("_entry", name))
+        rows = exploded.where(F.coalesce("_entry", F.lit(0)) % _length(axis) == place).drop("_entry")
+    return rows.drop(STRIDES)
+
+
+def _grids(
+    tables: Sequence[DataFrame], keys: Sequence[str], lists: Sequence[Column], rows_per_cell: int, most_cells: int
+) -> DataFrame:
+    """The strides of the keys that need more than one cell. Each axis in turn is divided as far as is still needed."""
+    key = F.struct(*keys).alias(KEY)
+    list_sizes = [F.size(entries).alias(f"_list_{number}") for number, entries in enumerate(lists)]
+    members = stack(
+        table.select(key, F.lit(axis).alias("_axis"), *(list_sizes if axis == 0 else ()))
+        for axis, table in enumerate(tables)
     )
-    for number, child in enumerate(children):
-        hot_in_child = [row for row in hot if row["_child"] == number]
-        if hot_in_child:
-            rows = _salted_left_join(rows, child, keys, _salt_count(hot_in_child, keys, child))
-        else:
-            rows = rows.join(child, list(keys), "left")
-    return rows
-
-
-def _salted_left_join(rows: DataFrame, child: DataFrame, keys: Sequence[str], hot_salts: Column) -> DataFrame:
-    """Deal a hot key's matches out to its salts, and give every salt a copy of the key's rows."""
-    salts = F.coalesce(hot_salts, F.lit(1))
-    # Counting tells exact copies apart. Sorting first makes a retried task deal them out the same way.
-    dealt = child.sortWithinPartitions(*child.columns).withColumns(
-        {SALT: F.pmod(F.hash(F.monotonically_increasing_id()), salts), MATCHED: F.lit(True)}
+    sizes = [
+        F.count_if(F.col("_axis") == 0),
+        *(F.greatest(F.count_if(F.col("_axis") == axis), F.lit(1)) for axis in range(1, len(tables))),
+        *(F.greatest(F.max(f"_list_{number}"), F.lit(1)) for number in range(len(lists))),
+    ]
+    combinations = reduce(operator.mul, sizes, F.lit(1.0))
+    cells = F.ceil(F.least(combinations / rows_per_cell, F.lit(most_cells)))
+
+    def with_next_axis(strides: Column, size: Column) -> Column:
+        so_far = F.element_at(strides, -1)
+        return F.array_append(strides, so_far * F.least(size, F.ceil(F.col("_cells") / so_far)))
+
+    return (
+        members.groupBy(KEY)
+        .agg(F.array(*sizes).alias("_sizes"), cells.alias("_cells"))
+        .where(F.col("_cells") > 1)
+        .select(KEY, F.aggregate("_sizes", F.array(F.lit(1).cast("long")), with_next_axis).alias(STRIDES))
     )
+
+
+def _deal(table: DataFrame, keys: Sequence[str], grids: DataFrame, axis: int) -> DataFrame:
+    """A copy of each row for every cell that lies at the row's place on its table's axis."""
+    place = F.pmod("_draw", _length(axis))
+    copies = (F.coalesce(F.element_at(STRIDES, -1), F.lit(1)) / _length(axis)).cast("long")
+    lower, upper = F.col("_copy") % _stride(axis), F.floor(F.col("_copy") / _stride(axis))
     return (
-        rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        .join(dealt, [*keys, SALT], "left")
-        .where(F.col(MATCHED).isNotNull() | hot_salts.isNull())
-        .drop(SALT, MATCHED)
+        table.withColumns({KEY: F.struct(*keys), "_draw": F.xxhash64(F.monotonically_increasing_id())})
+        .join(grids, KEY, "left")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .select(*table.columns, STRIDES, (lower + place * _stride(axis) + upper * _stride(axis + 1)).alias(CELL))
     )
 
 
-def _salt_count(hot: Sequence[Row], keys: Sequence[str], child: DataFrame) -> Column:
-    """How many salts a row's key gets; null if it is not hot."""
-    most = SALTS_PER_PARTITION * int(child.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_type = child.select(*keys).schema.toNullable()
-    hot_keys = F.array(*(F.struct(*(F.lit(row[key]) for key in keys)).cast(key_type) for row in hot))
-    counts = F.lit([min(row["_matches"], most) for row in hot])
-    return F.try_element_at(F.map_from_arrays(hot_keys, counts), F.struct(*keys).cast(key_type))
+def _stride(axis: int) -> Column:
+    return F.expr(f"coalesce({STRIDES}[{axis}], 1)")
+
+
+def _length(axis: int) -> Column:
+    """The number of places on an axis."""
+    return F.expr(f"coalesce({STRIDES}[{axis + 1}] DIV {STRIDES}[{axis}], 1)")

@@ -10,15 +10,15 @@ from pestle.functions import labels
 from pestle.functions.money import rupees
 from pestle.functions.text import glued_key
 from pestle.functions.times import to_local, within
-from pestle.operators.confirmations import confirmations, first_orders_of_new_users
-from pestle.operators.fan_out import fan_out
+from pestle.operators.confirmations import confirmations, first_confirmed, orders_of_new_users
+from pestle.operators.fan_out import CELL, fan_out
 from pestle.operators.groups import first_per_key, with_row_number
 from pestle.operators.joins import lookup, summarise
 from pestle.periods import add_months, local_month_start, midnight
 from pestle.plans.sales.items import LINE_AMOUNTS, line_amounts, with_dc_code
 from pestle.settings import AS_OF, HOME_CITY, START_OF_2024
 from pestle.sources.extract import Extract
-from pestle.storage import materialize
+from pestle.storage import Scratch, materialize
 
 
 def first_orders(
@@ -38,8 +38,9 @@ def first_orders(
     """
     extract = Extract(spark, data_dir)
     today = midnight(as_of)
+    orders = orders_of_new_users(extract.orders, extract.users, add_months(today, -registered_months))
     return (
-        first_orders_of_new_users(extract.log, extract.orders, extract.users, add_months(today, -registered_months))
+        first_confirmed(orders, extract.log)
         .select(
             "user_id",
             "order_id",
@@ -69,7 +70,7 @@ def new_user_first_order_lines(
     """
     extract = Extract(spark, data_dir)
     candidates = (
-        _orders_of_new_users(extract, new_since, city_id)
+        _placed_by_new_users(extract, new_since, city_id)
         .join(confirmations(extract.log, since=new_since, before=as_of), "order_id")
         .select("user_id", "confirmed_at", "order_id")
     )
@@ -124,23 +125,22 @@ def new_user_order_counts(
     number among the orders that the same account created.
     """
     extract = Extract(spark, data_dir)
-    orders = (
-        _orders_of_new_users(extract, new_since, city_id)
-        .transform(fan_out, ["order_id"], confirmations(extract.log, since=new_since, before=as_of))
-        .select(
-            F.col("order_id").alias("ord_id"),
-            "user_id",
-            "created_by_id",
-            "state",
-            rupees("order_total_paise").alias("order_value"),
-            "registration_source",
-            to_local("registered_at").alias("registration_date"),
-            to_local("confirmed_at").alias("confirmed_on"),
-            "numbers",
-        )
+    confirmed = confirmations(extract.log, since=new_since, before=as_of)
+    orders = _placed_by_new_users(extract, new_since, city_id).select(
+        F.col("order_id").alias("ord_id"),
+        "user_id",
+        "created_by_id",
+        "state",
+        rupees("order_total_paise").alias("order_value"),
+        "registration_source",
+        to_local("registered_at").alias("registration_date"),
+        "numbers",
     )
-    in_sequence = [F.asc_nulls_last("confirmed_on"), "ord_id"]
-    numbered = materialize(with_row_number(orders, "user_id", in_sequence, "order_logs"), "numbered-orders")
+    in_sequence = [F.asc_nulls_last("confirmed_on"), "ord_id", CELL]
+    with Scratch(spark) as scratch:
+        times = lookup(confirmed, "ord_id", confirmed_on=to_local("confirmed_at"))
+        dated = fan_out(scratch.store(orders, "orders"), ["ord_id"], times, store=scratch.store)
+        numbered = materialize(with_row_number(dated, "user_id", in_sequence, "order_logs").drop(CELL), "numbered")
     per_buyer = summarise(numbered, "user_id", F.sum("order_logs").alias("order_logs_sum"))
     per_creator = summarise(numbered, "created_by_id", F.max("order_logs").alias("order_count"))
     return (
@@ -151,7 +151,7 @@ def new_user_order_counts(
     )
 
 
-def _orders_of_new_users(extract: Extract, new_since: datetime, city_id: int) -> DataFrame:
+def _placed_by_new_users(extract: Extract, new_since: datetime, city_id: int) -> DataFrame:
     """Placed orders whose creator and buyer are both new. For the buyer the whole first UTC day counts."""
     placed = extract.orders.where(
         within("created_at", after=new_since) & (F.col("state") > State.CHECKOUT) & (F.col("city_id") == city_id)

@@ -103,7 +103,10 @@ def coupon_orders_by_date(
     extract = Extract(spark, data_dir)
     confirmed = confirmations(extract.log, after=window_start, before=window_end)
     orders = _uses_of(extract, campaign, promotion_ids).join(extract.orders, "order_id")
-    dated = orders.join(confirmed, "order_id") if dated_only else fan_out(orders, ["order_id"], confirmed)
+    uses = materialize(orders.select("order_id", "promotion_id", "state"), "coupon-uses")
+    dated = fan_out(uses, ["order_id"], confirmed)
+    if dated_only:
+        dated = dated.where(F.col("confirmed_at").isNotNull())
     return dated.select(
         "order_id",
         "promotion_id",

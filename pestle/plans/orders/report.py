@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 
 from pestle.functions import labels
 from pestle.functions.money import whole_rupees
-from pestle.operators.confirmations import around_confirmations
-from pestle.operators.fan_out import fan_out
+from pestle.operators.fan_out import CELL, fan_out
 from pestle.operators.frames import report_columns
 from pestle.operators.groups import sort_evenly, with_row_number
 from pestle.periods import local_month_start
 from pestle.plans.orders.report_rows import (
+    ReportWindow,
     describe_confirmed_orders,
     with_first_order_flag,
     with_fulfilment,
+    with_fulfilment_and_answers,
     with_latest_fulfilment,
-    with_store_answers,
 )
 from pestle.settings import AS_OF
 from pestle.sinks.outputs import Outputs
-from pestle.sinks.targets import publish
+from pestle.sinks.targets import Target, publish
 from pestle.sources.extract import Extract
-from pestle.storage import materialize
+from pestle.storage import Scratch, materialize
 
 REPORT_TABLES = ("order_status_logs", "pharmacy_orders", "app_users", "warehouses", "invoices")
 COUPON_REPORT_TABLES = (*REPORT_TABLES, "order_promotions")
+DASHBOARDS = ("summary", "call_centre", "operations")
 
 # The columns of the order report. The dashboards address them by position.
 REPORT_COLUMNS = (
@@ -91,28 +92,35 @@ def order_report(
     *,
     as_of: datetime = AS_OF,
     window_start: datetime | None = None,
-    dashboards: Sequence[str] = ("summary", "call_centre", "operations"),
+    dashboards: Sequence[str] = DASHBOARDS,
     oldest_first: bool = False,
 ) -> DataFrame:
     """Publish the month's confirmed orders with timeline, channel, slot, invoice, buyer and first-order flag.
 
     Every dashboard gets the same rows, newest confirmation first. ``window_start`` defaults to the
-    start of the local month of ``as_of``. An order has a row for every combination of its
-    milestones, invoices, phones and store answers; ``order_duplicate_audit`` lists those with several.
+    start of the local month of ``as_of``. The window has no end, so a past ``as_of`` also shows the
+    orders confirmed since then. An order has a row for every combination of its milestones, invoices,
+    phones and store answers; ``order_duplicate_audit`` lists those with several.
     """
     extract = Extract(spark, data_dir).validate(*REPORT_TABLES)
-    start = window_start or local_month_start(as_of)
-    recent = around_confirmations(extract, after=start)
-    rows = (
-        describe_confirmed_orders(recent, start)
-        .transform(with_first_order_flag, extract, as_of)
-        .transform(with_store_answers)
-        .transform(with_fulfilment, recent)
-        .transform(report_columns, REPORT_COLUMNS)
-    )
+    targets = list(map(Outputs(spark, output_dir, "order_report").table, dashboards))
+    return publish_order_report(extract, targets, as_of, window_start or local_month_start(as_of), oldest_first)
+
+
+def publish_order_report(
+    extract: Extract, targets: Sequence[Target], as_of: datetime, window_start: datetime, oldest_first: bool = False
+) -> DataFrame:
+    """Publish the rows of :func:`order_report` to the targets."""
     by_time = F.asc("confirmed_on") if oldest_first else F.desc("confirmed_on")
-    outputs = Outputs(spark, output_dir, "order_report")
-    return publish(sort_evenly(rows, by_time, "order_id"), *map(outputs.table, dashboards))
+    with Scratch(extract.spark) as scratch:
+        window = ReportWindow(extract, window_start, scratch)
+        rows = (
+            describe_confirmed_orders(window)
+            .transform(with_first_order_flag, window, as_of)
+            .transform(with_fulfilment_and_answers, window)
+            .orderBy(by_time, "order_id", CELL)
+        )
+        return publish(report_columns(rows, REPORT_COLUMNS), *targets)
 
 
 def order_report_coupons(
@@ -132,27 +140,20 @@ def order_report_coupons(
     """
     extract = Extract(spark, data_dir).validate(*COUPON_REPORT_TABLES)
     start = window_start or local_month_start(as_of, months_back=2)
-    recent = around_confirmations(extract, after=start)
-    coupons = recent.promotions.select(
-        "order_id",
-        "promotion_id",
-        "coupon_code",
-        whole_rupees("promotion_total_paise").alias("amount_discounted"),
-        whole_rupees("cash_back_total_paise").alias("cashback"),
-    )
-    uses = (
-        describe_confirmed_orders(recent, start)
-        .transform(with_first_order_flag, extract, as_of)
-        .transform(fan_out, ["order_id"], coupons)
-        .transform(materialize, "coupon-uses")
-    )
-    rows = (
-        with_store_answers(uses)
-        .transform(with_fulfilment, recent)
-        .transform(report_columns, (*REPORT_COLUMNS, "promotion_id", "coupon_code"))
-    )
     outputs = Outputs(spark, output_dir, "order_report_coupons")
-    publish(sort_evenly(rows, "confirmed_on", "order_id"), *map(outputs.table, dashboards))
+    with Scratch(spark) as scratch:
+        window = ReportWindow(extract, start, scratch)
+        coupons = window.extract.promotions.select(
+            "order_id",
+            "promotion_id",
+            "coupon_code",
+            whole_rupees("promotion_total_paise").alias("amount_discounted"),
+            whole_rupees("cash_back_total_paise").alias("cashback"),
+        )
+        orders = scratch.store(with_first_order_flag(describe_confirmed_orders(window), window, as_of), "orders")
+        uses = materialize(fan_out(orders, ["order_id"], coupons, store=scratch.store).drop(CELL), "coupon-uses")
+        rows = with_fulfilment_and_answers(uses, window).orderBy("confirmed_on", "order_id", CELL)
+        publish(report_columns(rows, (*REPORT_COLUMNS, "promotion_id", "coupon_code")), *map(outputs.table, dashboards))
     return uses.select(
         "order_id",
         "created_by_id",
@@ -183,17 +184,17 @@ def order_report_deduplicated(
     the worst counts.
     """
     extract = Extract(spark, data_dir).validate(*REPORT_TABLES)
-    start = window_start or local_month_start(as_of)
-    recent = around_confirmations(extract, after=start)
-    rows = (
-        describe_confirmed_orders(recent, start)
-        .withColumn("order_action", labels.worst_order_action())
-        .transform(with_first_order_flag, extract, as_of)
-        .transform(with_latest_fulfilment, recent)
-        .transform(report_columns, REPORT_COLUMNS)
-    )
     target = Outputs(spark, output_dir, "order_report_deduplicated").table()
-    return publish(sort_evenly(rows, F.desc("confirmed_on"), "order_id"), target)
+    with Scratch(spark) as scratch:
+        window = ReportWindow(extract, window_start or local_month_start(as_of), scratch)
+        rows = (
+            describe_confirmed_orders(window)
+            .withColumn("order_action", labels.worst_order_action())
+            .transform(with_first_order_flag, window, as_of)
+            .transform(with_latest_fulfilment, window)
+            .transform(report_columns, REPORT_COLUMNS)
+        )
+        return publish(sort_evenly(rows, F.desc("confirmed_on"), "order_id"), target)
 
 
 def order_detail_report(
@@ -206,13 +207,11 @@ def order_detail_report(
     defaults to the start of the second local month before that of ``as_of``.
     """
     start = window_start or local_month_start(as_of, months_back=2)
-    recent = around_confirmations(Extract(spark, data_dir), after=start)
     shared_columns = [name for name in REPORT_COLUMNS if name not in ("new_flag", "order_action")]
-    rows = (
-        describe_confirmed_orders(recent, start)
-        .transform(with_fulfilment, recent)
-        .select(*shared_columns, "auto_completed", "doctor_names", "customer_id", "invoiced_at", "registration_source")
-    )
-    in_sequence = ["confirmed_on", "order_id", *map(F.asc_nulls_last, MULTIPLIED_COLUMNS)]
-    numbered = with_row_number(rows, "created_by_id", in_sequence, "nth_order")
+    own_columns = ("auto_completed", "doctor_names", "customer_id", "invoiced_at", "registration_source")
+    in_sequence = ["confirmed_on", "order_id", *map(F.asc_nulls_last, MULTIPLIED_COLUMNS), CELL]
+    with Scratch(spark) as scratch:
+        window = ReportWindow(Extract(spark, data_dir), start, scratch)
+        rows = with_fulfilment(describe_confirmed_orders(window), window).select(*shared_columns, *own_columns, CELL)
+        numbered = with_row_number(rows, "created_by_id", in_sequence, "nth_order").drop(CELL)
     return numbered.withColumn("new_flag", labels.first_order_flag(F.col("nth_order") == 1))

@@ -1,5 +1,10 @@
-"""The steps from which the order reports are put together."""
+"""The steps from which the order reports are put together.
 
+A report reads the log three times at most: for its window's confirmations, for those orders'
+milestones, and for the earlier confirmations of their new buyers.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +16,14 @@ from pestle.functions.lists import ASSIGNMENT_ACTIONS, assignment_times, live_nu
 from pestle.functions.money import rupees, whole_rupees
 from pestle.functions.slots import delivery_flag, slot_end, slot_start
 from pestle.functions.times import to_local
-from pestle.operators.confirmations import confirmed_orders, first_orders_of_new_users
+from pestle.operators.confirmations import confirmed_orders, first_confirmed, orders_of_new_users
 from pestle.operators.fan_out import fan_out
-from pestle.operators.joins import lookup
+from pestle.operators.joins import having_match, lookup, store_with_key_range
 from pestle.operators.timeline import MILESTONES, latest_details, latest_milestones, milestone_rows
 from pestle.periods import add_months, midnight
 from pestle.sources.extract import Extract
+from pestle.storage import Scratch
+from pestle.threads import map_concurrently
 
 # A first order is flagged only while its buyer has been registered for no longer than this.
 NEW_BUYER_MONTHS = 12
@@ -24,19 +31,36 @@ DISPATCH_ROLE = "dispatch"
 FULFILMENT_MILESTONES = ("shipped", "out_for_delivery", "delivered_date", "cancelled_date")
 
 
-def describe_confirmed_orders(extract: Extract, window_start: datetime) -> DataFrame:
-    """One row per order confirmed after ``window_start``, with the report columns that it has just once.
+class ReportWindow:
+    """The orders ``confirmed`` after a time, the ``extract`` cut down to their ids, and the whole ``history``."""
+
+    def __init__(self, extract: Extract, start: datetime, scratch: Scratch):
+        confirmed = confirmed_orders(extract.log, after=start)
+        self.confirmed, in_range = store_with_key_range(scratch, confirmed, "order_id", "confirmed-orders")
+        self.extract = extract.where_order(in_range)
+        self.history = extract
+        self.scratch = scratch
+
+    def milestones(self) -> DataFrame:
+        """The log rows at which these orders were shipped, sent out, delivered or cancelled."""
+        reached = self.extract.log.where(F.col("to_state").isin([MILESTONES[name] for name in FULFILMENT_MILESTONES]))
+        narrow = reached.select("order_id", "to_state", "state_changed_on", "modified_by_id", "reason", "remarks")
+        return narrow.join(self.confirmed, "order_id", "left_semi")
+
+
+def describe_confirmed_orders(window: ReportWindow) -> DataFrame:
+    """One row per order of the window, with the report columns that it has just once and its buyer's ``numbers``.
 
-    An order that was purged keeps its row, as does one whose confirmer or store is unknown.
+    An order that was purged keeps its row, as does one whose buyer, confirmer or store is unknown.
     """
+    extract = window.extract
     confirmers = lookup(extract.users, "confirmer_id", modified_by="name", confirmer_roles="roles")
     packers = lookup(extract.warehouses, "fulfillment_center_id", fulfillment_center="code")
     stores = lookup(extract.warehouses, "store_id", actual_mapped_dc="code")
 
-    # The confirmer is joined while the rows are still narrow; all later joins by order then share one shuffle.
+    # The confirmer is joined while the rows are still narrow.
     return (
-        confirmed_orders(extract.log, after=window_start)
-        .join(confirmers, "confirmer_id", "left")
+        window.confirmed.join(confirmers, "confirmer_id", "left")
         .join(extract.orders, "order_id", "left")
         .join(packers, "fulfillment_center_id", "left")
         .join(stores, "store_id", "left")
@@ -66,13 +90,20 @@ def describe_confirmed_orders(extract: Extract, window_start: datetime) -> DataF
             "fulfillment_center",
             "actual_mapped_dc",
         )
+        .join(_buyers(extract), "created_by_id", "left")
     )
 
 
-def with_first_order_flag(orders: DataFrame, extract: Extract, as_of: datetime) -> DataFrame:
-    """Add ``new_flag``, which marks the very first order of a buyer who registered in the last twelve months."""
-    registered_since = add_months(midnight(as_of), -NEW_BUYER_MONTHS)
-    firsts = first_orders_of_new_users(extract.log, extract.orders, extract.users, registered_since)
+def with_first_order_flag(orders: DataFrame, window: ReportWindow, as_of: datetime) -> DataFrame:
+    """Add ``new_flag``, which marks the very first order of a buyer who registered in the last twelve months.
+
+    The history is searched only for the orders of such buyers who also bought in the window.
+    """
+    buyers = window.extract.orders.join(window.confirmed, "order_id", "left_semi")
+    users = having_match(window.history.users, buyers, "user_id")
+    rivals = orders_of_new_users(window.history.orders, users, add_months(midnight(as_of), -NEW_BUYER_MONTHS))
+    rivals, in_range = store_with_key_range(window.scratch, rivals.drop("registered_at"), "order_id", "new-buyers")
+    firsts = first_confirmed(rivals, window.history.where_order(in_range).log)
     return (
         orders.join(firsts.select("order_id", F.lit(True).alias("is_first")), "order_id", "left")
         .withColumn("new_flag", labels.first_order_flag(F.col("is_first")))
@@ -80,36 +111,41 @@ def with_first_order_flag(orders: DataFrame, extract: Extract, as_of: datetime)
     )
 
 
-def with_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
-    """Add milestones, invoices and the buyer with their live phones, in every combination.
+def with_fulfilment(orders: DataFrame, window: ReportWindow, answers: Sequence[str] = ()) -> DataFrame:
+    """Add milestones, invoices, live phones and the times of the stores' ``answers``, in every combination.
 
-    An order that was shipped twice and whose buyer has two phones fills four rows.
+    An order that was shipped twice and whose buyer has two phones fills four rows. They carry the
+    ``_cell`` of :func:`~pestle.operators.fan_out.fan_out`.
     """
+    extract, store = window.extract, window.scratch.store
+    milestones = window.milestones().join(_dispatchers(extract), "modified_by_id", "left")
+    orders, milestones = map_concurrently(extract.spark, lambda rows: store(rows, "report-part"), [orders, milestones])
     invoiced_amt = whole_rupees("amount_paise").alias("invoiced_amt")
     children = [
-        milestone_rows(extract.log, "shipped", "modified_by_id"),
-        milestone_rows(extract.log, "out_for_delivery"),
-        milestone_rows(extract.log, "delivered_date"),
-        milestone_rows(extract.log, "cancelled_date", "reason", "remarks"),
+        milestone_rows(milestones, "shipped", "dispatcher", "by_dispatcher"),
+        milestone_rows(milestones, "out_for_delivery"),
+        milestone_rows(milestones, "delivered_date"),
+        milestone_rows(milestones, "cancelled_date", "reason", "remarks"),
         extract.invoices.select("order_id", invoiced_amt, "invoiced_at", "wallet_amount"),
     ]
-    return (
-        fan_out(orders, ["order_id"], *children)
-        .join(_dispatchers(extract), "modified_by_id", "left")
-        .join(_buyers(extract), "created_by_id", "left")
-        .withColumn("number", F.explode_outer("numbers"))
-        .withColumns(_fulfilment_labels())
-    )
+    lists = {"number": F.col("numbers")} | {action: assignment_times(action) for action in answers}
+    return fan_out(orders, ["order_id"], *children, lists=lists, store=store).withColumns(_fulfilment_labels())
+
 
+def with_fulfilment_and_answers(orders: DataFrame, window: ReportWindow) -> DataFrame:
+    """:func:`with_fulfilment` and ``order_action``, for every combination of time-out, rejection and acceptance."""
+    rows = with_fulfilment(orders, window, ASSIGNMENT_ACTIONS)
+    return rows.withColumn("order_action", labels.order_action(*ASSIGNMENT_ACTIONS))
 
-def with_latest_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
+
+def with_latest_fulfilment(orders: DataFrame, window: ReportWindow) -> DataFrame:
     """Add the columns of :func:`with_fulfilment` but no rows, in one pass over the log.
 
     Of repeated milestones the latest counts, invoices are added up, and the greatest live number is shown.
     """
     cancellation = latest_details(State.CANCELLED, "reason", "remarks")
     timeline = (
-        extract.log.where(F.col("to_state").isin([MILESTONES[name] for name in FULFILMENT_MILESTONES]))
+        window.milestones()
         .groupBy("order_id")
         .agg(
             *latest_milestones(*FULFILMENT_MILESTONES),
@@ -118,7 +154,7 @@ def with_latest_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
             cancellation["remarks"].alias("remarks"),
         )
     )
-    invoices = extract.invoices.groupBy("order_id").agg(
+    invoices = window.extract.invoices.groupBy("order_id").agg(
         whole_rupees(F.sum("amount_paise")).alias("invoiced_amt"),
         F.max("invoiced_at").alias("invoiced_at"),
         F.sum("wallet_amount").alias("wallet_amount"),
@@ -126,20 +162,12 @@ def with_latest_fulfilment(orders: DataFrame, extract: Extract) -> DataFrame:
     return (
         orders.join(timeline, "order_id", "left")
         .join(invoices, "order_id", "left")
-        .join(_dispatchers(extract), "modified_by_id", "left")
-        .join(_buyers(extract), "created_by_id", "left")
+        .join(_dispatchers(window.extract), "modified_by_id", "left")
         .withColumn("number", F.array_max("numbers"))
         .withColumns(_fulfilment_labels())
     )
 
 
-def with_store_answers(orders: DataFrame) -> DataFrame:
-    """Add ``order_action``, once for every combination of a time-out, a rejection and an acceptance."""
-    for action in ASSIGNMENT_ACTIONS:
-        orders = orders.withColumn(action, F.explode_outer(assignment_times(action)))
-    return orders.withColumn("order_action", labels.order_action(*ASSIGNMENT_ACTIONS)).drop(*ASSIGNMENT_ACTIONS)
-
-
 def _dispatchers(extract: Extract) -> DataFrame:
     """Only these shippers are shown by name. They are usually so few that Spark joins them without a shuffle."""
     dispatchers = extract.users.where(F.col("roles").contains(DISPATCH_ROLE))

@@ -1,5 +1,6 @@
 """Bounces: ordered articles that the first-choice store could not supply."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from pestle.operators.joins import having_match, lookup
 from pestle.periods import local_month_start
 from pestle.settings import AS_OF, DEPOT_CODES, UTC_OFFSET
 from pestle.sinks.outputs import Outputs
-from pestle.sinks.targets import publish
+from pestle.sinks.targets import Target, publish
 from pestle.sources.extract import Extract
+from pestle.storage import Scratch
 
 BOUNCE_REPORT_TABLES = (
     "order_deficit_logs",
@@ -45,26 +47,22 @@ def bounced_items_report(
     no ordered quantity. ``window_start`` defaults to the start of the second local month before
     that of ``as_of``.
     """
+    extract = Extract(spark, data_dir).validate(*BOUNCE_REPORT_TABLES)
+    outputs = Outputs(spark, output_dir, "bounced_items_report")
     start = window_start or local_month_start(as_of, months_back=2)
-    recent = around_confirmations(Extract(spark, data_dir).validate(*BOUNCE_REPORT_TABLES), after=start)
+    return publish_bounced_items(extract, [outputs.table(), outputs.csv()], start)
+
+
+def publish_bounced_items(extract: Extract, targets: Sequence[Target], window_start: datetime) -> DataFrame:
+    """Publish the rows of :func:`bounced_items_report` to the targets."""
+    recent = around_confirmations(extract, after=window_start)
     ordered = recent.lines.select("order_id", sku_of("variant_id").alias("sku"), F.col("quantity").alias("order_qty"))
-    rows = (
-        _bounces(recent, start)
-        .transform(fan_out, ["order_id", "sku"], ordered)
-        .select(
-            "order_id",
-            labels.status().alias("status"),
-            "sku",
-            "name",
-            "order_qty",
-            "deficit_quantity",
-            "level_1_store",
-            "pincode",
-            "confirmed_on",
-        )
-    )
-    outputs = Outputs(spark, output_dir, "bounced_items_report")
-    return publish(rows, outputs.table(), outputs.csv())
+    article = ("order_id", "status", "sku", "name")
+    shortage = ("deficit_quantity", "level_1_store", "pincode", "confirmed_on")
+    bounces = _bounces(recent, window_start).withColumn("status", labels.status()).select(*article, *shortage)
+    with Scratch(extract.spark) as scratch:
+        rows = fan_out(scratch.store(bounces, "bounces"), ["order_id", "sku"], ordered, store=scratch.store)
+        return publish(rows.select(*article, "order_qty", *shortage).hint("rebalance"), *targets)
 
 
 def bounced_items_recent(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pestle.errors import SchemaError
 from pestle.operators import components
 from pestle.operators.confirmations import confirmed_orders
-from pestle.operators.fan_out import fan_out
+from pestle.operators.fan_out import CELL, fan_out
 from pestle.operators.frames import report_columns
 from pestle.operators.groups import (
     SLICE,
@@ -22,7 +22,7 @@ from pestle.operators.groups import (
     with_row_number,
     with_running_totals,
 )
-from pestle.operators.joins import having_match, in_key_range, lacking_match, narrow_to_key_range, not_in
+from pestle.operators.joins import KeySet, having_match, in_key_range, lacking_match, narrow_to_key_range, not_in
 from tests.support import assert_matches, configured, frame, rows_of, sorted_rows
 
 SLICES = 12
@@ -109,8 +109,8 @@ def test_not_in_agrees_with_sql(spark, keys):
 
 
 @pytest.mark.parametrize("keys", [["id"], ["id", "part"]])
-@pytest.mark.parametrize("hot_key_rows", [0, 3, 1000])
-def test_salting_does_not_change_a_left_join(spark, keys, hot_key_rows):
+@pytest.mark.parametrize("rows_per_cell", [1, 30, 10**6])
+def test_a_grid_does_not_change_left_joins_and_explodes(spark, keys, rows_per_cell):
     dice = random.Random(0)
 
     def table(column):
@@ -119,14 +119,28 @@ def test_salting_does_not_change_a_left_join(spark, keys, hot_key_rows):
         return frame(spark, f"id bigint, part string, {column} int", *rows).select(*keys, column)
 
     rows, first, second = table("x"), table("y"), table("z")
-    expected = rows.join(first, keys, "left").join(second, keys, "left")
-    assert_matches(fan_out(rows, keys, first, second, hot_key_rows=hot_key_rows), expected.toArrow())
+    entries = F.array_repeat("x", F.col("x") * 5)
+    expected = rows.join(first, keys, "left").join(second, keys, "left").withColumn("entry", F.explode_outer(entries))
+    result = fan_out(rows, keys, first, second, lists={"entry": entries}, rows_per_cell=rows_per_cell)
+    assert_matches(result.drop(CELL), expected.toArrow())
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    matches = spark.range(1500 * 40).select((F.col("id") % 1500).alias("id"))
+    cells = fan_out(spark.range(1500), ["id"], matches, rows_per_cell=10).groupBy("id").agg(F.count_distinct(CELL))
+    assert [count > 1 for _, count in rows_of(cells)] == [True] * 1500
+
+
+@pytest.mark.parametrize("keys", [[], [7], [-3, 0, 9_999], [*range(0, 9_000, 7), 2**62]])
+def test_a_key_set_picks_exactly_its_keys(spark, keys):
+    wanted = KeySet(frame(spark, "id long", *((key,) for key in keys * 2)), "id")
+    assert sorted_rows(wanted.pick(spark.range(-5, 10_000))) == [(key,) for key in keys if key < 10_000]
 
 
 def test_copies_that_match_one_row_are_spread_over_tasks(spark, many_slices):
     copies = spark.range(30_000, numPartitions=60).select((F.col("id") * 0).alias("id"))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = fan_out(spark.range(10), ["id"], copies, hot_key_rows=1000)
+        joined = fan_out(spark.range(10), ["id"], copies, rows_per_cell=100)
         per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert per_task.total() == 30_009
     assert max(per_task.values()) < 3 * 30_000 / SLICES
