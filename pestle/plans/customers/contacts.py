@@ -69,7 +69,10 @@ def registered_not_ordered(
 
 
 def user_directory_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export every user with registration details to CSV, once per phone number, deleted ones too."""
+    """Export every user with registration details to CSV, once per phone number, deleted ones too.
+
+    CSV cannot tell empty text from null, so the returned rows are a scan of the extract and not of the files.
+    """
     users = Extract(spark, data_dir).users
     directory = users.select(
         "user_id",

@@ -14,11 +14,13 @@ from pestle.functions.columns import sum_or_zero
 from pestle.functions.labels import CHANNEL_NAMES, channel_name
 from pestle.functions.times import local_month, to_local, within
 from pestle.operators.frames import stack
+from pestle.operators.joins import store_with_key_range
 from pestle.operators.timeline import moves_to
 from pestle.periods import local_month_bounds
 from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import publish
 from pestle.sources.extract import Extract
+from pestle.storage import Scratch
 
 # Each step's column, and its title in the monthly funnel.
 STEPS = {
@@ -33,7 +35,6 @@ def marketing_funnel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, month: date = date(2024, 12, 1)
 ) -> DataFrame:
     """Publish the eight-step funnel of one local month's new mobile and website users, as table and CSV."""
-    cohorts = cohort_funnels(Extract(spark, data_dir), month)
     sources = [CHANNEL_NAMES[channel] for channel in SELF_SERVICE_CHANNELS]
     counts = {
         f"{source}_{title}": sum_or_zero(step, F.col("source") == source)
@@ -41,7 +42,9 @@ def marketing_funnel(
         for step, title in STEPS.items()
     }
     outputs = Outputs(spark, output_dir, "marketing_funnel")
-    return publish(_as_steps(cohorts, counts), outputs.table(), outputs.csv())
+    with Scratch(spark) as scratch:
+        cohorts = cohort_funnels(Extract(spark, data_dir), scratch, month)
+        return publish(_as_steps(cohorts, counts), outputs.table(), outputs.csv())
 
 
 def marketing_funnel_backfill(
@@ -51,9 +54,10 @@ def marketing_funnel_backfill(
 
     Given a ``month``, only that one is computed and replaced.
     """
-    cohorts = cohort_funnels(Extract(spark, data_dir), month)
     history = Outputs(spark, output_dir, "marketing_funnel_backfill").partitioned("month")
-    history.replace(cohorts, None if month is None else [date(month.year, month.month, 1)])
+    with Scratch(spark) as scratch:
+        cohorts = cohort_funnels(Extract(spark, data_dir), scratch, month)
+        history.replace(cohorts, None if month is None else [date(month.year, month.month, 1)])
     return history.read()
 
 
@@ -82,7 +86,7 @@ def funnel_from_orders(
     return _as_steps(users.join(shoppers, "user_id", "left"), counts)
 
 
-def cohort_funnels(extract: Extract, month: date | None = None) -> DataFrame:
+def cohort_funnels(extract: Extract, scratch: Scratch, month: date | None = None) -> DataFrame:
     """The four steps per sign-up ``month`` and ``source``, for one month or all, in one pass over the log.
 
     Codes count within the sign-up month. Carts and orders count at any time, as the number of
@@ -103,14 +107,8 @@ def cohort_funnels(extract: Extract, month: date | None = None) -> DataFrame:
         F.exists("phones.otp_verified_at", _in_sign_up_month).alias("otp_verified"),
     )
 
-    edits_cart = (F.col("from_state") == State.CART) & moves_to(State.CART)
-    actions = extract.log.where(
-        (edits_cart | moves_to(State.CONFIRMED))
-        & F.col("channel").isin(*SELF_SERVICE_CHANNELS)
-        & F.col("modified_by_id").isNotNull()
-    ).select("order_id", F.col("channel").alias("registration_source"), "modified_by_id", "to_state")
     actors = (
-        actions.join(extract.orders.join(cohort, "user_id"), ["order_id", "registration_source"])
+        _cohort_actions(extract, cohort, scratch)
         .groupBy("month", "registration_source", "modified_by_id")
         .agg(
             F.bool_or(moves_to(State.CART)).alias("added_to_cart"),
@@ -124,6 +122,20 @@ def cohort_funnels(extract: Extract, month: date | None = None) -> DataFrame:
     )
 
 
+def _cohort_actions(extract: Extract, cohort: DataFrame, scratch: Scratch) -> DataFrame:
+    """The cart edits and confirmations of the cohort's orders. The log is read only in their range of ids."""
+    orders = extract.orders.join(cohort, "user_id").select("order_id", "month", "registration_source")
+    orders, in_range = store_with_key_range(scratch, orders, "order_id", "cohort-orders")
+    edits_cart = (F.col("from_state") == State.CART) & moves_to(State.CART)
+    return (
+        extract.where_order(in_range)
+        .log.where((edits_cart | moves_to(State.CONFIRMED)) & F.col("modified_by_id").isNotNull())
+        .where(F.col("channel").isin(*SELF_SERVICE_CHANNELS))
+        .select("order_id", F.col("channel").alias("registration_source"), "modified_by_id", "to_state")
+        .join(orders, ["order_id", "registration_source"])
+    )
+
+
 def _funnel_month(time: Column) -> Column:
     """The local month of a time. Funnel months exclude both bounds, so their first instant has none."""
     month = local_month(time)

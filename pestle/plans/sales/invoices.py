@@ -19,7 +19,10 @@ def invoice_items_export(
     *,
     window_start: datetime = datetime(2024, 1, 31, 18, 30),
 ) -> DataFrame:
-    """Export the invoice lines created after ``window_start`` to CSV, with a combined order and invoice key."""
+    """Export the invoice lines created after ``window_start`` to CSV, with a combined order and invoice key.
+
+    CSV cannot tell empty text from null, so the returned rows are a scan of the extract and not of the files.
+    """
     invoices = Extract(spark, data_dir).invoices
     lines = invoices.select(
         "invoice_id",

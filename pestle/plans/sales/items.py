@@ -16,14 +16,17 @@ from pestle.functions.lists import array_of, live_numbers, property_values
 from pestle.functions.money import rupees
 from pestle.functions.times import to_local
 from pestle.operators.confirmations import confirmations
-from pestle.operators.frames import cached, stack
+from pestle.operators.frames import stack
 from pestle.operators.groups import sort_evenly
 from pestle.operators.joins import having_match, in_key_range, lookup
 from pestle.periods import financial_year_start, local_month_start
 from pestle.settings import AS_OF, HOME_CITY, START_OF_2024, UTC_OFFSET
 from pestle.sinks.outputs import Outputs
-from pestle.sinks.targets import publish
+from pestle.sinks.targets import Publication, publish
 from pestle.sources.extract import Extract
+from pestle.sources.id_lists import read_id_list
+from pestle.storage import Scratch
+from pestle.threads import map_concurrently
 
 SALES_TABLES = ("line_items", "order_status_logs", "pharmacy_orders", "product_variants", "warehouses", "app_users")
 
@@ -57,7 +60,7 @@ def item_sales_report(
     outputs = Outputs(spark, output_dir, "item_sales_report")
     with outputs.lock():
         extract = Extract(spark, data_dir).validate(*SALES_TABLES)
-        sales = item_sales(extract, extract.variants, window_start or local_month_start(as_of), city_id)
+        sales = item_sales(extract, window_start or local_month_start(as_of), city_id)
         rows = with_dc_code(sales, extract).select(*ITEM_SALES_COLUMNS)
         return publish(_newest_first(rows), outputs.table())
 
@@ -74,15 +77,15 @@ def brand_list_sales(
 ) -> DataFrame:
     """Publish the sales of the articles on each brand list, as one table and one CSV export per list.
 
-    ``window_start`` defaults to the start of the second local month before that of ``as_of``.
+    All lists switch to the new run together. ``window_start`` defaults to the start of the second local
+    month before that of ``as_of``.
     """
     extract = Extract(spark, data_dir).validate(*SALES_TABLES)
     memberships = F.explode(F.array_intersect("brand_lists", array_of(brand_lists)))
     listed = extract.variants.withColumn("brand_list", memberships)
     sale_day = F.col("confirmed_on").cast("date")
     sales = (
-        item_sales(extract, listed, window_start or local_month_start(as_of, months_back=2), city_id)
-        .where(F.col("brand_list").isNotNull())
+        item_sales(extract, window_start or local_month_start(as_of, months_back=2), city_id, only=listed)
         .transform(with_dc_code, extract)
         .select(
             "brand_list",
@@ -92,12 +95,14 @@ def brand_list_sales(
         )
     )
     outputs = Outputs(spark, output_dir, "brand_list_sales")
-    published = []
-    with cached(sales):
-        for name in dict.fromkeys(brand_lists):
-            rows = _newest_first(sales.where(F.col("brand_list") == name))
-            published.append(publish(rows, outputs.table(name), outputs.csv(f"{name}_csv")))
-    return stack(published)
+    with Scratch(spark) as scratch, Publication() as publication:
+        stored = scratch.store(sales, "brand-sales")
+
+        def stage(name: str) -> DataFrame:
+            rows = _newest_first(stored.where(F.col("brand_list") == name))
+            return publication.stage(rows, outputs.table(name), outputs.csv(f"{name}_csv"))
+
+        return stack(map_concurrently(spark, stage, dict.fromkeys(brand_lists)))
 
 
 def monthly_sales_csv(
@@ -110,18 +115,23 @@ def monthly_sales_csv(
     city_id: int = HOME_CITY,
     utc_offset: timedelta = UTC_OFFSET,
     variant_ids: Sequence[int] | None = None,
+    variant_list: str | DataFrame | None = None,
 ) -> DataFrame:
     """Export the financial year's item sales to CSV, read the files back and publish what was read.
 
     Publishing from the files guarantees that the table and the export agree. ``window_start``
     defaults to the start of the financial year of ``as_of``. ``variant_ids`` restricts the export
-    to a one-off list of articles.
+    to a few articles, and ``variant_list`` to those in the column ``variant_id`` of a CSV file or a
+    table of any length.
     """
     extract = Extract(spark, data_dir)
-    lines = _sold_lines(extract, confirmations(extract.log), window_start or financial_year_start(as_of), city_id)
+    lines = extract.lines
     if variant_ids is not None:
         lines = lines.where(F.col("variant_id").isin(*variant_ids))
-    labelled = with_dc_code(lines, extract).withColumns(
+    if variant_list is not None:
+        lines = having_match(lines, read_id_list(spark, variant_list, "variant_id"), "variant_id")
+    sold = _sold_lines(extract, lines, confirmations(extract.log), window_start or financial_year_start(as_of), city_id)
+    labelled = with_dc_code(sold, extract).withColumns(
         {
             "channel_1": labels.channel_name(),
             "channel": labels.sales_channel(confirmer_roles=None),
@@ -130,8 +140,9 @@ def monthly_sales_csv(
     )
     sales = _with_articles(labelled, extract.variants).select(*ARTICLE_COLUMNS, "channel_1", *SALE_COLUMNS)
     outputs = Outputs(spark, output_dir, "monthly_sales_csv")
-    read_back = publish(sales, outputs.csv())
-    return publish(read_back, outputs.table())
+    with Publication() as publication:
+        read_back = publication.stage(sales, outputs.csv())
+        return publication.stage(read_back, outputs.table())
 
 
 def disease_profile_sales(
@@ -145,8 +156,9 @@ def disease_profile_sales(
     """List the sales of chosen disease profiles with the buyer's name, once per live phone number."""
     extract = Extract(spark, data_dir)
     buyers = lookup(extract.users, "user_id", buyer_name="name", numbers=live_numbers())
+    chosen = extract.variants.where(F.arrays_overlap(property_values(Property.DISEASE_PROFILE), array_of(profiles)))
     return (
-        item_sales(extract, extract.variants, window_start, city_id)
+        item_sales(extract, window_start, city_id, only=chosen)
         .where(F.col("d_profile").isin(*profiles))
         .join(buyers, "user_id", "left")
         .select(
@@ -163,18 +175,19 @@ def disease_profile_sales(
     )
 
 
-def item_sales(extract: Extract, variants: DataFrame, since: datetime, city_id: int) -> DataFrame:
-    """Sales of the city's orders confirmed since that time, with all columns of ``variants``.
+def item_sales(extract: Extract, since: datetime, city_id: int, only: DataFrame | None = None) -> DataFrame:
+    """Sales of the city's orders confirmed since that time, with the columns of their variants.
 
-    Lines whose variant is not among ``variants`` stay, with nulls. A filter on a variant column
-    drops them, and the optimizer then applies it before the join.
+    Lines of unknown variants stay, with nulls. Given ``only`` some variants, all other lines are dropped
+    before they are joined to anything.
     """
+    lines = extract.lines if only is None else having_match(extract.lines, only, "variant_id")
     confirmers = lookup(extract.users, "confirmer_id", modified_by="name", confirmer_roles="roles")
     confirmed = confirmations(extract.log).join(confirmers, "confirmer_id", "left")
-    sales = _sold_lines(extract, confirmed, since, city_id).withColumns(
+    sales = _sold_lines(extract, lines, confirmed, since, city_id).withColumns(
         {"channel": labels.sales_channel(), "confirmed_on": to_local("confirmed_at")}
     )
-    return _with_articles(sales, variants)
+    return _with_articles(sales, extract.variants if only is None else only)
 
 
 def with_dc_code(sales: DataFrame, extract: Extract) -> DataFrame:
@@ -187,11 +200,11 @@ def line_amounts() -> dict[str, Column]:
     return {name: rupees(paise) for name, paise in LINE_AMOUNTS.items()}
 
 
-def _sold_lines(extract: Extract, confirmed: DataFrame, since: datetime, city_id: int) -> DataFrame:
+def _sold_lines(extract: Extract, lines: DataFrame, confirmed: DataFrame, since: datetime, city_id: int) -> DataFrame:
     """The lines of the city's orders confirmed since that time, once for each of their ``confirmed`` rows."""
     recent = confirmations(extract.log, since=since)
     return (
-        extract.lines.where(in_key_range(recent, "order_id"))
+        lines.where(in_key_range(recent, "order_id"))
         .transform(having_match, recent, "order_id")
         .join(extract.orders.where(F.col("city_id") == city_id), "order_id")
         .join(confirmed, "order_id")

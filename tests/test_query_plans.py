@@ -7,9 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pestle.catalog import JOBS
-from pestle.operators.confirmations import around_confirmations
-from pestle.operators.joins import having_match, lacking_match, lookup, summarise
-from pestle.plans.orders.report_rows import describe_confirmed_orders, with_fulfilment
+from pestle.operators.joins import KeySet, having_match, lacking_match, lookup, summarise
 from pestle.plans.sales.items import item_sales
 from pestle.sinks.incremental import KeyedTable
 from pestle.sources.extract import Extract
@@ -66,18 +64,15 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, plan_of, join):
     assert "skew=true" in plan_of(joined)
 
 
-def order_rows(extract):
-    recent = around_confirmations(extract, after=WINDOW_START)
-    return with_fulfilment(describe_confirmed_orders(recent, WINDOW_START), recent)
+def test_lines_of_other_articles_are_dropped_before_any_other_join(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["disease_profile_sales"](spark, sample_dir))
+    joins_above_lines = re.findall(r"Join \[(\w+)#.*, (\w+)$", plan[: plan.index("line_items.parquet")], re.MULTILINE)
+    assert joins_above_lines[-1] == ("variant_id", "LeftSemi")
 
 
-def sales_rows(extract):
-    return item_sales(extract, extract.variants, WINDOW_START, city_id=13)
-
-
-@pytest.mark.parametrize("report", [order_rows, sales_rows])
-def test_the_range_of_a_windows_orders_reaches_every_scan(spark, sample_dir, plan_of, report):
-    filters = [pushed for table, pushed in scans(plan_of(report(Extract(spark, sample_dir)))) if table in ORDER_TABLES]
+def test_the_range_of_a_windows_orders_reaches_every_scan(spark, sample_dir, plan_of):
+    sales = item_sales(Extract(spark, sample_dir), WINDOW_START, city_id=13)
+    filters = [pushed for table, pushed in scans(plan_of(sales)) if table in ORDER_TABLES]
     assert len(filters) >= 4
     assert all(re.search(r"GreaterThanOrEqual\((order_)?id,", pushed) for pushed in filters)
 
@@ -86,7 +81,7 @@ def test_a_key_range_reaches_every_layer_of_a_keyed_table(spark, output_dir, pla
     table = KeyedTable(spark, output_dir, ["id"])
     for position in range(3):
         table.upsert(spark.range(100), position)
-    filters = re.findall("PushedFilters: (.*), ReadSchema", plan_of(table.read(around=spark.range(40, 50))))
+    filters = re.findall("PushedFilters: (.*), ReadSchema", plan_of(table.read(KeySet(spark.range(40, 50), "id"))))
     assert len(filters) >= 3
     assert all("GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in pushed for pushed in filters)
 
