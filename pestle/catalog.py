@@ -30,6 +30,7 @@ from pestle.plans.marketing.coupons import (
     promotion_list_publish,
 )
 from pestle.plans.marketing.funnel import funnel_from_orders, marketing_funnel, marketing_funnel_backfill
+from pestle.plans.orders.backlog import order_backlog_history
 from pestle.plans.orders.delivery import approx_delivery_percentiles, delivery_slot_adherence
 from pestle.plans.orders.export import orders_csv_round_trip
 from pestle.plans.orders.outcomes import cancellation_reasons, store_response_rates
@@ -48,6 +49,7 @@ from pestle.plans.quality.schema import schema_inventory
 from pestle.plans.sales.best_sellers import approx_best_sellers
 from pestle.plans.sales.invoices import invoice_items_export, shipped_quantity
 from pestle.plans.sales.items import brand_list_sales, disease_profile_sales, item_sales_report, monthly_sales_csv
+from pestle.plans.sales.listed import listed_article_sales
 from pestle.plans.scheduled import scheduled_reports_run
 from pestle.plans.stock.inventory import (
     area_warehouse_mapping,
@@ -69,6 +71,8 @@ from pestle.plans.stock.sync import (
     sync_failures,
     sync_request_search,
 )
+from pestle.plans.upkeep.load_by_day import extract_load_by_day
+from pestle.plans.upkeep.results import published_results_catalogue
 from pestle.plans.wallets.balances import (
     agent_wallets,
     first_order_promotion_wallets,
@@ -78,6 +82,7 @@ from pestle.plans.wallets.balances import (
 )
 from pestle.plans.wallets.postings import gift_wallet_debits, second_order_cashback, wallet_statements, welcome_credits
 from pestle.streaming.articles import stream_bounced_items, stream_item_sales
+from pestle.streaming.months import stream_month_rollover
 from pestle.streaming.orders import stream_new_order_alerts, stream_open_carts, stream_order_report_refresh
 from pestle.streaming.totals import stream_sync_failures, stream_wallet_totals
 
@@ -100,6 +105,7 @@ JOBS: dict[str, Job] = {
         daily_order_dashboard,
         order_timeline,
         order_timeline_merge,
+        order_backlog_history,
         item_sales_report,
         brand_list_sales,
         monthly_sales_csv,
@@ -107,6 +113,7 @@ JOBS: dict[str, Job] = {
         approx_best_sellers,
         invoice_items_export,
         shipped_quantity,
+        listed_article_sales,
         cart_abandoned_report,
         cart_abandoned_monthly_upsert,
         new_order_alerts,
@@ -165,10 +172,13 @@ JOBS: dict[str, Job] = {
         source_integrity_check,
         schema_inventory,
         scheduled_reports_run,
+        extract_load_by_day,
+        published_results_catalogue,
         stream_item_sales,
         stream_bounced_items,
         stream_new_order_alerts,
         stream_order_report_refresh,
+        stream_month_rollover,
         stream_open_carts,
         stream_wallet_totals,
         stream_sync_failures,
