@@ -11,6 +11,12 @@ from tests.support import write_extract
 from tests.unruly import unruly_tables
 
 
+def sample_extract(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample extract {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -30,13 +36,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic extract."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_extract("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """A realistic extract that is large enough to test estimates and models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_extract("sf0.1")
 
 
 @pytest.fixture(scope="session")

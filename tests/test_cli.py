@@ -8,6 +8,7 @@ import pytest
 from pestle.cli import build_parser, main
 from pestle.plans.scheduled import SCHEDULED_REPORTS
 from pestle.sinks.outputs import Outputs
+from pestle.sinks.targets import publish
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -18,6 +19,7 @@ pytestmark = pytest.mark.usefixtures("spark")
         ("order_report in", {}),
         ("order_report in --oldest-first --dashboards a b", {"oldest_first": True, "dashboards": ["a", "b"]}),
         ("order_report in --as-of 2025-03-01T00:00+05:30", {"as_of": datetime(2025, 2, 28, 18, 30)}),
+        ("listed_article_sales in --variant-list ids.csv", {"variant_list": "ids.csv"}),
         ("new_order_alerts in --look-back 1.5h", {"look_back": timedelta(minutes=90)}),
         ("stores_not_synced in --day 2025-01-02 --expected-ids 4 5", {"day": date(2025, 1, 2), "expected_ids": [4, 5]}),
     ],
@@ -39,6 +41,14 @@ def test_superseded_versions_are_listed(unruly_dir, output_dir, capsys):
     assert capsys.readouterr().out == f"{output_dir}/store_panel/table/v000001\n"
 
 
+def test_the_current_folder_of_a_target_is_printed(spark, output_dir, capsys):
+    assert main(["current", f"{output_dir}/job/table"]) == 1
+    for size in (1, 2):
+        publish(spark.range(size), Outputs(spark, output_dir, "job").table())
+    assert main(["current", f"{output_dir}/job/table"]) == 0
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 2
+
+
 def test_without_an_output_folder_rows_are_printed(unruly_dir, capsys):
     assert main(["funnel_from_orders", unruly_dir]) == 0
     assert "order_placed" in capsys.readouterr().out

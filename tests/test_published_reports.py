@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,13 +16,17 @@ from pestle.plans.orders import timeline
 from pestle.plans.orders.report import REPORT_COLUMNS, order_report, order_report_coupons
 from pestle.plans.quality.duplicates import order_duplicate_audit
 from pestle.plans.quality.schema import schema_inventory
-from pestle.plans.sales.items import brand_list_sales, item_sales_report
+from pestle.plans.sales.items import brand_list_sales, item_sales_report, monthly_sales_csv
+from pestle.plans.sales.listed import listed_article_sales
 from pestle.plans.stock.inventory import warehouse_stock_export
 from pestle.sinks.outputs import Outputs
 from pestle.sources.extract import Extract
+from pestle.sources.loads import Load
 from pestle.sources.schemas import SCHEMAS
+from pestle.storage import Folder
 from tests.support import (
     add_file,
+    add_rows,
     assert_matches,
     configured,
     log_row,
@@ -180,10 +185,10 @@ def test_the_cart_list_keeps_checked_out_carts_until_day_one(spark, tmp_path, ou
 def test_the_timeline_resumes_with_the_first_unfinished_load(spark, unruly_dir, output_dir, monkeypatch):
     merge_load = timeline.merge_load
 
-    def stop_at_third_load(table, log_rows, load):
-        if load == 3:
+    def stop_at_third_load(table, load):
+        if load.number == 3:
             raise InterruptedError
-        merge_load(table, log_rows, load)
+        merge_load(table, load)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(timeline, "merge_load", stop_at_third_load)
@@ -198,7 +203,73 @@ def test_the_timeline_resumes_with_the_first_unfinished_load(spark, unruly_dir,
 def test_a_load_cannot_be_left_out(spark, empty_dir, output_dir):
     table = Outputs(spark, output_dir, "order_timeline_merge").keyed(["order_id"])
     with pytest.raises(ValueError, match="load 1 must be merged before load 2"):
-        timeline.merge_load(table, Extract(spark, empty_dir).log, 2)
+        timeline.merge_load(table, Load(2, Extract(spark, empty_dir).log, {}))
+
+
+@pytest.mark.parametrize("first_arrival", [datetime(2025, 1, 5), datetime(2025, 3, 5)])
+def test_the_timeline_takes_in_rows_that_come_after_a_run(spark, tmp_path, output_dir, first_arrival):
+    data_dir = write_extract(tmp_path / "data", order_status_logs=[log_row(1, 3, first_arrival)])
+
+    def merged_after(*rows):
+        add_rows(data_dir, "order_status_logs", list(rows))
+        merged = timeline.order_timeline_merge(spark, data_dir, output_dir)
+        return sorted_rows(merged.select("order_id", "last_state", "log_rows"))
+
+    later, backdated = first_arrival.replace(day=9), first_arrival.replace(day=7)
+    assert merged_after() == [(1, 3, 1)]
+    assert merged_after(log_row(1, 6, later), log_row(2, 0, later)) == merged_after() == [(1, 6, 2), (2, 0, 1)]
+    assert merged_after(log_row(1, 4, backdated)) == [(1, 6, 3), (2, 0, 1)]
+    with pytest.raises(ValueError, match="inside a finished load"):
+        timeline.order_timeline_merge(spark, data_dir, output_dir, load_boundaries=[backdated])
+
+
+@pytest.mark.parametrize("name", ["order_report", "order_report_coupons", "brand_list_sales"])
+def test_all_targets_show_the_same_run_whichever_control_file_fails(spark, empty_dir, output_dir, monkeypatch, name):
+    create_text = Folder.create_text
+
+    def run_failing_at(failing_write: int) -> bool:
+        writes = count()
+
+        def create_or_fail(folder, file, text):
+            if next(writes) == failing_write:
+                raise InterruptedError
+            create_text(folder, file, text)
+
+        monkeypatch.setattr(Folder, "create_text", create_or_fail)
+        try:
+            JOBS[name](spark, empty_dir, output_dir)
+        except InterruptedError:
+            return False
+        return True
+
+    def current_versions() -> set[str]:
+        return {Path(Outputs(spark, output_dir, name).table(target).current_folder()).name for target in targets}
+
+    assert run_failing_at(-1)
+    targets = [folder.name for folder in Path(output_dir, name).glob("[!_]*")]
+    for failing_write in range(len(targets) + 1):
+        assert not run_failing_at(failing_write)
+        assert current_versions() == {"v000001"}
+    assert run_failing_at(len(targets) + 1)
+    assert current_versions() == {f"v{len(targets) + 3:06d}"}
+
+
+def test_an_id_list_may_be_a_file_or_a_table(spark, tmp_path):
+    data_dir = write_extract(
+        tmp_path / "data",
+        product_variants=[{"id": 1}, {"id": 2}],
+        pharmacy_orders=[{"id": 1, "city_id": 13}],
+        order_status_logs=[log_row(1, 3, datetime(2025, 1, day)) for day in (1, 2)],
+        line_items=[{"order_id": 1, "variant_id": variant_id, "quantity": 2} for variant_id in (1, 1, 3, 4)],
+    )
+    (tmp_path / "ids.csv").write_text("note,variant_id\na,1\nb,1\nc,\nd,2\ne,3\n")
+    add_file(tmp_path, "ids", pa.table({"variant_id": [1, 1, None, 2, 3]}))
+    for source in ("ids.csv", "ids.parquet"):
+        summary = listed_article_sales(spark, data_dir, variant_list=str(tmp_path / source))
+        shown = summary.select("variant_id", "times_listed", "is_known", "order_count", "quantity")
+        assert sorted_rows(shown) == [(1, 2, True, 1, 4), (2, 1, True, 0, 0), (3, 1, False, 1, 2)]
+    export = monthly_sales_csv(spark, data_dir, variant_list=str(tmp_path / "ids.csv"))
+    assert Counter(rows_of(export.select("variant_id"))) == {(1,): 4, (3,): 2}
 
 
 def test_the_schema_inventory_describes_the_files(spark, tmp_path, output_dir):

@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from pestle.catalog import JOBS, expected_sql
 from pestle.sinks.outputs import Outputs
 from pestle.sinks.versions import Versions
-from pestle.streaming.orders import stream_new_order_alerts, stream_open_carts
+from pestle.streaming.months import stream_month_rollover
+from pestle.streaming.orders import stream_new_order_alerts, stream_open_carts, stream_order_report_refresh
 from pestle.streaming.runner import STATE_SETTINGS
 from pestle.streaming.totals import stream_wallet_totals
-from tests.support import add_rows, assert_matches, log_row, query, rows_of, write_extract
+from tests.support import add_rows, assert_matches, log_row, query, rows_of, sorted_rows, write_extract
 from tests.unruly import unruly_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -77,6 +78,28 @@ def test_only_a_cancellation_in_the_same_quarter_withdraws_an_alert(spark, tmp_p
     assert rows_of(stream_new_order_alerts(spark, data_dir, output_dir).select("order_id")) == [(2,)]
 
 
+def test_the_refreshed_report_keeps_its_windows_apart(spark, tmp_path, output_dir):
+    data_dir = write_extract(tmp_path / "data", order_status_logs=[log_row(1, 3, datetime(2025, 2, 10))])
+    assert rows_of(stream_order_report_refresh(spark, data_dir, output_dir).select("order_id")) == [(1,)]
+    add_rows(data_dir, "order_status_logs", [log_row(2, 3, datetime(2025, 3, 10))])
+    march = stream_order_report_refresh(spark, data_dir, output_dir, window_start=datetime(2025, 2, 28, 18, 30))
+    assert rows_of(march.select("order_id")) == [(2,)]
+
+
+def test_the_current_table_moves_on_while_past_months_are_still_corrected(spark, tmp_path, output_dir):
+    data_dir = write_extract(tmp_path / "data", order_status_logs=[log_row(1, 3, datetime(2025, 2, 10))])
+    current = Outputs(spark, output_dir, "stream_month_rollover").keyed(["order_id"], "current")
+    stream_month_rollover(spark, data_dir, output_dir)
+    assert rows_of(current.read().select("order_id")) == [(1,)]
+
+    add_rows(data_dir, "order_status_logs", [log_row(2, 3, datetime(2025, 2, 28, 19))])
+    add_rows(data_dir, "order_status_logs", [log_row(1, 4, datetime(2025, 2, 11))])
+    months = stream_month_rollover(spark, data_dir, output_dir, files_per_batch=1)
+    assert rows_of(current.read().select("order_id")) == [(2,)]
+    shipped = datetime(2025, 2, 11, 5, 30)
+    assert sorted_rows(months.select("order_id", "is_current", "shipped")) == [(1, False, shipped), (2, True, None)]
+
+
 def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path, output_dir):
     data_dir = write_extract(tmp_path / "data", wallet_transactions=[{"id": 1, **CREDIT}])
     stream_wallet_totals(spark, data_dir, output_dir)
