@@ -118,7 +118,7 @@ def _best_split(name: str, above: bool, values: np.ndarray, is_target: np.ndarra
 
 
 def _prune(conditions: Sequence[Condition], features: Examples, is_target: np.ndarray, held_out: np.ndarray) -> Rule:
-    """The beginning of the conditions with the best smoothed precision on the held-out examples; if tied, the shortest."""
+    """The shortest beginning of the conditions that has the best smoothed precision on the held-out examples."""
 
     def worth(rule: Rule) -> float:
         hits = is_target[held_out & rule.holds(features)]

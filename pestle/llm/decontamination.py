@@ -48,9 +48,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: i
     """
     scanned, occurrences = _search(docs, benchmark, window_words)
     place = F.when(F.col("start").isNotNull(), span(F.col("start"), F.col("start") + F.col("width")))
-    per_document = summarise(
-        occurrences, "key", F.collect_set(place).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
+    item_ids = F.sort_array(F.collect_set("item_id"))
+    per_document = summarise(occurrences, "key", F.collect_set(place).alias("spans"), item_ids.alias("item_ids"))
     found = scanned.join(per_document, "key", "left").select(
         "key.doc_id",
         "n_words",

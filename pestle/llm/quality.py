@@ -98,6 +98,9 @@ def _repeated_words(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
+    def sortable(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, index: Column) -> Column:
             return one["words"].isin(F.get(ordered, index - 1)["words"], F.get(ordered, index + 1)["words"])
@@ -105,11 +108,12 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda at, index: F.least(F.get(starts, index + 1) - at, F.lit(REPEAT_WINDOW))))
+        to_next = F.transform(starts, lambda at, index: F.least(F.get(starts, index + 1) - at, F.lit(REPEAT_WINDOW)))
+        return total(to_next)
 
     all_starts = positions(F.size(words) - REPEAT_WINDOW + 1)
     hashes = F.transform(all_starts, lambda at: F.xxhash64(*window(at)))
-    windows = F.transform(all_starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
+    windows = F.transform(all_starts, sortable)
     all_differ = F.size(F.array_distinct(hashes)) == F.size(all_starts)
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
 
@@ -120,7 +124,7 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
 
 
 def _features(statistics: Column) -> dict[str, Column]:
-    ratios = {name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in RATIOS.items()}
+    ratios = {name: statistics[part] / F.greatest(statistics[per], F.lit(1)) for name, (part, per) in RATIOS.items()}
     return ratios | {"n_words": statistics["n_words"]}
 
 

@@ -60,7 +60,8 @@ def personal_data_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.filter("spans", lambda one: one["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        entries = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(entries, ",")
 
     return sanitise(_texts(spark, corpus_dir)).select(
         "doc_id",

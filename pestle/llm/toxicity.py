@@ -149,10 +149,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             examples = batch[part]
             tokens = Tokens(examples["text"])
             for terms in terms_of(tokens.words):
-                coded = terms.dictionary_encode()
-                uses = pa.table({"text": tokens.text_of, "term": coded.indices.take(tokens.codes)}).drop_null()
-                uses = uses.group_by(["text", "term"], use_threads=False).aggregate([])
-                labelled = pa.table({name: examples[name] for name in ("fold", "label")}).take(uses["text"])
-                groups = labelled.add_column(0, "term", uses["term"]).group_by(["term", "fold", "label"], use_threads=False)
-                counts = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "texts"})
-                yield from counts.set_column(0, "term", coded.dictionary.take(counts["term"])).to_batches()
+                yield from _texts_per_term(terms, tokens, examples).to_batches()
+
+
+def _texts_per_term(terms: pa.Array, tokens: Tokens, examples: pa.RecordBatch) -> pa.Table:
+    coded = terms.dictionary_encode()
+    uses = pa.table({"text": tokens.text_of, "term": coded.indices.take(tokens.codes)}).drop_null()
+    uses = uses.group_by(["text", "term"], use_threads=False).aggregate([])
+    keys = {"term": uses["term"]} | {name: examples[name].take(uses["text"]) for name in ("fold", "label")}
+    counts = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
+    return counts.set_column(0, "term", coded.dictionary.take(counts["term"])).rename_columns({"count_all": "texts"})
