@@ -1,7 +1,8 @@
 """Every job of the library by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -195,6 +196,6 @@ def expected_sql(job: Job) -> str | None:
 
 
 def sql_beside(job: Job, name: str) -> str | None:
-    """The content of ``<name>.sql`` in the job's package, if there is such a file."""
-    source = resources.files(job.__module__.rpartition(".")[0]) / f"{name}.sql"
+    """The content of ``<name>.sql`` beside the job's module, if there is such a file."""
+    source = Path(inspect.getfile(job)).with_name(f"{name}.sql")
     return source.read_text(encoding="utf-8") if source.is_file() else None

@@ -7,6 +7,7 @@ import time
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,8 +214,10 @@ class TestScratch:
         assert len(set(root.names()) - before) == 1
 
     def test_the_local_fallback_leaves_the_context_as_it_is(self, spark):
-        storage.checkpoint_root(spark)
-        assert spark.sparkContext.getCheckpointDir() is None
+        context = Mock(master="local[2]", getCheckpointDir=lambda: None, _jvm=spark._jvm, _jsc=spark._jsc)
+        root = storage.checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+        assert Path(root.removeprefix("file://")).is_dir()
+        context.setCheckpointDir.assert_not_called()
 
     def test_a_cluster_uses_its_shared_folder_and_must_name_one(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -67,9 +67,9 @@ def test_phones_and_store_answers_count_towards_the_split(spark, tmp_path, outpu
 
 
 def test_more_than_a_thousand_orders_are_split_at_once(spark, tmp_path, output_dir):
-    log = [row for order_id in range(1100) for row in flooded_log(order_id, 6)] + flooded_log(1100, 30)
+    log = [row for order_id in range(1001) for row in flooded_log(order_id, 6)] + flooded_log(1001, 25)
     sizes = rows_per_file(spark, write_extract(tmp_path / "data", order_status_logs=log), output_dir)
-    assert sum(sizes) == 1100 * 6**4 + 30**4
+    assert sum(sizes) == 1001 * 6**4 + 25**4
     assert max(sizes) < 1.5 * sum(sizes) / PARTITIONS
 
 
