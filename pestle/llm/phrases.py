@@ -1,16 +1,20 @@
-"""Cutting a text into phrases at places that depend only on the bytes nearby (minimizers; Roberts et al., 2004).
+"""Choosing a text's suffixes at places that depend only on the bytes nearby (minimizers; Roberts et al., 2004).
 
-Every start position chooses a cut: the gram with the least hash among the next ``reach`` grams. A
-phrase runs from one cut through the gram of the next. A *window* is a string of ``min_bytes`` bytes.
-It belongs to the cut that its start chooses, and its *core* is the phrases between the cuts that it
-alone determines. Equal windows have equal cores, wherever they stand.
+Every start position chooses a *cut*: the gram with the least hash among the next ``reach`` grams. The
+*phrase* of a cut runs through the gram of the first cut that is a quarter of the threshold further on,
+so four phrases in a row pass the threshold. A *window* is a string of ``min_bytes`` bytes. It belongs to
+the cut that its start chooses, and its *core* lies between the first and last cut that it alone
+determines. Equal windows have equal cores, wherever they stand, and a core holds at least one phrase.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 from xxhash import xxh3_128_digest
 
+from pestle.llm.batches import offsets_of
+
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BITS = np.uint64(0xFFFFFFFF)
 # Start positions handled at a time; this bounds the memory for a very long text.
@@ -39,46 +43,62 @@ class Phrasing:
         return self.min_bytes - self.gram - self.reach + 1
 
     def parse(self, text: bytes) -> dict[str, np.ndarray]:
-        """The ``cuts`` with the ``firsts`` positions that choose them; per phrase its 128-bit name and its need."""
+        """The ``cuts``, the ``firsts`` positions that choose them, the ``twins`` among them, and the suffixes to sort.
+
+        Twins are cuts of this text that agree from their first window through their fourth phrase. The
+        first stands in for the others, or periodic text would give a suffix for each period. A suffix has
+        its cut's ``index``, its phrase's ``length`` and hash (``head``, ``tail``), and the ``next`` suffix.
+        """
         starts = range(0, len(text) - self.gram - self.reach + 2, BLOCK)
         firsts, cuts = np.concatenate([self._choices(text, start) for start in starts], axis=1)
-        is_new = np.diff(cuts, prepend=-1) > 0
-        firsts, cuts = firsts[is_new], cuts[is_new]
-        phrases = map(text.__getitem__, map(slice, cuts[:-1].tolist(), (cuts[1:] + self.gram).tolist()))
-        head, tail = np.frombuffer(b"".join(map(xxh3_128_digest, phrases)), np.int64).reshape(-1, 2).T
-        return {"cuts": cuts, "firsts": firsts, "head": head, "tail": tail, "need": self.needs(cuts)}
-
-    def needs(self, cuts: np.ndarray) -> np.ndarray:
-        """The fewest phrases from each phrase on that fill a window; one more than there are if they do not."""
-        enough = np.searchsorted(cuts, cuts[:-1] + self.min_bytes - self.gram)
-        return (enough - np.arange(len(enough))).astype(np.int32)
-
-    def covered(self, cuts: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of the maximal runs of bytes that the needs of the sorted ``repeated`` phrases cover."""
-        starts, ends = cuts[repeated], cuts[repeated + self.needs(cuts)[repeated]] + self.gram
-        continued = np.flatnonzero(starts[1:] <= ends[:-1])
-        return np.delete(starts, continued + 1), np.delete(ends, continued)
-
-    def candidates(
-        self, size: int, cuts: np.ndarray, firsts: np.ndarray, tied: np.ndarray, ranks: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and stem of the excerpts whose windows may repeat, given the ``tied`` phrases and their ranks.
-
-        An excerpt is all windows of one cut. It qualifies if no phrase of its smallest core is unique.
-        Its stem digests the phrases that are in the core of any window that could belong to such a cut,
-        so equal windows always lie in excerpts with equal stems.
-        """
-        is_tied, digests = np.zeros(len(cuts), np.int64), np.zeros(len(cuts), np.uint64)
-        mixed = ranks.view(np.uint64) * MIXER
-        is_tied[tied + 1], digests[tied + 1] = 1, (mixed ^ mixed >> np.uint64(32)) * MIXER
-        tied_before, digest_before = is_tied.cumsum(), digests.cumsum()
-
-        own = tied[firsts[tied] + self.min_bytes <= size]
-        core_end = np.searchsorted(firsts, firsts[own] + self.last_chooser, side="right") - 1
-        own = own[tied_before[core_end] - tied_before[own] == core_end - own]
-        stem_end = np.searchsorted(cuts, cuts[own] + self.last_chooser - self.reach + 1, side="right") - 1
-        stems = (digest_before[stem_end] - digest_before[own]).view(np.int64)
-        return firsts[own], np.minimum(firsts[own + 1] - 1 + self.min_bytes, size), stems
+        cuts, chosen_first = np.unique(cuts, return_index=True)
+        firsts, following = firsts[chosen_first], self._following(cuts)
+        names = self._hashes(text, cuts[: len(following)], cuts[following])
+
+        stand_in = np.arange(len(cuts), dtype=np.int32)
+        index, twins = np.arange(len(following), dtype=np.int32), np.empty(0, np.int32)
+        if len(set(names)) < len(names):
+            fourth, seen = self._fourth(following), {}
+            contexts = self._hashes(text, firsts[: len(fourth)], cuts[fourth])
+            stand_in[: len(fourth)] = [seen.setdefault(context, cut) for cut, context in enumerate(contexts)]
+            index = index[stand_in[index] == index]
+            twins = np.flatnonzero(np.bincount(stand_in)[stand_in] > 1).astype(np.int32)
+        head, tail = np.frombuffer(b"".join(names), np.int64).reshape(-1, 2)[index].T
+        end = following[index]
+        suffixes = {"index": index, "length": cuts[end] - cuts[index], "next": stand_in[end]}
+        return {"cuts": cuts, "firsts": firsts, "twins": twins, **suffixes, "head": head, "tail": tail}
+
+    def twin_spans(self, cuts: np.ndarray, firsts: np.ndarray, twins: np.ndarray) -> np.ndarray:
+        """Starts and ends of the stretches in which the twins agree."""
+        return np.array([firsts[twins], cuts[self._fourth(self._following(cuts))[twins]] + self.gram])
+
+    def candidates(self, size: int, cuts: np.ndarray, firsts: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+        """For each cut, whether it has a window whose core holds only the phrases of the ``repeated`` cuts."""
+        is_unique = np.ones(len(cuts), np.int64)
+        is_unique[repeated] = 0
+        unique_before = offsets_of(is_unique)
+        core_end = np.searchsorted(firsts, firsts + self.last_chooser, side="right") - 1
+        beyond_core = np.searchsorted(self._following(cuts), core_end, side="right")
+        return (firsts + self.min_bytes <= size) & (unique_before[beyond_core] == unique_before[:-1])
+
+    def excerpt_spans(self, size: int, firsts: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Starts and ends of the stretches that hold all windows of these cuts."""
+        return np.array([firsts[own], np.minimum(firsts[own + 1] - 1 + self.min_bytes, size)])
+
+    def _following(self, cuts: np.ndarray) -> np.ndarray:
+        """The cut at which each phrase ends. The last few cuts have no phrase."""
+        following = np.searchsorted(cuts, cuts + math.ceil((self.min_bytes - self.gram) / 4))
+        return following[following < len(cuts)]
+
+    def _fourth(self, following: np.ndarray) -> np.ndarray:
+        """The cut at which the fourth phrase in a row ends, as far as there is one."""
+        for _ in range(2):
+            following = following[following[following < len(following)]]
+        return following
+
+    def _hashes(self, text: bytes, starts: np.ndarray, last_cuts: np.ndarray) -> list[bytes]:
+        parts = map(slice, starts.tolist(), (last_cuts + self.gram).tolist())
+        return list(map(xxh3_128_digest, map(text.__getitem__, parts)))
 
     def _choices(self, text: bytes, start: int) -> np.ndarray:
         """For one block of positions: those at which the choice changes, and what they choose."""

@@ -1,9 +1,9 @@
 """Sorting suffixes by prefix doubling with discarding (Manber and Myers, 1993; Dementiev et al., 2008).
 
-A suffix is a row with the number of its ``text`` and its ``index`` there. If ``rank`` orders the
-suffixes by their first h symbols, then the pair of a suffix's rank and the rank h symbols further on
-orders them by their first 2h. So each step sorts those pairs and ranks them anew. A suffix leaves as
-soon as its rank is unique, or once it has been compared over the ``need`` symbols that matter.
+A suffix is a row with the number of its ``text`` and its ``index`` there. Its ``rank`` stands for its
+first ``length`` bytes, after which the suffix ``next`` of the same text begins. The pair of their two
+ranks stands for a prefix about twice as long, so each step sorts those pairs and ranks them anew. A
+suffix leaves as soon as its rank is unique, and the rest go on until they are past the threshold.
 """
 
 from collections import defaultdict
@@ -16,40 +16,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestle.llm.batches import offsets_of
-from pestle.operators.frames import stack
 from pestle.storage import Scratch
 
-SUFFIX = ("text", "index", "need")
-PAIR = ("head", "tail", "offset")
-RANKED_DDL = "text long, index int, need int, rank long, tied boolean, head long, tail long, offset int"
+SUFFIX = ("text", "index", "length", "next")
+PAIR = ("head", "tail")
+RANKED_DDL = "text long, index int, length int, next int, rank long, tied boolean, head long, tail long"
 # A rank holds its partition above this many bits, which keeps ranks in sort order without any counting.
 RANK_BITS = 40
 
 
-def repeated_prefixes(ranked: DataFrame, scratch: Scratch) -> DataFrame:
-    """``text`` and ``index`` of the suffixes whose first ``need`` symbols also begin another suffix.
-
-    ``ranked`` is what :func:`rank_ties` gives for single symbols. Two things must hold for ``need``,
-    as they do for "the fewest symbols that reach some length": it depends only on those symbols, and
-    ``index + need`` never falls within a text.
-    """
-    width = 1
-    finished = [ranked.where(F.col("need") <= width)]
-    while not (unfinished := ranked.where(F.col("need") > width)).isEmpty():
-        # In a suffix's last step the two halves overlap, so that they end exactly at its need.
-        offset = F.least(F.lit(width), F.col("need") - width)
-        heads = unfinished.select(
-            *SUFFIX, F.col("rank").alias("head"), offset.alias("offset"), (F.col("index") + offset).alias("further")
+def repeated_prefixes(ranked: DataFrame, min_length: int, scratch: Scratch) -> DataFrame:
+    """The suffixes of :func:`rank_ties` that still tie once their ``length`` has reached ``min_length``."""
+    unfinished = F.col("length") < min_length
+    while not ranked.where(unfinished).isEmpty():
+        further = ranked.select("text", F.col("index").alias("next"), F.struct("rank", "length", "next").alias("then"))
+        joined = ranked.join(further, ["text", "next"], "left").where(F.col("then").isNotNull() | ~unfinished)
+        # A finished suffix stays as it is, since others may still continue with it.
+        then = F.when(unfinished, F.col("then"))
+        pairs = joined.select(
+            "text",
+            "index",
+            (F.col("length") + F.coalesce(then["length"], F.lit(0))).alias("length"),
+            F.coalesce(then["next"], "next").alias("next"),
+            F.col("rank").alias("head"),
+            F.coalesce(then["rank"], F.lit(-1)).alias("tail"),
         )
-        tails = ranked.select("text", F.col("index").alias("further"), F.col("rank").alias("tail"))
-        ranked = rank_ties(heads.join(tails, ["text", "further"]), scratch)
-        width *= 2
-        finished.append(ranked.where(F.col("need") <= width))
-    return stack(finished).select("text", "index")
+        ranked = rank_ties(pairs, scratch)
+    return ranked
 
 
 def rank_ties(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Sort the suffixes by ``head``, ``tail`` and ``offset``, and keep those that tie, with their shared ``rank``.
+    """Sort the suffixes by ``head`` and ``tail``, and keep those that tie, with their shared ``rank``.
 
     Position breaks the ties in the range partitioning, so a flood of equal pairs spans many tasks. Only
     the first and last run of a partition can then continue in another. Those two are collected, and

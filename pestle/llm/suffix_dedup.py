@@ -3,15 +3,16 @@
 Sorting one suffix per byte would shuffle the corpus many dozen times over. So the suffix array is
 sparse, and the result is still exact to the byte:
 
-1. Texts are cut into phrases (:mod:`~pestle.llm.phrases`), which become the symbols.
-2. Prefix doubling (:mod:`~pestle.llm.prefix_doubling`) sorts the suffixes that start at a phrase, until
-   each is unique or tied past the threshold. The tied ones cover the repeats up to their last whole phrase.
-3. The ranks also show where a repeat could begin or end inside a phrase. Only there are bytes compared.
+1. About one suffix in 50 is chosen by content, and named by its first phrase (:mod:`~pestle.llm.phrases`).
+2. Prefix doubling (:mod:`~pestle.llm.prefix_doubling`) sorts these until each is unique or tied past the
+   threshold. The tied ones cover the repeats, all but their ragged ends.
+3. The ranks also show where such an end may lie. Only there are bytes compared.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,14 @@ from pestle.operators.joins import summarise
 from pestle.session import default_settings
 from pestle.storage import Scratch, materialize
 
-# Every step ends in a stored table, so its shuffle files need not wait for garbage collection.
-PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+JOB_SETTINGS = {
+    # Every step ends in a stored table, so its shuffle files need not wait for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 INTS, LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
-PARSE = pa.struct({"cuts": INTS, "firsts": INTS, "head": LONGS, "tail": LONGS, "need": INTS})
+SUFFIX_ARRAYS = {"index": INTS, "length": INTS, "next": INTS, "head": LONGS, "tail": LONGS}
+PARSE = pa.struct({"cuts": INTS, "firsts": INTS, "twins": INTS} | SUFFIX_ARRAYS)
 FINDINGS = pa.struct(
     {
         "covered": pa.struct({"start": INTS, "end": INTS}),
@@ -60,15 +64,15 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, chunk_size: int = 2
         raise ValueError("min_bytes must be at least 2 and chunk_size must be positive")
     phrasing = Phrasing(min_bytes)
     digest = F.unhex(F.sha2(whole_text(), 256))
-    texts = docs.select(document_key().alias("key"), digest.alias("digest"), F.col("text").cast("binary").alias("bytes"))
+    texts = docs.select(document_key().alias("key"), digest.alias("digest"), whole_text().cast("binary").alias("bytes"))
     texts = texts.where(F.length("bytes") >= min_bytes)
 
-    with default_settings(docs.sparkSession, PROMPT_CLEANUP), Scratch(docs.sparkSession) as scratch:
+    with default_settings(docs.sparkSession, JOB_SETTINGS), Scratch(docs.sparkSession) as scratch:
         parsed = scratch.store(_parse(texts, phrasing), "phrases")
         originals = scratch.store(_one_per_content(parsed), "originals")
         tied = rank_ties(_suffixes(parsed), scratch).join(originals, "text", "left_semi")
         tied = scratch.store(tied, "tied-phrases")
-        repeated = repeated_prefixes(tied, scratch)
+        repeated = repeated_prefixes(tied, min_bytes - phrasing.gram, scratch)
         findings = scratch.replace(parsed, _findings(parsed, originals, tied, repeated, phrasing), "findings")
 
         chunks = _chunks(texts, originals, _listed(findings, "excerpts"), chunk_size)
@@ -85,7 +89,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, chunk_size: int = 2
 
 
 def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Number the texts and replace their bytes by their phrases."""
+    """Number the texts and replace their bytes by their cuts and suffixes."""
 
     @F.arrow_udf(from_arrow_type(PARSE))
     def parse(contents: pa.Array) -> pa.Array:
@@ -102,39 +106,54 @@ def _one_per_content(parsed: DataFrame) -> DataFrame:
 
 
 def _suffixes(parsed: DataFrame) -> DataFrame:
-    phrases = parsed.select("text", F.posexplode(F.arrays_zip("head", "tail", "need")).alias("index", "phrase"))
-    return phrases.select("text", "index", "phrase.*", F.lit(0).alias("offset"))
+    return parsed.select("text", F.inline(F.arrays_zip(*SUFFIX_ARRAYS)))
 
 
 def _findings(
     parsed: DataFrame, originals: DataFrame, tied: DataFrame, repeated: DataFrame, phrasing: Phrasing
 ) -> DataFrame:
-    """Per text with a tied phrase: what is surely ``covered``, and the ``excerpts`` whose windows may repeat."""
-
-    def of_text(text: pa.StructScalar) -> dict:
-        size = text["size"].as_py()
-        cuts, firsts, repeats = (text[name].values.to_numpy() for name in ("cuts", "firsts", "repeated"))
-        starts, ends = np.array([[0], [size]], np.int32) if text["copied"].as_py() else phrasing.covered(cuts, repeats)
-        indexes, ranks = (field.to_numpy() for field in text["tied"].values.flatten())
-        first, last, stems = phrasing.candidates(size, cuts, firsts, indexes, ranks)
-        covered_to = np.append(0, ends)[np.searchsorted(starts, first, side="right")]
-        return {"covered": (starts, ends), "excerpts": (first, last, stems, covered_to < last)}
+    """Per text with any sign of a repeat: what is surely ``covered``, and the ``excerpts`` whose windows may repeat."""
 
     @F.arrow_udf(from_arrow_type(FINDINGS))
     def findings(texts: pa.Array) -> pa.Array:
-        return pa.array([of_text(text) for text in texts], FINDINGS)
+        return pa.array([_findings_of(text, phrasing) for text in texts], FINDINGS)
 
     ties = tied.select("text", F.struct("index", "rank").alias("tie"))
-    ranks_by_text = stack([ties, repeated]).groupBy("text")
-    known = ranks_by_text.agg(F.collect_list("tie").alias("tied"), F.sort_array(F.collect_list("index")).alias("repeated"))
+    repeats = repeated.select("text", F.struct("index", "length").alias("repeat"))
+    lists = ("tie", "repeat")
+    known = stack([ties, repeats]).groupBy("text").agg(*(F.collect_list(name).alias(name) for name in lists))
     return (
-        known.join(originals.select("text", "copied"), "text")
-        .join(parsed.select("text", "size", "cuts", "firsts"), "text")
-        .select("text", findings(F.struct("size", "copied", "cuts", "firsts", "tied", "repeated")).alias("found"))
+        parsed.select("text", "size", "cuts", "firsts", "twins")
+        .join(originals.select("text", "copied"), "text")
+        .join(known, "text", "left")
+        .where(F.col("tie").isNotNull() | (F.size("twins") > 0))
+        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        .select("text", findings(F.struct("*")).alias("found"))
         .select("text", "found.*")
     )
 
 
+def _findings_of(text: pa.StructScalar, phrasing: Phrasing) -> dict:
+    """An excerpt is all windows of a cut. Its stem is the rank of the cut's phrase, which equal windows share."""
+    size = text["size"].as_py()
+    cuts, firsts, twins = (text[name].values.to_numpy() for name in ("cuts", "firsts", "twins"))
+    tied, stems = (field.to_numpy() for field in text["tie"].values.flatten())
+    repeated, lengths = (field.to_numpy() for field in text["repeat"].values.flatten())
+
+    whole = np.array([[0], [size]], np.int32)
+    sorted_out = [cuts[repeated], cuts[repeated] + lengths + phrasing.gram]
+    sure = whole if text["copied"].as_py() else np.hstack([sorted_out, phrasing.twin_spans(cuts, firsts, twins)])
+    starts, ends = np.sort(sure)
+    after_gap = np.ones(len(starts) + 1, bool)
+    after_gap[1:-1] = starts[1:] > ends[:-1]
+    starts, ends = starts[after_gap[:-1]], ends[after_gap[1:]]
+
+    wanted = phrasing.candidates(size, cuts, firsts, np.concatenate([tied, twins]))[tied]
+    first, last = phrasing.excerpt_spans(size, firsts, tied[wanted])
+    covered_to = np.append(0, ends)[np.searchsorted(starts, first, side="right")]
+    return {"covered": (starts, ends), "excerpts": (first, last, stems[wanted], covered_to < last)}
+
+
 def _listed(findings: DataFrame, part: str) -> DataFrame:
     """A part of the findings, which is a struct of parallel arrays, as rows."""
     fields = (F.col(part)[name].alias(name) for name in findings.schema[part].dataType.names)
@@ -178,27 +197,26 @@ def _compare_chunks(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _compare(excerpts: list[dict], is_partial: bool, min_bytes: int) -> Iterator[tuple]:
     """Count the windows of one chunk. If its stem has further chunks, also report each distinct window once."""
-    windows = [
-        [one["bytes"][shift : shift + min_bytes] for shift in range(len(one["bytes"]) - min_bytes + 1)]
-        for one in excerpts
-    ]
-    counts = Counter(window for own in windows for window in own)
+    copies = Counter(one["bytes"] for one in excerpts)
+    windows = {own: [own[at : at + min_bytes] for at in range(len(own) - min_bytes + 1)] for own in copies}
+    counts = Counter(chain.from_iterable(windows[own] * min(times, 2) for own, times in copies.items()))
     unreported = set(counts) if is_partial else set()
-    for one, own in zip(excerpts, windows, strict=True):
+    for one in excerpts:
+        own = windows[one["bytes"]]
         # The windows of an excerpt overlap, so the first and last repeated one span them all.
         if one["in_doubt"] and (starts := [at for at, window in enumerate(own, one["start"]) if counts[window] > 1]):
             yield one["text"], starts[0], starts[-1] + min_bytes, None
-        for at, window in enumerate(own if unreported else (), one["start"]):
-            if window in unreported:
-                unreported.remove(window)
-                yield one["text"], at, at + min_bytes, xxh3_128_digest(window)
+        for window in unreported.intersection(own) if unreported else ():
+            unreported.remove(window)
+            start = one["start"] + own.index(window)
+            yield one["text"], start, start + min_bytes, xxh3_128_digest(window)
 
 
 def _confirmed(compared: DataFrame) -> DataFrame:
     """The spans found within a chunk, and those whose window several chunks reported."""
     reported = compared.where(F.col("window").isNotNull())
     shared = summarise(reported, "window", F.count("*").alias("chunks")).where(F.col("chunks") > 1)
-    return stack([compared.where(F.col("window").isNull()), reported.join(shared, "window", "left_semi")]).drop("window")
+    return stack([compared.where(F.col("window").isNull()), reported.join(shared, "window", "left_semi")])
 
 
 def _between(content: Column, start: Column, end: Column) -> Column:
