@@ -33,6 +33,8 @@ from pestle.storage import Scratch, materialize
 JOB_SETTINGS = {
     # Every step ends in a stored table, so its shuffle files need not wait for garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of an Arrow transfer hold on to the memory of their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 INTS, LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
