@@ -63,7 +63,7 @@ def mix_sources(
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Weights that go round ``cycle`` over the sources in code point order, the null source last."""
+    """Weights that repeat ``cycle`` over the sources in code point order, the null source last."""
     sources = docs.select("source", F.lit(0).alias("corpus")).distinct()
     numbered = with_row_number(sources, "corpus", [F.asc_nulls_last("source")], "number")
     weight = F.lit([float(weight) for weight in cycle])[(F.col("number") - 1) % len(cycle)]

@@ -56,8 +56,9 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, chunk_size: int = 2
 
     A byte is removed if it lies in a string of ``min_bytes`` bytes that also starts anywhere else, in
     the same text or another. All occurrences go, overlapping ones too. A cut may fall inside a
-    character, so ``kept`` is binary. Phrases count as equal if their 128-bit hashes are. ``chunk_size``
-    is how many excerpts a task compares at once, and does not change the result.
+    character, so ``kept`` is binary; ``make_valid_utf8(string(kept))`` gives text again. Strings count as
+    equal if their 128-bit hashes are. ``chunk_size`` is how many excerpts a task compares at once, and
+    does not change the result.
 
     Null, empty and short texts lose nothing. Ids play no part: a repeated row is a copy like any
     other, and every input row gives one row.
@@ -102,7 +103,7 @@ def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
 
 def _one_per_content(parsed: DataFrame) -> DataFrame:
-    """One text to stand for each set of exact copies. The others need no sorting, since all of them go."""
+    """One text to stand for each set of exact copies. The others leave after the first sort, and share its result."""
     groups = parsed.groupBy("digest").agg(F.min(F.struct("text", "key")).alias("one"), F.count("*").alias("copies"))
     return groups.select("digest", "one.*", (F.col("copies") > 1).alias("copied"))
 
