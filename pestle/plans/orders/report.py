@@ -69,6 +69,18 @@ REPORT_COLUMNS = (
     "registration_date",
 )
 
+# What the summary of coupon uses shows of an order.
+COUPON_USE_COLUMNS = (
+    "order_id",
+    "created_by_id",
+    "status",
+    "new_flag",
+    "order_value",
+    "confirmed_on",
+    "channel2",
+    "fulfillment_center",
+)
+
 # The columns in which the rows of one order can differ.
 MULTIPLIED_COLUMNS = (
     "shipped",
@@ -117,6 +129,7 @@ def publish_order_report(
         rows = (
             describe_confirmed_orders(window)
             .transform(with_first_order_flag, window, as_of)
+            .transform(window.store)
             .transform(with_fulfilment_and_answers, window)
             .orderBy(by_time, "order_id", CELL)
         )
@@ -150,24 +163,12 @@ def order_report_coupons(
             whole_rupees("promotion_total_paise").alias("amount_discounted"),
             whole_rupees("cash_back_total_paise").alias("cashback"),
         )
-        orders = scratch.store(with_first_order_flag(describe_confirmed_orders(window), window, as_of), "orders")
-        uses = materialize(fan_out(orders, ["order_id"], coupons, store=scratch.store).drop(CELL), "coupon-uses")
-        rows = with_fulfilment_and_answers(uses, window).orderBy("confirmed_on", "order_id", CELL)
+        orders = window.store(with_first_order_flag(describe_confirmed_orders(window), window, as_of))
+        rows = with_fulfilment_and_answers(orders, window, coupons).orderBy("confirmed_on", "order_id", CELL)
+        uses = fan_out(orders.select(*COUPON_USE_COLUMNS), ["order_id"], coupons, store=scratch.store)
+        uses = materialize(uses.drop(CELL), "coupon-uses")
         publish(report_columns(rows, (*REPORT_COLUMNS, "promotion_id", "coupon_code")), *map(outputs.table, dashboards))
-    return uses.select(
-        "order_id",
-        "created_by_id",
-        "status",
-        "new_flag",
-        "order_value",
-        "confirmed_on",
-        "channel2",
-        "fulfillment_center",
-        "promotion_id",
-        "coupon_code",
-        "amount_discounted",
-        "cashback",
-    )
+    return uses
 
 
 def order_report_deduplicated(
@@ -212,6 +213,7 @@ def order_detail_report(
     in_sequence = ["confirmed_on", "order_id", *map(F.asc_nulls_last, MULTIPLIED_COLUMNS), CELL]
     with Scratch(spark) as scratch:
         window = ReportWindow(Extract(spark, data_dir), start, scratch)
-        rows = with_fulfilment(describe_confirmed_orders(window), window).select(*shared_columns, *own_columns, CELL)
+        orders = window.store(describe_confirmed_orders(window))
+        rows = with_fulfilment(orders, window).select(*shared_columns, *own_columns, CELL)
         numbered = with_row_number(rows, "created_by_id", in_sequence, "nth_order").drop(CELL)
     return numbered.withColumn("new_flag", labels.first_order_flag(F.col("nth_order") == 1))

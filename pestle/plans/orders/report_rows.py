@@ -6,6 +6,7 @@ milestones, and for the earlier confirmations of their new buyers.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,11 @@ FULFILMENT_MILESTONES = ("shipped", "out_for_delivery", "delivered_date", "cance
 
 
 class ReportWindow:
-    """The orders ``confirmed`` after a time, the ``extract`` cut down to their ids, and the whole ``history``."""
+    """What the steps of one report share.
+
+    These are the orders ``confirmed`` after a time, the log rows of their ``milestones``, the ``extract``
+    cut down to their range of ids, and the whole ``history``.
+    """
 
     def __init__(self, extract: Extract, start: datetime, scratch: Scratch):
         confirmed = confirmed_orders(extract.log, after=start)
@@ -40,12 +45,18 @@ class ReportWindow:
         self.extract = extract.where_order(in_range)
         self.history = extract
         self.scratch = scratch
+        self.milestones = (
+            self.extract.log.where(F.col("to_state").isin([MILESTONES[name] for name in FULFILMENT_MILESTONES]))
+            .select("order_id", "to_state", "state_changed_on", "modified_by_id", "reason", "remarks")
+            .join(self.confirmed, "order_id", "left_semi")
+        )
 
-    def milestones(self) -> DataFrame:
-        """The log rows at which these orders were shipped, sent out, delivered or cancelled."""
-        reached = self.extract.log.where(F.col("to_state").isin([MILESTONES[name] for name in FULFILMENT_MILESTONES]))
-        narrow = reached.select("order_id", "to_state", "state_changed_on", "modified_by_id", "reason", "remarks")
-        return narrow.join(self.confirmed, "order_id", "left_semi")
+    def store(self, orders: DataFrame) -> DataFrame:
+        """Store the described orders and, side by side, their milestones, as :func:`with_fulfilment` needs them."""
+        parts = [orders, self.milestones.join(_dispatchers(self.extract), "modified_by_id", "left")]
+        store = partial(self.scratch.store, purpose="report-part")
+        orders, self.milestones = map_concurrently(self.extract.spark, store, parts)
+        return orders
 
 
 def describe_confirmed_orders(window: ReportWindow) -> DataFrame:
@@ -111,30 +122,30 @@ def with_first_order_flag(orders: DataFrame, window: ReportWindow, as_of: dateti
     )
 
 
-def with_fulfilment(orders: DataFrame, window: ReportWindow, answers: Sequence[str] = ()) -> DataFrame:
-    """Add milestones, invoices, live phones and the times of the stores' ``answers``, in every combination.
+def with_fulfilment(
+    orders: DataFrame, window: ReportWindow, *further: DataFrame, answers: Sequence[str] = ()
+) -> DataFrame:
+    """Add milestones, invoices, ``further`` child tables, live phones and store ``answers``, in every combination.
 
-    An order that was shipped twice and whose buyer has two phones fills four rows. They carry the
-    ``_cell`` of :func:`~pestle.operators.fan_out.fan_out`.
+    ``orders`` come from :meth:`ReportWindow.store`. One that was shipped twice and whose buyer has two
+    phones fills four rows. They carry the ``_cell`` of :func:`~pestle.operators.fan_out.fan_out`.
     """
-    extract, store = window.extract, window.scratch.store
-    milestones = window.milestones().join(_dispatchers(extract), "modified_by_id", "left")
-    orders, milestones = map_concurrently(extract.spark, lambda rows: store(rows, "report-part"), [orders, milestones])
     invoiced_amt = whole_rupees("amount_paise").alias("invoiced_amt")
     children = [
-        milestone_rows(milestones, "shipped", "dispatcher", "by_dispatcher"),
-        milestone_rows(milestones, "out_for_delivery"),
-        milestone_rows(milestones, "delivered_date"),
-        milestone_rows(milestones, "cancelled_date", "reason", "remarks"),
-        extract.invoices.select("order_id", invoiced_amt, "invoiced_at", "wallet_amount"),
+        milestone_rows(window.milestones, "shipped", "dispatcher", "by_dispatcher"),
+        milestone_rows(window.milestones, "out_for_delivery"),
+        milestone_rows(window.milestones, "delivered_date"),
+        milestone_rows(window.milestones, "cancelled_date", "reason", "remarks"),
+        window.extract.invoices.select("order_id", invoiced_amt, "invoiced_at", "wallet_amount"),
     ]
     lists = {"number": F.col("numbers")} | {action: assignment_times(action) for action in answers}
-    return fan_out(orders, ["order_id"], *children, lists=lists, store=store).withColumns(_fulfilment_labels())
+    rows = fan_out(orders, ["order_id"], *children, *further, lists=lists, store=window.scratch.store)
+    return rows.withColumns(_fulfilment_labels())
 
 
-def with_fulfilment_and_answers(orders: DataFrame, window: ReportWindow) -> DataFrame:
+def with_fulfilment_and_answers(orders: DataFrame, window: ReportWindow, *further: DataFrame) -> DataFrame:
     """:func:`with_fulfilment` and ``order_action``, for every combination of time-out, rejection and acceptance."""
-    rows = with_fulfilment(orders, window, ASSIGNMENT_ACTIONS)
+    rows = with_fulfilment(orders, window, *further, answers=ASSIGNMENT_ACTIONS)
     return rows.withColumn("order_action", labels.order_action(*ASSIGNMENT_ACTIONS))
 
 
@@ -144,15 +155,11 @@ def with_latest_fulfilment(orders: DataFrame, window: ReportWindow) -> DataFrame
     Of repeated milestones the latest counts, invoices are added up, and the greatest live number is shown.
     """
     cancellation = latest_details(State.CANCELLED, "reason", "remarks")
-    timeline = (
-        window.milestones()
-        .groupBy("order_id")
-        .agg(
-            *latest_milestones(*FULFILMENT_MILESTONES),
-            latest_details(State.SHIPPED, "modified_by_id")["modified_by_id"].alias("modified_by_id"),
-            cancellation["reason"].alias("reason"),
-            cancellation["remarks"].alias("remarks"),
-        )
+    timeline = window.milestones.groupBy("order_id").agg(
+        *latest_milestones(*FULFILMENT_MILESTONES),
+        latest_details(State.SHIPPED, "modified_by_id")["modified_by_id"].alias("modified_by_id"),
+        cancellation["reason"].alias("reason"),
+        cancellation["remarks"].alias("remarks"),
     )
     invoices = window.extract.invoices.groupBy("order_id").agg(
         whole_rupees(F.sum("amount_paise")).alias("invoiced_amt"),
