@@ -47,9 +47,9 @@ def near_duplicate_groups(
     ``shingle_words`` is one shingle. Null, empty and blank texts have fingerprint 0 and are linked
     like any other. A bit that exactly half of the shingles set is 0. Repeated rows stay repeated.
     """
-    prints, leaders = _group(docs, shingle_words, max_distance, shard_size)
-    grouped = prints.join(leaders, "fingerprint")
-    return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    prints, grouped = _group(docs, shingle_words, max_distance, shard_size)
+    named = grouped.join(summarise(grouped, "group", F.min("first.key.doc_id").alias("component_id")), "group")
+    return prints.join(named, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -60,9 +60,11 @@ def drop_near_duplicates(
     It is the one with the smallest id, null last. Rows that share this id are told apart by a hash of
     their content, and a repeated row stays once.
     """
-    _, leaders = _group(docs, shingle_words, max_distance, shard_size)
-    kept = leaders.where(F.col("first") == F.col("leader")).select(F.col("leader").alias("key"))
-    rows = packed(docs, key=document_key()).withColumn("content", F.xxhash64(F.col(ROW).cast("string")))
+    _, grouped = _group(docs, shingle_words, max_distance, shard_size)
+    kept = grouped.groupBy("group").agg(F.min("first")["key"].alias("key"))
+    # With exactly the stored type, the join needs no cast and reuses the window's shuffle of the texts.
+    key = document_key().cast(kept.schema["key"].dataType)
+    rows = packed(docs, key=key).withColumn("content", F.xxhash64(F.col(ROW).cast("string")))
     # Spark applies this limit in every task before the shuffle, so a much-repeated row does not pile up.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("content"))
     return unpacked(rows.withColumn("copy", copy).where(F.col("copy") == 1).join(kept, "key", "left_semi"))
@@ -119,7 +121,7 @@ def bucket_masks(fingerprints: int, max_distance: int) -> list[int]:
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint; and per fingerprint, the ``first`` key that has it and its group's ``leader``."""
+    """Each row's key and fingerprint; and per fingerprint, its ``group`` and the ``first`` key that has it."""
     if shingle_words < 1 or shard_size < 1:
         raise ValueError("shingle_words and shard_size must be positive")
     keyed = docs.select(document_key().alias("key"), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
@@ -129,9 +131,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: i
     with Scratch(docs.sparkSession) as scratch:
         components = connected_components(link_fingerprints(distinct, scratch, max_distance, shard_size))
     labelled = distinct.join(lookup(components, "fingerprint", group="component"), "fingerprint", "left")
-    labelled = labelled.withColumn("group", F.coalesce("group", "fingerprint"))
-    leaders = labelled.join(summarise(labelled, "group", F.min("first").alias("leader")), "group")
-    return prints, leaders.select("fingerprint", F.col("first.key").alias("first"), F.col("leader.key").alias("leader"))
+    return prints, labelled.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
