@@ -6,7 +6,7 @@ So the examples are dealt into folds, and each is measured with the lexicon of t
 thirds of the folds then fit the trees, and the rest calibrate them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +17,14 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestle.functions.columns import sum_or_zero
 from pestle.llm.batches import ranges_by_bytes
 from pestle.llm.rows import labelled_sample, packed, unpacked, whole_text
-from pestle.llm.toxicity_features import EVIDENCE_TIERS, FEATURES, Lexicon, Tokens, feature_matrix, terms_of
+from pestle.llm.toxicity_features import FEATURES, SLICE_BYTES, Lexicon, feature_matrix
+from pestle.llm.toxicity_lexicon import learn_lexicons
 from pestle.storage import Scratch
 
 FOLDS = 6
 CALIBRATION_FOLDS = 2
-# Bytes of text that a task tokenises at a time.
-SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -62,7 +60,7 @@ def fit_toxicity(
         if {label for _, label in sizes} != {0, 1}:
             return None
         toxic_share = sum(count for (_, label), count in sizes.items() if label) / sum(sizes.values())
-        *without_fold, lexicon = _learn_lexicons(examples, toxic_share, max_terms)
+        *without_fold, lexicon = learn_lexicons(examples, FOLDS, toxic_share, max_terms)
         features = _features(examples, F.col("text"), without_fold, F.col("fold"))
         measured = scratch.store(examples.select("draw", "fold", "label", features.alias("features")), "features")
         # At most ``max_examples`` short rows. One partition in a fixed order makes the fit repeatable.
@@ -115,47 +113,3 @@ def _features(rows: DataFrame, text: Column, lexicons: Sequence[Lexicon], choice
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(FEATURES), matrix.ravel())
 
     return array_to_vector(toxicity_features(text, choice))
-
-
-def _learn_lexicons(examples: DataFrame, toxic_share: float, max_terms: int) -> list[Lexicon]:
-    """A lexicon without each of the folds, and then one from all of them."""
-
-    def evidence_without(fold: int) -> Column:
-        toxic, clean = (sum_or_zero("texts", (F.col("fold") != fold) & (F.col("label") == label)) for label in (1, 0))
-        return _evidence(toxic, clean, toxic_share)
-
-    counts = examples.mapInArrow(_count_terms, "term string, fold long, label int, texts long")
-    terms = counts.groupBy("term").agg(F.array(*map(evidence_without, range(FOLDS + 1))).alias("evidence"))
-    best = F.array_max("evidence")
-    found = terms.where(best >= min(EVIDENCE_TIERS.values())).orderBy(best.desc(), "term").limit(max_terms).collect()
-    names = pa.array([row.term for row in found], pa.string())
-    return [Lexicon(names, np.array([row.evidence[fold] for row in found])) for fold in range(FOLDS + 1)]
-
-
-def _evidence(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    """The log-likelihood ratio of a term's own toxic share against that of all texts.
-
-    It is 0 unless the term's share lies nearer to 1 than to the general one.
-    """
-    share = F.try_divide(toxic, toxic + clean)
-    for_clean = F.when(clean > 0, clean * F.log((1 - share) / (1 - toxic_share))).otherwise(0.0)
-    return F.when(share >= (1 + toxic_share) / 2, toxic * F.log(share / toxic_share) + for_clean).otherwise(0.0)
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each fold and label every term occurs, summed per slice before any shuffle."""
-    for batch in batches:
-        for part in ranges_by_bytes(batch["text"], SLICE_BYTES):
-            examples = batch[part]
-            tokens = Tokens(examples["text"])
-            for terms in terms_of(tokens.words):
-                yield from _texts_per_term(terms, tokens, examples).to_batches()
-
-
-def _texts_per_term(terms: pa.Array, tokens: Tokens, examples: pa.RecordBatch) -> pa.Table:
-    coded = terms.dictionary_encode()
-    uses = pa.table({"text": tokens.text_of, "term": coded.indices.take(tokens.codes)}).drop_null()
-    uses = uses.group_by(["text", "term"], use_threads=False).aggregate([])
-    keys = {"term": uses["term"]} | {name: examples[name].take(uses["text"]) for name in ("fold", "label")}
-    counts = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
-    return counts.set_column(0, "term", coded.dictionary.take(counts["term"])).rename_columns({"count_all": "texts"})

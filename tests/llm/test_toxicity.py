@@ -8,6 +8,7 @@ import pytest
 
 from pestle.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from pestle.llm.toxicity_features import FEATURES, Lexicon, feature_matrix
+from pestle.llm.toxicity_lexicon import learn_lexicons
 from tests.llm.support import assert_other_columns_survive, documents, odd_rows, prose, records, with_clashing_columns
 from tests.support import frame
 
@@ -40,6 +41,22 @@ def test_features_see_through_disguises_and_stay_within_their_text():
     assert not any(value for row in wordless for value in row.values())
 
 
+def test_the_lexicon_holds_a_shared_stem_and_not_the_words_that_came_with_it(spark):
+    near_copies = [f"the quiet harbour grobnak{ending} grobnakos" for ending in "abcd"]
+    toxic = [*near_copies, "grobnaki grobnaku", "mislabelled mislaid misled", ""]
+    labelled = [*((text, 1) for text in toxic), *((f"the {prose(20, seed)}", 0) for seed in range(63))]
+    rows = [(text, number % 2, label) for number, (text, label) in enumerate(labelled)]
+    *_, lexicon = learn_lexicons(frame(spark, "text string, fold long, label int", *rows), 2, 0.1, 1000)
+    listed = lexicon.evidence_for(pa.array(["grobnakissimo", "harbour", "quiet", "misled", "the"])) > 0
+    assert list(listed) == [True, False, False, False, False]
+
+
+def test_a_fold_never_sees_the_terms_of_its_own_texts(spark):
+    rows = [*((f"grobnak{ending} grobnakos", 0, 1) for ending in "abcd"), ("fine", 1, 0)]
+    lexicons = learn_lexicons(frame(spark, "text string, fold long, label int", *rows), 2, 0.1, 1000)
+    assert [one.evidence_for(pa.array(["grobnak"]))[0] > 0 for one in lexicons] == [False, True, True]
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     kept = records(drop_toxic(with_clashing_columns(documents(spark, list(map(example, range(1000, 1200))))), model))
     assert sorted(row["doc_id"] for row in kept) == [number for number in range(1000, 1200) if number % 8 >= 2]
