@@ -4,9 +4,14 @@ Giving each row a random shard makes the sizes uneven, and dealing rows out in t
 Under a uniform permutation, the numbers of rows that go from each partition to each shard follow a
 multivariate hypergeometric law. So that matrix is drawn first. Then every partition permutes its
 rows and cuts them by its counts, the rows are exchanged once, and every shard is permuted again.
+
+A million partitions times ten thousand shards would be too large a matrix to broadcast. Neighbouring
+shards then share a column, whose rows are permuted together and dealt out to them in turn. That is
+just as uniform and exact, and takes the same steps with the same number of tasks.
 """
 
 import json
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +20,7 @@ from pyspark.sql import functions as F
 from pestle.llm.rows import packed, unpacked
 from pestle.storage import materialize
 
-# Bounds the matrix, which is broadcast. Partitions are combined if there would be more entries.
+# Bounds the matrix, which is broadcast. Shards share columns if there would be more entries.
 MAX_MATRIX_ENTRIES = 1 << 22
 # Cells are hashed to partitions, so it takes several for each to load them evenly.
 CELLS_PER_PARTITION = 16
@@ -32,18 +37,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataF
     No value of a row takes part, so nulls, ties and text lengths do not matter, and repeated rows are
     placed independently. With fewer rows than shards, the last shards stay empty.
     """
-    if not 1 <= shards <= MAX_MATRIX_ENTRIES:
-        raise ValueError(f"shards must be between 1 and {MAX_MATRIX_ENTRIES}")
+    if shards < 1:
+        raise ValueError("shards must be positive")
     # Stored, so that the counts below and any retried task see the same partitions and ranks.
-    permuted = materialize(_permute_partitions(rows, MAX_MATRIX_ENTRIES // shards, seed), "permuted").withColumns(
+    permuted = materialize(_permute_partitions(rows, seed), "permuted").withColumns(
         {"origin": F.shiftright("place", RANK_BITS), "rank": F.col("place") % (1 << RANK_BITS)}
     )
     counts = dict(permuted.groupBy("origin").count().collect())
     sizes = np.array([counts.get(origin, 0) for origin in range(max(counts, default=0) + 1)])
-    matrix = communication_matrix(sizes, shards, np.random.default_rng(seed))
-    shard = F.size(F.filter("cuts", lambda cut: cut <= F.col("rank")))
-    routed = permuted.join(F.broadcast(_cuts(rows.sparkSession, matrix)), "origin").withColumn("shard", shard)
-    return unpacked(_permute_shards(routed, shards, seed), {"shard": "shard", "slot": "slot"})
+    per_column = math.ceil(shards / (MAX_MATRIX_ENTRIES // len(sizes)))
+    matrix = communication_matrix(sizes, shards, np.random.default_rng(seed), per_column)
+
+    first = F.col("column") * per_column
+    arrived = _permute_columns(_route(permuted, matrix), matrix.shape[1], seed)
+    arrived = arrived.withColumn("width", F.least(F.lit(per_column), shards - first))
+    shard = (first + F.col("number") % F.col("width")).cast("int")
+    return unpacked(arrived, {"shard": shard, "slot": F.expr("number DIV width")})
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -52,13 +61,16 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("shard").parquet(folder)
 
 
-def communication_matrix(partition_rows: np.ndarray, shards: int, random: np.random.Generator) -> np.ndarray:
-    """How many rows each partition (matrix row) sends to each shard (column). Both margins are exact."""
+def communication_matrix(
+    partition_rows: np.ndarray, shards: int, random: np.random.Generator, per_column: int = 1
+) -> np.ndarray:
+    """How many rows each partition (matrix row) sends to each ``per_column`` shards. Both margins are exact."""
     quota, larger = divmod(int(partition_rows.sum()), shards)
     remaining = partition_rows.astype(np.int64)
     columns = []
-    for shard in range(shards):
-        columns.append(_draw(remaining, quota + (shard < larger), random))
+    for first in range(0, shards, per_column):
+        wanted = sum(quota + (shard < larger) for shard in range(first, min(first + per_column, shards)))
+        columns.append(_draw(remaining, wanted, random))
         remaining = remaining - columns[-1]
     return np.column_stack(columns)
 
@@ -79,27 +91,39 @@ def _draw(urn: np.ndarray, count: int, random: np.random.Generator) -> np.ndarra
     return taken + random.multivariate_hypergeometric(urn, count)
 
 
-def _permute_partitions(rows: DataFrame, most_partitions: int, seed: int) -> DataFrame:
+def _permute_partitions(rows: DataFrame, seed: int) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), F.lit("send"), F.monotonically_increasing_id())
-    shuffled = packed(rows.coalesce(most_partitions), draw=draw).sortWithinPartitions("draw")
+    shuffled = packed(rows.coalesce(MAX_MATRIX_ENTRIES), draw=draw).sortWithinPartitions("draw")
     return shuffled.withColumn("place", F.monotonically_increasing_id()).drop("draw")
 
 
+def _route(permuted: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Add each row's ``column`` of the matrix, by a binary search for its rank among its partition's cuts."""
+    rows = permuted.join(F.broadcast(_cuts(permuted.sparkSession, matrix)), "origin").withColumn("column", F.lit(0))
+    # One projection per step, since a lambda would leave generated code and copy the cuts into every row.
+    for power in reversed(range((matrix.shape[1] - 1).bit_length())):
+        further = F.col("column") + (1 << power)
+        passed = F.get("cuts", further - 1) <= F.col("rank")
+        rows = rows.withColumn("column", F.when(passed, further).otherwise(F.col("column")))
+    return rows
+
+
 def _cuts(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
-    """Per partition, the ranks at which one shard's rows end and the next one's begin."""
+    """Per partition, the ranks at which one column's rows end and the next one's begin."""
     literal = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
     return spark.range(1, numPartitions=1).select(F.posexplode(literal).alias("origin", "cuts"))
 
 
-def _permute_shards(routed: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Number each shard's rows by a new random key, in cells of that key so that no task sorts a whole shard."""
+def _permute_columns(routed: DataFrame, columns: int, seed: int) -> DataFrame:
+    """Give each column's rows a ``number`` by a new random key, in cells of it so that no task sorts a whole shard."""
     partitions = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cell_bits = max(1, (CELLS_PER_PARTITION * partitions // shards).bit_length())
+    cell_bits = max(1, (CELLS_PER_PARTITION * partitions // columns).bit_length())
     draw = F.xxhash64(F.lit(seed), F.lit("receive"), "place")
     drawn = routed.withColumns({"draw": draw, "cell": F.shiftright(draw, 64 - cell_bits)})
 
-    # One row per cell: at most 32 per shuffle partition, or 2 per shard.
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("cell"))
-    starts = drawn.groupBy("shard", "cell").count().select("shard", "cell", (so_far - F.col("count")).alias("start"))
-    in_cell = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("draw", "place"))
-    return drawn.join(F.broadcast(starts), ["shard", "cell"]).withColumn("slot", F.col("start") + in_cell - 1)
+    # One row per cell: at most 32 per shuffle partition, or 2 per column.
+    cell = ["column", "cell"]
+    so_far = F.sum("count").over(Window.partitionBy("column").orderBy("cell"))
+    starts = drawn.groupBy(cell).count().select(*cell, (so_far - F.col("count")).alias("start"))
+    in_cell = F.row_number().over(Window.partitionBy(cell).orderBy("draw", "place"))
+    return drawn.join(F.broadcast(starts), cell).withColumn("number", F.col("start") + in_cell - 1)

@@ -38,6 +38,16 @@ def test_the_order_is_unrelated_to_the_input_and_follows_the_seed(spark):
     assert (first == again).all() and (first != other).any()
 
 
+@pytest.mark.parametrize("matrix_entries", [5, 15, sharding.MAX_MATRIX_ENTRIES])
+def test_shards_that_share_a_matrix_column_stay_exact_and_mixed(spark, monkeypatch, matrix_entries):
+    monkeypatch.setattr(sharding, "MAX_MATRIX_ENTRIES", matrix_entries)
+    ids, shard, slot = np.array(sorted_rows(shuffle_into_shards(spark.range(5506, numPartitions=5), 11))).T
+    assert list(ids) == list(range(5506))
+    assert sorted(slot * 11 + shard) == list(range(5506))
+    assert abs(np.corrcoef(ids, shard)[0, 1]) < 0.05 and abs(np.corrcoef(ids, slot)[0, 1]) < 0.05
+    assert np.mean(shard[1:] == shard[:-1]) == pytest.approx(1 / 11, abs=0.02)
+
+
 def test_odd_rows_get_a_slot_each_even_with_more_shards_than_rows(spark):
     result = records(shuffle_into_shards(with_clashing_columns(documents(spark, odd_rows())), 20))
     assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(odd_rows())
