@@ -5,11 +5,11 @@ holds many rows for it. Adaptive execution cannot see that coming, and cannot sp
 a left join either. So each key's combinations are cut into a grid of cells (Afrati and Ullman, 2010)
 with one axis per table. A row takes one place on its own axis and is copied along the others, which
 makes every combination meet in exactly one cell. An ordinary key's grid is a single cell.
+
+The grid arithmetic is SQL text. As column objects it would cost thousands of calls into the JVM per report.
 """
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +52,14 @@ def fan_out(
     # A fixed number of partitions, which would otherwise be merged because their input is so small.
     rows = _deal(rows, keys, grids, axis=0).repartition(partitions, *keys, CELL)
     for axis, child in enumerate(tables[1:], start=1):
-        dealt = _deal(child, keys, grids, axis).select(*child.columns, CELL, F.lit(True).alias(MATCHED))
+        dealt = _deal(child, keys, grids, axis).drop(STRIDES).withColumn(MATCHED, F.lit(True))
         # On a divided axis the key has matches, so a cell without any merely got none of them.
-        wanted = F.col(MATCHED).isNotNull() | (_stride(axis) == _stride(axis + 1))
+        wanted = f"{MATCHED} IS NOT NULL OR {_length(axis)} = 1"
         rows = rows.join(dealt, [*keys, CELL], "left").where(wanted).drop(MATCHED)
     for axis, (name, entries) in enumerate(lists.items(), start=len(tables)):
-        place = F.floor(F.col(CELL) % _stride(axis + 1) / _stride(axis))
+        place = f"({CELL} % {_stride(axis + 1)}) DIV {_stride(axis)}"
         exploded = rows.select("*", F.posexplode_outer(entries).alias("_entry", name))
-        rows = exploded.where(F.coalesce("_entry", F.lit(0)) % _length(axis) == place).drop("_entry")
+        rows = exploded.where(f"coalesce(_entry, 0) % {_length(axis)} = {place}").drop("_entry")
     return rows.drop(STRIDES)
 
 
@@ -74,11 +74,11 @@ def _grids(
         for axis, table in enumerate(tables)
     )
     sizes = [
-        F.count_if(F.col("_axis") == 0),
-        *(F.greatest(F.count_if(F.col("_axis") == axis), F.lit(1)) for axis in range(1, len(tables))),
-        *(F.greatest(F.max(f"_list_{number}"), F.lit(1)) for number in range(len(lists))),
+        "count_if(_axis = 0)",
+        *(f"greatest(count_if(_axis = {axis}), 1)" for axis in range(1, len(tables))),
+        *(f"greatest(max(_list_{number}), 1)" for number in range(len(lists))),
     ]
-    combinations = reduce(operator.mul, sizes, F.lit(1.0))
+    combinations = F.expr(" * ".join(f"double({size})" for size in sizes))
     cells = F.ceil(F.least(combinations / rows_per_cell, F.lit(most_cells)))
 
     def with_next_axis(strides: Column, size: Column) -> Column:
@@ -87,7 +87,7 @@ def _grids(
 
     return (
         members.groupBy(KEY)
-        .agg(F.array(*sizes).alias("_sizes"), cells.alias("_cells"))
+        .agg(F.array(*map(F.expr, sizes)).alias("_sizes"), cells.alias("_cells"))
         .where(F.col("_cells") > 1)
         .select(KEY, F.aggregate("_sizes", F.array(F.lit(1).cast("long")), with_next_axis).alias(STRIDES))
     )
@@ -95,21 +95,22 @@ def _grids(
 
 def _deal(table: DataFrame, keys: Sequence[str], grids: DataFrame, axis: int) -> DataFrame:
     """A copy of each row for every cell that lies at the row's place on its table's axis."""
-    place = F.pmod("_draw", _length(axis))
-    copies = (F.coalesce(F.element_at(STRIDES, -1), F.lit(1)) / _length(axis)).cast("long")
-    lower, upper = F.col("_copy") % _stride(axis), F.floor(F.col("_copy") / _stride(axis))
+    stride, length = _stride(axis), _length(axis)
+    copies = f"coalesce(element_at({STRIDES}, -1), 1) DIV {length}"
+    cell = f"_copy % {stride} + pmod(_draw, {length}) * {stride} + (_copy DIV {stride}) * {_stride(axis + 1)}"
     return (
-        table.withColumns({KEY: F.struct(*keys), "_draw": F.xxhash64(F.monotonically_increasing_id())})
+        table.withColumns({KEY: F.struct(*keys), "_draw": F.expr("xxhash64(monotonically_increasing_id())")})
         .join(grids, KEY, "left")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        .select(*table.columns, STRIDES, (lower + place * _stride(axis) + upper * _stride(axis + 1)).alias(CELL))
+        .withColumn("_copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
+        .withColumn(CELL, F.expr(cell))
+        .drop(KEY, "_draw", "_copy")
     )
 
 
-def _stride(axis: int) -> Column:
-    return F.expr(f"coalesce({STRIDES}[{axis}], 1)")
+def _stride(axis: int) -> str:
+    return f"coalesce({STRIDES}[{axis}], 1)"
 
 
-def _length(axis: int) -> Column:
+def _length(axis: int) -> str:
     """The number of places on an axis."""
-    return F.expr(f"coalesce({STRIDES}[{axis + 1}] DIV {STRIDES}[{axis}], 1)")
+    return f"coalesce({STRIDES}[{axis + 1}] DIV {STRIDES}[{axis}], 1)"

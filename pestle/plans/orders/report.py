@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pestle.periods import local_month_start
 from pestle.plans.orders.report_rows import (
     ReportWindow,
     describe_confirmed_orders,
+    find_first_orders,
     with_first_order_flag,
     with_fulfilment,
     with_fulfilment_and_answers,
@@ -126,11 +128,10 @@ def publish_order_report(
     by_time = F.asc("confirmed_on") if oldest_first else F.desc("confirmed_on")
     with Scratch(extract.spark) as scratch:
         window = ReportWindow(extract, window_start, scratch)
+        orders, firsts = window.store(describe_confirmed_orders, partial(find_first_orders, as_of=as_of))
         rows = (
-            describe_confirmed_orders(window)
-            .transform(with_first_order_flag, window, as_of)
-            .transform(window.store)
-            .transform(with_fulfilment_and_answers, window)
+            with_fulfilment_and_answers(orders, window, firsts)
+            .transform(with_first_order_flag)
             .orderBy(by_time, "order_id", CELL)
         )
         return publish(report_columns(rows, REPORT_COLUMNS), *targets)
@@ -163,10 +164,14 @@ def order_report_coupons(
             whole_rupees("promotion_total_paise").alias("amount_discounted"),
             whole_rupees("cash_back_total_paise").alias("cashback"),
         )
-        orders = window.store(with_first_order_flag(describe_confirmed_orders(window), window, as_of))
-        rows = with_fulfilment_and_answers(orders, window, coupons).orderBy("confirmed_on", "order_id", CELL)
-        uses = fan_out(orders.select(*COUPON_USE_COLUMNS), ["order_id"], coupons, store=scratch.store)
-        uses = materialize(uses.drop(CELL), "coupon-uses")
+        orders, firsts = window.store(describe_confirmed_orders, partial(find_first_orders, as_of=as_of))
+        rows = (
+            with_fulfilment_and_answers(orders, window, coupons, firsts)
+            .transform(with_first_order_flag)
+            .orderBy("confirmed_on", "order_id", CELL)
+        )
+        uses = with_first_order_flag(fan_out(orders, ["order_id"], coupons, firsts, store=scratch.store))
+        uses = materialize(uses.select(*COUPON_USE_COLUMNS, *coupons.columns[1:]), "coupon-uses")
         publish(report_columns(rows, (*REPORT_COLUMNS, "promotion_id", "coupon_code")), *map(outputs.table, dashboards))
     return uses
 
@@ -191,7 +196,8 @@ def order_report_deduplicated(
         rows = (
             describe_confirmed_orders(window)
             .withColumn("order_action", labels.worst_order_action())
-            .transform(with_first_order_flag, window, as_of)
+            .join(find_first_orders(window, as_of), "order_id", "left")
+            .transform(with_first_order_flag)
             .transform(with_latest_fulfilment, window)
             .transform(report_columns, REPORT_COLUMNS)
         )
@@ -213,7 +219,7 @@ def order_detail_report(
     in_sequence = ["confirmed_on", "order_id", *map(F.asc_nulls_last, MULTIPLIED_COLUMNS), CELL]
     with Scratch(spark) as scratch:
         window = ReportWindow(Extract(spark, data_dir), start, scratch)
-        orders = window.store(describe_confirmed_orders(window))
+        [orders] = window.store(describe_confirmed_orders)
         rows = with_fulfilment(orders, window).select(*shared_columns, *own_columns, CELL)
         numbered = with_row_number(rows, "created_by_id", in_sequence, "nth_order").drop(CELL)
     return numbered.withColumn("new_flag", labels.first_order_flag(F.col("nth_order") == 1))

@@ -4,9 +4,8 @@ A report reads the log three times at most: for its window's confirmations, for
 milestones, and for the earlier confirmations of their new buyers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +50,14 @@ class ReportWindow:
             .join(self.confirmed, "order_id", "left_semi")
         )
 
-    def store(self, orders: DataFrame) -> DataFrame:
-        """Store the described orders and, side by side, their milestones, as :func:`with_fulfilment` needs them."""
-        parts = [orders, self.milestones.join(_dispatchers(self.extract), "modified_by_id", "left")]
-        store = partial(self.scratch.store, purpose="report-part")
-        orders, self.milestones = map_concurrently(self.extract.spark, store, parts)
-        return orders
+    def store(self, *steps: Callable[["ReportWindow"], DataFrame]) -> list[DataFrame]:
+        """Store the results of independent steps side by side with the milestones, for :func:`with_fulfilment`."""
+
+        def stored(step: Callable[[ReportWindow], DataFrame]) -> DataFrame:
+            return self.scratch.store(step(self), "report-part")
+
+        self.milestones, *results = map_concurrently(self.extract.spark, stored, [_milestones_with_shippers, *steps])
+        return results
 
 
 def describe_confirmed_orders(window: ReportWindow) -> DataFrame:
@@ -105,8 +106,8 @@ def describe_confirmed_orders(window: ReportWindow) -> DataFrame:
     )
 
 
-def with_first_order_flag(orders: DataFrame, window: ReportWindow, as_of: datetime) -> DataFrame:
-    """Add ``new_flag``, which marks the very first order of a buyer who registered in the last twelve months.
+def find_first_orders(window: ReportWindow, as_of: datetime) -> DataFrame:
+    """``order_id`` and ``is_first`` for the very first order of each buyer who registered in the last twelve months.
 
     The history is searched only for the orders of such buyers who also bought in the window.
     """
@@ -115,11 +116,12 @@ def with_first_order_flag(orders: DataFrame, window: ReportWindow, as_of: dateti
     rivals = orders_of_new_users(window.history.orders, users, add_months(midnight(as_of), -NEW_BUYER_MONTHS))
     rivals, in_range = store_with_key_range(window.scratch, rivals.drop("registered_at"), "order_id", "new-buyers")
     firsts = first_confirmed(rivals, window.history.where_order(in_range).log)
-    return (
-        orders.join(firsts.select("order_id", F.lit(True).alias("is_first")), "order_id", "left")
-        .withColumn("new_flag", labels.first_order_flag(F.col("is_first")))
-        .drop("is_first")
-    )
+    return firsts.select("order_id", F.lit(True).alias("is_first"))
+
+
+def with_first_order_flag(rows: DataFrame) -> DataFrame:
+    """Add ``new_flag`` to rows that were left-joined to :func:`find_first_orders`."""
+    return rows.withColumn("new_flag", labels.first_order_flag(F.col("is_first")))
 
 
 def with_fulfilment(
@@ -175,6 +177,10 @@ def with_latest_fulfilment(orders: DataFrame, window: ReportWindow) -> DataFrame
     )
 
 
+def _milestones_with_shippers(window: ReportWindow) -> DataFrame:
+    return window.milestones.join(_dispatchers(window.extract), "modified_by_id", "left")
+
+
 def _dispatchers(extract: Extract) -> DataFrame:
     """Only these shippers are shown by name. They are usually so few that Spark joins them without a shuffle."""
     dispatchers = extract.users.where(F.col("roles").contains(DISPATCH_ROLE))

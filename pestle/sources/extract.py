@@ -65,7 +65,8 @@ class Extract:
         """A table under its stored column names. Its files are listed once, so all of a job sees the same rows."""
         if name not in self._tables:
             self.validate(name)
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            # If two threads get here at once, both go on with the first listing.
+            self._tables.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
         return self._tables[name]
 
     def stored_columns(self, name: str) -> dict[str, str]:
