@@ -12,6 +12,7 @@ from pestle.llm.phrases import Phrasing
 from pestle.llm.prefix_doubling import rank_ties, repeated_prefixes
 from pestle.llm.suffix_dedup import remove_repeats
 from pestle.storage import Scratch
+from tests.events import recorded
 from tests.llm.support import assert_other_columns_survive, documents, odd_rows, prose, records, with_clashing_columns
 from tests.support import configured, frame
 
@@ -87,5 +88,30 @@ def test_repeats_that_arise_by_chance_and_overlap_at_will(spark, alphabet, min_b
     assert_exact(spark, rows, min_bytes, chunk_size=8)
 
 
+def test_a_passage_in_more_texts_than_fit_a_chunk_costs_no_row_per_window(spark, tmp_path):
+    passage = prose(60, 60)
+    rows = [(number, f"{prose(20, 500 + number)} {passage} {prose(20, 900 + number)}") for number in range(300)]
+    shuffled = {}
+    for chunk_size in (300, 100):
+        with recorded(spark, tmp_path) as events:
+            assert_exact(spark, rows, min_bytes=400, chunk_size=chunk_size)
+        shuffled[chunk_size] = events.shuffled_rows()
+    assert shuffled[100] < 1.5 * shuffled[300]
+
+
+@pytest.mark.parametrize(("min_bytes", "chunk_size"), [(5, 1), (60, 1), (400, 5)])
+def test_near_copies_of_a_passage_that_end_raggedly_on_both_sides(spark, min_bytes, chunk_size):
+    dice = random.Random(11)
+    passage = dice.choices("abc", k=min_bytes * 3 // 2)
+    rows = []
+    for number in range(80):
+        own = list(passage)
+        start = dice.randrange(min_bytes // 2)
+        for at in (start, min(start + min_bytes + dice.randint(-2, 12), len(own) - 1)):
+            own[at] = dice.choice("abcd")
+        rows.append((number, "".join(own[dice.choice([0, 0, start]) :])))
+    assert_exact(spark, [*rows, *[rows[0]] * 7], min_bytes, chunk_size)
+
+
 def test_an_empty_table(spark):
     assert records(remove_repeats(documents(spark, []))) == []
