@@ -1,6 +1,7 @@
 """The reports and the pipeline on the sample corpus."""
 
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import pyarrow as pa
@@ -33,6 +34,19 @@ def test_toxicity_is_found_in_held_out_documents(spark, large_dir):
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.8
 
 
+def test_shared_passages_are_judged_by_their_bytes_and_reported_beside_the_input_length(spark, tmp_path):
+    # Made up for the test: two passages of 80 words, one of 399 bytes and one of 400.
+    short = " ".join(f"a{number:03}" for number in range(80))
+    long = short.replace("a", "b") + "."
+    texts = [f"<{long}>", f"é[{long}]", f"<{short}>", f"[{short}]", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = records(reports.repeated_passage_report(spark, str(tmp_path)).orderBy("doc_id"))
+    counts = [(row["n_bytes"], row["n_removed"], row["n_spans"]) for row in result]
+    assert counts == [(402, 400, 1), (404, 400, 1), (401, 0, 0), (401, 0, 0), (0, 0, 0)]
+    kept = ["<>", "é[]", texts[2], texts[3], ""]
+    assert [row["kept_sha256"] for row in result] == [sha256(text.encode()).hexdigest() for text in kept]
+
+
 def test_the_pipeline_gives_full_shards_of_distinct_uncontaminated_documents(spark, sample_dir):
     result = records(corpus_pipeline.run(spark, sample_dir))
     assert sorted(row["slot"] * 8 + row["shard"] for row in result) == list(range(len(result)))
