Stop repeating scans and joins in published_results_catalogue

Symptom: Each run scanned the status log five times and redid the joins for new buyers and bounces, although only the log differs between runs.
Evidence: On 0.10 GB it read 39.1 M rows in 60 scans of source tables. The log gave 26.8 M of them in 15 scans, 12 only for confirmations, and line items 3.5 M in 6.
Fix: Compute shared steps once. A run stores its confirmations for both reports, a day's runs share the new buyers' orders and the bounced orders, and the first-order search joins its orders once instead of twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1480 -> 1262 s, shuffle 3.93 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 5.31 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 321 -> 321 MB; at 6 GB of input CPU 5417 -> 3484 s, shuffle 29.60 -> 22.35 GB, spill 0.00 -> 0.00 GB, read 54.13 -> 32.39 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 705 -> 411 MB.

@@ -9,7 +9,8 @@ from pestle.codes import State
 from pestle.functions.times import within
 from pestle.operators.groups import first_per_key
 from pestle.operators.joins import in_key_range, lookup
-from pestle.sources.extract import Extract, during
+from pestle.sources.extract import DAY, Extract, during
+from pestle.storage import Scratch
 
 # First orders are looked for from local midnight at the start of 2023.
 FIRST_ORDER_HISTORY_START = datetime(2022, 12, 31, 18, 30)
@@ -29,19 +30,37 @@ def confirmations(log: DataFrame, **bounds: datetime | None) -> DataFrame:
     )
 
 
-def confirmed_orders(log: DataFrame, **bounds: datetime | None) -> DataFrame:
+def confirmed_orders(log: DataFrame, among: DataFrame | None = None, **bounds: datetime | None) -> DataFrame:
     """One row per order with a confirmation in the window; same columns as :func:`confirmations`.
 
     Each column is maximised on its own, as the dashboards have always shown it. For an order
     confirmed twice, channel and confirmer need not be those of the later confirmation.
+    Given orders to look ``among``, there is one row for each distinct confirmed one, with its columns.
     """
+    rows, keys = confirmations(log, **bounds), ["order_id"]
+    if among is not None:
+        rows, keys = rows.join(among, "order_id"), among.columns
     columns = ("confirmed_at", "channel", "confirmer_id")
-    return confirmations(log, **bounds).groupBy("order_id").agg(*(F.max(name).alias(name) for name in columns))
+    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in columns))
 
 
-def around_confirmations(extract: Extract, **bounds: datetime | None) -> Extract:
-    """The extract cut down to the range of order ids that were confirmed in the window."""
-    return extract.where_order(in_key_range(confirmations(extract.log, **bounds), "order_id"))
+def store_confirmation_log(log: DataFrame, scratch: Scratch) -> DataFrame:
+    """The log cut down to what the functions here read of it, so that one scan serves several reports.
+
+    A log that is stored by day is returned as it is, since no report has to scan all of that.
+    """
+    if DAY in log.columns:
+        return log
+    # Parquet row groups are skipped by a date, though not by a time.
+    day = F.col("state_changed_on").cast("date").alias(DAY)
+    columns = ("order_id", "to_state", "state_changed_on", "channel", "modified_by_id")
+    return scratch.store(log.where(F.col("to_state") == State.CONFIRMED).select(*columns, day), "confirmations")
+
+
+def around_confirmations(extract: Extract, log: DataFrame | None = None, **bounds: datetime | None) -> Extract:
+    """The extract cut down to the range of order ids that were confirmed in the window, by its log or the given one."""
+    confirmed = confirmations(extract.log if log is None else log, **bounds)
+    return extract.where_order(in_key_range(confirmed, "order_id"))
 
 
 def orders_of_new_users(orders: DataFrame, users: DataFrame, registered_since: datetime) -> DataFrame:
@@ -55,5 +74,5 @@ def first_confirmed(orders: DataFrame, log: DataFrame) -> DataFrame:
 
     Only the confirmations of these orders are aggregated, and not those of the whole history.
     """
-    history = confirmed_orders(log.join(orders, "order_id", "left_semi"), after=FIRST_ORDER_HISTORY_START)
-    return first_per_key(history.join(orders, "order_id"), "user_id", ["confirmed_at", "order_id"])
+    history = confirmed_orders(log, among=orders, after=FIRST_ORDER_HISTORY_START)
+    return first_per_key(history, "user_id", ["confirmed_at", "order_id"])

@@ -15,6 +15,7 @@ from pestle.operators.groups import sort_evenly, with_row_number
 from pestle.periods import local_month_start
 from pestle.plans.orders.report_rows import (
     ReportWindow,
+    Rivals,
     describe_confirmed_orders,
     find_first_orders,
     with_first_order_flag,
@@ -122,13 +123,22 @@ def order_report(
 
 
 def publish_order_report(
-    extract: Extract, targets: Sequence[Target], as_of: datetime, window_start: datetime, oldest_first: bool = False
+    extract: Extract,
+    targets: Sequence[Target],
+    as_of: datetime,
+    window_start: datetime,
+    oldest_first: bool = False,
+    confirmation_log: DataFrame | None = None,
+    rivals: Rivals | None = None,
 ) -> DataFrame:
-    """Publish the rows of :func:`order_report` to the targets."""
+    """Publish the rows of :func:`order_report` to the targets.
+
+    Pass the ``confirmation_log`` and the ``rivals`` for first orders if they are stored already.
+    """
     by_time = F.asc("confirmed_on") if oldest_first else F.desc("confirmed_on")
     with Scratch(extract.spark) as scratch:
-        window = ReportWindow(extract, window_start, scratch)
-        orders, firsts = window.store(describe_confirmed_orders, partial(find_first_orders, as_of=as_of))
+        window = ReportWindow(extract, window_start, scratch, confirmation_log)
+        orders, firsts = window.store(describe_confirmed_orders, partial(find_first_orders, as_of=as_of, rivals=rivals))
         rows = (
             with_fulfilment_and_answers(orders, window, firsts)
             .transform(with_first_order_flag)

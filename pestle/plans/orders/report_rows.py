@@ -6,6 +6,7 @@ milestones, and for the earlier confirmations of their new buyers.
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +32,24 @@ DISPATCH_ROLE = "dispatch"
 FULFILMENT_MILESTONES = ("shipped", "out_for_delivery", "delivered_date", "cancelled_date")
 
 
+class Rivals(NamedTuple):
+    """The stored ``orders`` among which first orders are looked for, and the condition for their range of ids."""
+
+    orders: DataFrame
+    in_range: Column
+
+
 class ReportWindow:
     """What the steps of one report share.
 
     These are the orders ``confirmed`` after a time, the log rows of their ``milestones``, the ``extract``
-    cut down to their range of ids, and the whole ``history``.
+    cut down to their range of ids, and the whole ``history``. Confirmations are looked up in the
+    ``confirmation_log``, which defaults to the extract's log.
     """
 
-    def __init__(self, extract: Extract, start: datetime, scratch: Scratch):
-        confirmed = confirmed_orders(extract.log, after=start)
+    def __init__(self, extract: Extract, start: datetime, scratch: Scratch, confirmation_log: DataFrame | None = None):
+        self.confirmation_log = extract.log if confirmation_log is None else confirmation_log
+        confirmed = confirmed_orders(self.confirmation_log, after=start)
         self.confirmed, in_range = store_with_key_range(scratch, confirmed, "order_id", "confirmed-orders")
         self.extract = extract.where_order(in_range)
         self.history = extract
@@ -106,16 +116,22 @@ def describe_confirmed_orders(window: ReportWindow) -> DataFrame:
     )
 
 
-def find_first_orders(window: ReportWindow, as_of: datetime) -> DataFrame:
-    """``order_id`` and ``is_first`` for the very first order of each buyer who registered in the last twelve months.
-
-    The history is searched only for the orders of such buyers who also bought in the window.
-    """
+def store_rivals(window: ReportWindow, as_of: datetime) -> Rivals:
+    """All orders of the window's buyers who count as new on the UTC day of ``as_of``."""
     buyers = window.extract.orders.join(window.confirmed, "order_id", "left_semi")
     users = having_match(window.history.users, buyers, "user_id")
     rivals = orders_of_new_users(window.history.orders, users, add_months(midnight(as_of), -NEW_BUYER_MONTHS))
-    rivals, in_range = store_with_key_range(window.scratch, rivals.drop("registered_at"), "order_id", "new-buyers")
-    firsts = first_confirmed(rivals, window.history.where_order(in_range).log)
+    return Rivals(*store_with_key_range(window.scratch, rivals.drop("registered_at"), "order_id", "new-buyers"))
+
+
+def find_first_orders(window: ReportWindow, as_of: datetime, rivals: Rivals | None = None) -> DataFrame:
+    """``order_id`` and ``is_first`` for the very first order of each buyer who registered in the last twelve months.
+
+    The history is searched only for the orders of such buyers who also bought in the window. The same
+    day's ``rivals`` of any window that includes this one's orders will do as well.
+    """
+    rivals = rivals or store_rivals(window, as_of)
+    firsts = first_confirmed(rivals.orders, window.confirmation_log.where(rivals.in_range))
     return firsts.select("order_id", F.lit(True).alias("is_first"))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pestle.functions.times import local_month, to_local
 from pestle.operators.confirmations import around_confirmations, confirmations
 from pestle.operators.fan_out import fan_out
 from pestle.operators.frames import stack
-from pestle.operators.joins import having_match, lookup
+from pestle.operators.joins import having_match, lookup, summarise
 from pestle.periods import local_month_start
 from pestle.settings import AS_OF, DEPOT_CODES, UTC_OFFSET
 from pestle.sinks.outputs import Outputs
@@ -33,6 +34,13 @@ BOUNCE_REPORT_TABLES = (
 QUANTITIES = ("ordered_qty", "shipped_qty", "bounced_qty")
 
 
+class BouncedOrders(NamedTuple):
+    """All that the bounce report takes from other tables than the log: ``shortages``, and their orders' ``lines``."""
+
+    shortages: DataFrame
+    lines: DataFrame
+
+
 def bounced_items_report(
     spark: SparkSession,
     data_dir: str,
@@ -53,18 +61,45 @@ def bounced_items_report(
     return publish_bounced_items(extract, [outputs.table(), outputs.csv()], start)
 
 
-def publish_bounced_items(extract: Extract, targets: Sequence[Target], window_start: datetime) -> DataFrame:
-    """Publish the rows of :func:`bounced_items_report` to the targets."""
-    recent = around_confirmations(extract, after=window_start)
-    ordered = recent.lines.select("order_id", sku_of("variant_id").alias("sku"), F.col("quantity").alias("order_qty"))
+def publish_bounced_items(
+    extract: Extract,
+    targets: Sequence[Target],
+    window_start: datetime,
+    confirmation_log: DataFrame | None = None,
+    bounced_orders: BouncedOrders | None = None,
+) -> DataFrame:
+    """Publish the rows of :func:`bounced_items_report` to the targets.
+
+    Pass the ``confirmation_log``, and ``bounced_orders`` that include the window's, if they are stored already.
+    """
+    log = extract.log if confirmation_log is None else confirmation_log
+    confirmed = _confirmed_after(log, window_start)
+    if bounced_orders is None:
+        recent = around_confirmations(extract, log, after=window_start)
+        bounces, lines = _bounces(recent, confirmed), recent.lines
+    else:
+        bounces, lines = bounced_orders.shortages.join(confirmed, "order_id"), bounced_orders.lines
+    ordered = lines.select("order_id", sku_of("variant_id").alias("sku"), F.col("quantity").alias("order_qty"))
     article = ("order_id", "status", "sku", "name")
     shortage = ("deficit_quantity", "level_1_store", "pincode", "confirmed_on")
-    bounces = _bounces(recent, window_start).withColumn("status", labels.status()).select(*article, *shortage)
+    bounces = bounces.withColumn("status", labels.status()).select(*article, *shortage)
     with Scratch(extract.spark) as scratch:
         rows = fan_out(scratch.store(bounces, "bounces"), ["order_id", "sku"], ordered, store=scratch.store)
         return publish(rows.select(*article, "order_qty", *shortage).hint("rebalance"), *targets)
 
 
+def store_bounced_orders(
+    extract: Extract, window_start: datetime, scratch: Scratch, confirmation_log: DataFrame
+) -> BouncedOrders:
+    """Store the bounces and lines of the window's orders, for several calls of :func:`publish_bounced_items`."""
+    recent = around_confirmations(extract, confirmation_log, after=window_start)
+    orders = summarise(confirmations(confirmation_log, after=window_start), "order_id")
+    columns = ("order_id", "state", "sku", "name", "deficit_quantity", "level_1_store", "pincode")
+    shortages = scratch.store(_bounces(recent, orders).select(*columns), "shortages")
+    lines = having_match(recent.lines, shortages, "order_id").select("order_id", "variant_id", "quantity")
+    return BouncedOrders(shortages, scratch.store(lines, "bounced-lines"))
+
+
 def bounced_items_recent(
     spark: SparkSession,
     data_dir: str,
@@ -80,7 +115,7 @@ def bounced_items_recent(
     """
     start = (local_window_start or as_of - timedelta(hours=12)) - UTC_OFFSET
     recent = around_confirmations(Extract(spark, data_dir), after=start)
-    rows = _bounces(recent, start).select(
+    rows = _bounces(recent, _confirmed_after(recent.log, start)).select(
         "order_id",
         "state",
         "sku",
@@ -165,15 +200,18 @@ def order_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _bounces(extract: Extract, after: datetime) -> DataFrame:
-    """One row per bounce of a placed order and confirmation of that order after the time."""
+def _confirmed_after(log: DataFrame, start: datetime) -> DataFrame:
+    return confirmations(log, after=start).withColumn("confirmed_on", to_local("confirmed_at"))
+
+
+def _bounces(extract: Extract, confirmed: DataFrame) -> DataFrame:
+    """One row per bounce of a placed order and ``confirmed`` row of that order."""
     placed = extract.orders.where(F.col("state") > State.CHECKOUT).select("order_id", "state")
     return (
-        extract.shortages.join(confirmations(extract.log, after=after), "order_id")
+        extract.shortages.join(confirmed, "order_id")
         .join(placed, "order_id")
         .join(lookup(extract.warehouses, "warehouse_id", level_1_store="store_name"), "warehouse_id", "left")
         .join(extract.variants, "variant_id", "left")
-        .withColumn("confirmed_on", to_local("confirmed_at"))
     )
 
 

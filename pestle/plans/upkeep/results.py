@@ -3,19 +3,28 @@
 import json
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cached_property, partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pestle.operators.confirmations import store_confirmation_log
 from pestle.periods import local_month_start
 from pestle.plans.orders.report import DASHBOARDS, REPORT_TABLES, publish_order_report
-from pestle.plans.stock.shortages import BOUNCE_REPORT_TABLES, publish_bounced_items
+from pestle.plans.orders.report_rows import ReportWindow, Rivals, store_rivals
+from pestle.plans.stock.shortages import (
+    BOUNCE_REPORT_TABLES,
+    BouncedOrders,
+    publish_bounced_items,
+    store_bounced_orders,
+)
 from pestle.settings import AS_OF
 from pestle.sinks.catalogue import Catalogue
 from pestle.sinks.outputs import Outputs
 from pestle.sinks.targets import Target
 from pestle.sources.extract import Extract
+from pestle.storage import Scratch
 
 RUN_TIMES = (AS_OF - timedelta(hours=2), AS_OF - timedelta(hours=1), AS_OF)
 SHOWN_COLUMNS = (
@@ -41,17 +50,53 @@ def published_results_catalogue(
     """
     extract = Extract(spark, data_dir).validate(*REPORT_TABLES).validate(*BOUNCE_REPORT_TABLES)
     catalogue = Catalogue(spark, Outputs(spark, output_dir, "published_results_catalogue").location)
-    for run_at in sorted(run_times):
-        catalogue.add_run(run_at, partial(_publish_reports, extract.as_seen_at(run_at), run_at), keep_runs)
+    for _, same_day in groupby(sorted(run_times), datetime.date):
+        with Scratch(spark) as scratch:
+            day = _DayOfRuns(extract, list(same_day), scratch)
+            for run_at in day.run_times:
+                catalogue.add_run(run_at, partial(_publish_reports, extract.as_seen_at(run_at), run_at, day), keep_runs)
     entries = F.from_json(F.lit(json.dumps(catalogue.entries())), f"array<struct<{SHOWN_COLUMNS}>>")
     return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
-def _publish_reports(extract: Extract, run_at: datetime, folder: str) -> list[dict]:
+class _DayOfRuns:
+    """What the runs of one UTC day share, stored when the first of them needs it.
+
+    They see the same tables but for the log, and count the same buyers as new. The last run's log and
+    the first run's windows include every order that any of them shows.
+    """
+
+    def __init__(self, extract: Extract, run_times: Sequence[datetime], scratch: Scratch):
+        self.run_times = run_times
+        self._extract = extract.as_seen_at(run_times[-1])
+        self._scratch = scratch
+
+    @cached_property
+    def last_confirmation_log(self) -> DataFrame:
+        return store_confirmation_log(self._extract.log, self._scratch)
+
+    @cached_property
+    def rivals(self) -> Rivals:
+        start = local_month_start(self.run_times[0])
+        window = ReportWindow(self._extract, start, self._scratch, self.last_confirmation_log)
+        return store_rivals(window, self.run_times[0])
+
+    @cached_property
+    def bounced_orders(self) -> BouncedOrders:
+        start = local_month_start(self.run_times[0], months_back=2)
+        return store_bounced_orders(self._extract, start, self._scratch, self.last_confirmation_log)
+
+
+def _publish_reports(extract: Extract, run_at: datetime, day: _DayOfRuns, folder: str) -> list[dict]:
     dashboards = [Outputs(extract.spark, folder, "order_report").table(name) for name in DASHBOARDS]
     bounces = Outputs(extract.spark, folder, "bounced_items_report").csv()
-    orders = publish_order_report(extract, dashboards, run_at, local_month_start(run_at))
-    bounced = publish_bounced_items(extract, [bounces], local_month_start(run_at, months_back=2))
+    orders_start, bounces_start = local_month_start(run_at), local_month_start(run_at, months_back=2)
+    with Scratch(extract.spark) as scratch:
+        log = day.last_confirmation_log if run_at == day.run_times[-1] else store_confirmation_log(extract.log, scratch)
+        orders = publish_order_report(
+            extract, dashboards, run_at, orders_start, confirmation_log=log, rivals=day.rivals
+        )
+        bounced = publish_bounced_items(extract, [bounces], bounces_start, log, day.bounced_orders)
     return [*_copies("order_report", orders, dashboards), *_copies("bounced_items_report", bounced, [bounces])]
 
 
