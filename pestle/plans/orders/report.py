Share confirmations and first orders in scheduled_reports_run

Symptom: Five of the six reports each searched the whole status log for confirmations, and both order reports worked out the same first orders.
Evidence: On 0.10 GB it read 36.2 M rows in 55 scans of source tables. The log gave 24.0 M of them in 15 scans, 12 only for confirmations.
Fix: Store the confirmations and first orders once per run and hand them to the pending reports; if that fails, each report tries alone. The coupon report now starts last, so that the two order reports do not build their large plans at the same moment.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1897 -> 1854 s, shuffle 3.83 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 4.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 622 -> 622 MB; at 6 GB of input CPU 5663 -> 4987 s, shuffle 28.16 -> 27.13 GB, spill 0.00 -> 0.00 GB, read 40.81 -> 25.33 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -31,6 +31,7 @@ from pestle.storage import Scratch, materialize
 
 REPORT_TABLES = ("order_status_logs", "pharmacy_orders", "app_users", "warehouses", "invoices")
 COUPON_REPORT_TABLES = (*REPORT_TABLES, "order_promotions")
+COUPON_MONTHS_BACK = 2
 DASHBOARDS = ("summary", "call_centre", "operations")
 
 # The columns of the order report. The dashboards address them by position.
@@ -104,6 +105,8 @@ def order_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    confirmation_log: DataFrame | None = None,
+    firsts: DataFrame | None = None,
     *,
     as_of: datetime = AS_OF,
     window_start: datetime | None = None,
@@ -115,11 +118,13 @@ def order_report(
     Every dashboard gets the same rows, newest confirmation first. ``window_start`` defaults to the
     start of the local month of ``as_of``. The window has no end, so a past ``as_of`` also shows the
     orders confirmed since then. An order has a row for every combination of its milestones, invoices,
-    phones and store answers; ``order_duplicate_audit`` lists those with several.
+    phones and store answers; ``order_duplicate_audit`` lists those with several. A scheduled run passes
+    the ``confirmation_log`` and the first orders, ``firsts``, that its reports share.
     """
     extract = Extract(spark, data_dir).validate(*REPORT_TABLES)
     targets = list(map(Outputs(spark, output_dir, "order_report").table, dashboards))
-    return publish_order_report(extract, targets, as_of, window_start or local_month_start(as_of), oldest_first)
+    start = window_start or local_month_start(as_of)
+    return publish_order_report(extract, targets, as_of, start, oldest_first, confirmation_log, firsts=firsts)
 
 
 def publish_order_report(
@@ -130,15 +135,16 @@ def publish_order_report(
     oldest_first: bool = False,
     confirmation_log: DataFrame | None = None,
     rivals: Rivals | None = None,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the rows of :func:`order_report` to the targets.
 
-    Pass the ``confirmation_log`` and the ``rivals`` for first orders if they are stored already.
+    Pass the ``confirmation_log``, and the ``firsts`` or the ``rivals`` for them, if they are stored already.
     """
     by_time = F.asc("confirmed_on") if oldest_first else F.desc("confirmed_on")
     with Scratch(extract.spark) as scratch:
         window = ReportWindow(extract, window_start, scratch, confirmation_log)
-        orders, firsts = window.store(describe_confirmed_orders, partial(find_first_orders, as_of=as_of, rivals=rivals))
+        orders, firsts = _orders_and_firsts(window, as_of, firsts, rivals)
         rows = (
             with_fulfilment_and_answers(orders, window, firsts)
             .transform(with_first_order_flag)
@@ -151,6 +157,8 @@ def order_report_coupons(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    confirmation_log: DataFrame | None = None,
+    firsts: DataFrame | None = None,
     *,
     as_of: datetime = AS_OF,
     window_start: datetime | None = None,
@@ -160,13 +168,14 @@ def order_report_coupons(
 
     The dashboards get all columns of ``order_report``, oldest confirmation first and repeated for
     each promotion. The returned summary leaves out the fulfilment details that multiply rows.
-    ``window_start`` defaults to the start of the second local month before that of ``as_of``.
+    ``window_start`` defaults to the start of the second local month before that of ``as_of``. A
+    scheduled run passes the ``confirmation_log`` and the first orders, ``firsts``, that its reports share.
     """
     extract = Extract(spark, data_dir).validate(*COUPON_REPORT_TABLES)
-    start = window_start or local_month_start(as_of, months_back=2)
+    start = window_start or local_month_start(as_of, COUPON_MONTHS_BACK)
     outputs = Outputs(spark, output_dir, "order_report_coupons")
     with Scratch(spark) as scratch:
-        window = ReportWindow(extract, start, scratch)
+        window = ReportWindow(extract, start, scratch, confirmation_log)
         coupons = window.extract.promotions.select(
             "order_id",
             "promotion_id",
@@ -174,7 +183,7 @@ def order_report_coupons(
             whole_rupees("promotion_total_paise").alias("amount_discounted"),
             whole_rupees("cash_back_total_paise").alias("cashback"),
         )
-        orders, firsts = window.store(describe_confirmed_orders, partial(find_first_orders, as_of=as_of))
+        orders, firsts = _orders_and_firsts(window, as_of, firsts)
         rows = (
             with_fulfilment_and_answers(orders, window, coupons, firsts)
             .transform(with_first_order_flag)
@@ -233,3 +242,12 @@ def order_detail_report(
         rows = with_fulfilment(orders, window).select(*shared_columns, *own_columns, CELL)
         numbered = with_row_number(rows, "created_by_id", in_sequence, "nth_order").drop(CELL)
     return numbered.withColumn("new_flag", labels.first_order_flag(F.col("nth_order") == 1))
+
+
+def _orders_and_firsts(
+    window: ReportWindow, as_of: datetime, firsts: DataFrame | None, rivals: Rivals | None = None
+) -> list[DataFrame]:
+    """The window's orders and first orders, stored. The ``firsts`` of a longer window flag the same orders."""
+    if firsts is None:
+        return window.store(describe_confirmed_orders, partial(find_first_orders, as_of=as_of, rivals=rivals))
+    return [*window.store(describe_confirmed_orders), firsts]

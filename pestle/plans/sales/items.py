@@ -47,6 +47,7 @@ def item_sales_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    confirmation_log: DataFrame | None = None,
     *,
     as_of: datetime = AS_OF,
     window_start: datetime | None = None,
@@ -55,12 +56,13 @@ def item_sales_report(
     """Publish the month's sold articles with prices, channel, store and disease profile, newest first.
 
     ``window_start`` defaults to the start of the local month of ``as_of``. While an earlier run is
-    still active this one does nothing and raises :class:`~pestle.errors.RunActiveError`.
+    still active this one does nothing and raises :class:`~pestle.errors.RunActiveError`. A scheduled
+    run passes the ``confirmation_log`` that its reports share.
     """
     outputs = Outputs(spark, output_dir, "item_sales_report")
     with outputs.lock():
         extract = Extract(spark, data_dir).validate(*SALES_TABLES)
-        sales = item_sales(extract, window_start or local_month_start(as_of), city_id)
+        sales = item_sales(extract, window_start or local_month_start(as_of), city_id, log=confirmation_log)
         rows = with_dc_code(sales, extract).select(*ITEM_SALES_COLUMNS)
         return publish(_newest_first(rows), outputs.table())
 
@@ -69,6 +71,7 @@ def brand_list_sales(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    confirmation_log: DataFrame | None = None,
     *,
     as_of: datetime = AS_OF,
     window_start: datetime | None = None,
@@ -78,14 +81,15 @@ def brand_list_sales(
     """Publish the sales of the articles on each brand list, as one table and one CSV export per list.
 
     All lists switch to the new run together. ``window_start`` defaults to the start of the second local
-    month before that of ``as_of``.
+    month before that of ``as_of``. A scheduled run passes the ``confirmation_log`` that its reports share.
     """
     extract = Extract(spark, data_dir).validate(*SALES_TABLES)
     memberships = F.explode(F.array_intersect("brand_lists", array_of(brand_lists)))
     listed = extract.variants.withColumn("brand_list", memberships)
     sale_day = F.col("confirmed_on").cast("date")
+    start = window_start or local_month_start(as_of, months_back=2)
     sales = (
-        item_sales(extract, window_start or local_month_start(as_of, months_back=2), city_id, only=listed)
+        item_sales(extract, start, city_id, only=listed, log=confirmation_log)
         .transform(with_dc_code, extract)
         .select(
             "brand_list",
@@ -130,7 +134,8 @@ def monthly_sales_csv(
         lines = lines.where(F.col("variant_id").isin(*variant_ids))
     if variant_list is not None:
         lines = having_match(lines, read_id_list(spark, variant_list, "variant_id"), "variant_id")
-    sold = _sold_lines(extract, lines, confirmations(extract.log), window_start or financial_year_start(as_of), city_id)
+    start = window_start or financial_year_start(as_of)
+    sold = _sold_lines(extract, extract.log, lines, confirmations(extract.log), start, city_id)
     labelled = with_dc_code(sold, extract).withColumns(
         {
             "channel_1": labels.channel_name(),
@@ -175,16 +180,19 @@ def disease_profile_sales(
     )
 
 
-def item_sales(extract: Extract, since: datetime, city_id: int, only: DataFrame | None = None) -> DataFrame:
+def item_sales(
+    extract: Extract, since: datetime, city_id: int, only: DataFrame | None = None, log: DataFrame | None = None
+) -> DataFrame:
     """Sales of the city's orders confirmed since that time, with the columns of their variants.
 
     Lines of unknown variants stay, with nulls. Given ``only`` some variants, all other lines are dropped
-    before they are joined to anything.
+    before they are joined to anything. Confirmations are looked up in ``log``, which defaults to the extract's.
     """
+    log = extract.log if log is None else log
     lines = extract.lines if only is None else having_match(extract.lines, only, "variant_id")
     confirmers = lookup(extract.users, "confirmer_id", modified_by="name", confirmer_roles="roles")
-    confirmed = confirmations(extract.log).join(confirmers, "confirmer_id", "left")
-    sales = _sold_lines(extract, lines, confirmed, since, city_id).withColumns(
+    confirmed = confirmations(log).join(confirmers, "confirmer_id", "left")
+    sales = _sold_lines(extract, log, lines, confirmed, since, city_id).withColumns(
         {"channel": labels.sales_channel(), "confirmed_on": to_local("confirmed_at")}
     )
     return _with_articles(sales, extract.variants if only is None else only)
@@ -200,9 +208,11 @@ def line_amounts() -> dict[str, Column]:
     return {name: rupees(paise) for name, paise in LINE_AMOUNTS.items()}
 
 
-def _sold_lines(extract: Extract, lines: DataFrame, confirmed: DataFrame, since: datetime, city_id: int) -> DataFrame:
+def _sold_lines(
+    extract: Extract, log: DataFrame, lines: DataFrame, confirmed: DataFrame, since: datetime, city_id: int
+) -> DataFrame:
     """The lines of the city's orders confirmed since that time, once for each of their ``confirmed`` rows."""
-    recent = confirmations(extract.log, since=since)
+    recent = confirmations(log, since=since)
     return (
         lines.where(in_key_range(recent, "order_id"))
         .transform(having_match, recent, "order_id")

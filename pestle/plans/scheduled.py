@@ -9,28 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.functions.times import at
+from pestle.operators.confirmations import store_confirmation_log
+from pestle.periods import local_month_start
 from pestle.plans.carts.abandoned import CART_TABLES, cart_abandoned_report
-from pestle.plans.orders.report import COUPON_REPORT_TABLES, REPORT_TABLES, order_report, order_report_coupons
+from pestle.plans.orders.report import (
+    COUPON_MONTHS_BACK,
+    COUPON_REPORT_TABLES,
+    REPORT_TABLES,
+    order_report,
+    order_report_coupons,
+)
+from pestle.plans.orders.report_rows import ReportWindow, find_first_orders
 from pestle.plans.sales.items import SALES_TABLES, brand_list_sales, item_sales_report
 from pestle.plans.stock.shortages import BOUNCE_REPORT_TABLES, bounced_items_report
 from pestle.settings import AS_OF
 from pestle.sinks.incremental import KeyedTable
 from pestle.sinks.outputs import Outputs
 from pestle.sources.extract import Extract
-from pestle.storage import scratch_folder
+from pestle.storage import Scratch, scratch_folder
 from pestle.threads import map_concurrently
 
 logger = logging.getLogger(__name__)
 
-# Each report's job and the tables that it needs.
+# Each report's job and the tables that it needs, in starting order. The two order reports are kept apart,
+# because building both of their large plans at once takes much memory.
 SCHEDULED_REPORTS = {
     "order_report": (order_report, REPORT_TABLES),
-    "order_report_coupons": (order_report_coupons, COUPON_REPORT_TABLES),
     "item_sales_report": (item_sales_report, SALES_TABLES),
     "brand_list_sales": (brand_list_sales, SALES_TABLES),
     "cart_abandoned_report": (cart_abandoned_report, CART_TABLES),
     "bounced_items_report": (bounced_items_report, BOUNCE_REPORT_TABLES),
+    "order_report_coupons": (order_report_coupons, COUPON_REPORT_TABLES),
 }
+# The reports that flag first orders, and all those that start from the log's confirmations.
+ORDER_REPORTS = {"order_report", "order_report_coupons"}
+CONFIRMATION_REPORTS = {*ORDER_REPORTS, "item_sales_report", "brand_list_sales", "bounced_items_report"}
 
 PUBLISHED = "published"
 FAILED = "failed"
@@ -54,7 +67,9 @@ def scheduled_reports_run(
     """
     if not reports or not set(reports) <= set(SCHEDULED_REPORTS):
         raise ValueError(f"reports must be one or more of {', '.join(SCHEDULED_REPORTS)}; got {list(reports)}")
-    Extract(spark, data_dir).validate(*sorted({table for name in reports for table in SCHEDULED_REPORTS[name][1]}))
+    extract = Extract(spark, data_dir).validate(
+        *sorted({table for name in reports for table in SCHEDULED_REPORTS[name][1]})
+    )
 
     output_dir = output_dir or scratch_folder(spark, "trial")
     outputs = Outputs(spark, output_dir, "scheduled_reports_run")
@@ -62,22 +77,48 @@ def scheduled_reports_run(
     recording = threading.Lock()
 
     def run_and_record(name: str) -> None:
-        entry = _record_entry(spark, name, as_of, _run_report(spark, name, data_dir, output_dir, as_of))
+        entry = _record_entry(spark, name, as_of, _run_report(spark, name, data_dir, output_dir, as_of, **shared[name]))
         with recording:
             record.upsert(entry, position=(record.position or 0) + 1)
 
-    with outputs.lock():
+    with outputs.lock(), Scratch(spark) as scratch:
         done = _published_reports(record, as_of)
         pending = [name for name in dict.fromkeys(reports) if name not in done]
+        shared = _store_shared(extract, pending, as_of, scratch)
         map_concurrently(spark, run_and_record, pending, concurrency)
     return record.read().where((F.col("as_of") == at(as_of)) & F.col("report").isin(*reports))
 
 
-def _run_report(spark: SparkSession, name: str, data_dir: str, output_dir: str, as_of: datetime) -> int | None:
+def _store_shared(
+    extract: Extract, reports: Sequence[str], as_of: datetime, scratch: Scratch
+) -> dict[str, dict[str, DataFrame]]:
+    """Store what two or more of the reports would each work out, and return it as each report's further arguments."""
+    shared = {name: {} for name in reports}
+    readers = CONFIRMATION_REPORTS.intersection(reports)
+    if len(readers) < 2:
+        return shared
+    try:
+        log = store_confirmation_log(extract.log, scratch)
+        for name in readers:
+            shared[name]["confirmation_log"] = log
+        if ORDER_REPORTS <= readers:
+            # The coupon report's window includes that of the order report.
+            window = ReportWindow(extract, local_month_start(as_of, COUPON_MONTHS_BACK), scratch, log)
+            firsts = scratch.store(find_first_orders(window, as_of), "first-orders")
+            for name in ORDER_REPORTS:
+                shared[name]["firsts"] = firsts
+    except Exception:
+        logger.exception("a shared step failed for %s, so each report tries it alone", as_of)
+    return shared
+
+
+def _run_report(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str, as_of: datetime, **shared: DataFrame
+) -> int | None:
     """The report's row count, or None if it failed."""
     job, _ = SCHEDULED_REPORTS[name]
     try:
-        return job(spark, data_dir, output_dir, as_of=as_of).count()
+        return job(spark, data_dir, output_dir, as_of=as_of, **shared).count()
     except Exception:
         logger.exception("report %s failed for %s", name, as_of)
         return None

@@ -45,6 +45,7 @@ def bounced_items_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    confirmation_log: DataFrame | None = None,
     *,
     as_of: datetime = AS_OF,
     window_start: datetime | None = None,
@@ -53,12 +54,12 @@ def bounced_items_report(
 
     A bounce is matched to the order's lines by the variant's stored sku, so one with an old sku has
     no ordered quantity. ``window_start`` defaults to the start of the second local month before
-    that of ``as_of``.
+    that of ``as_of``. A scheduled run passes the ``confirmation_log`` that its reports share.
     """
     extract = Extract(spark, data_dir).validate(*BOUNCE_REPORT_TABLES)
     outputs = Outputs(spark, output_dir, "bounced_items_report")
     start = window_start or local_month_start(as_of, months_back=2)
-    return publish_bounced_items(extract, [outputs.table(), outputs.csv()], start)
+    return publish_bounced_items(extract, [outputs.table(), outputs.csv()], start, confirmation_log)
 
 
 def publish_bounced_items(

@@ -53,6 +53,13 @@ def test_a_failing_report_is_logged_and_made_up_for_by_the_next_run(spark, empty
     assert [job.call_count for job in jobs] == [2, 1]
 
 
+def test_a_failing_shared_step_is_logged_and_stops_no_report(spark, empty_dir, output_dir, jobs, monkeypatch, caplog):
+    monkeypatch.setattr("pestle.plans.scheduled.store_confirmation_log", Mock(side_effect=OSError("made to fail")))
+    record = scheduled_reports_run(spark, empty_dir, output_dir, reports=REPORTS)
+    assert outcomes(record) == [("item_sales_report", 3, "published"), ("order_report", 3, "published")]
+    assert "made to fail" in caplog.text
+
+
 def test_a_restart_runs_only_what_a_stop_left_undone(spark, empty_dir, output_dir, jobs):
     jobs[1].side_effect = SystemExit
     with pytest.raises(SystemExit):

@@ -8,6 +8,7 @@ import pytest
 
 from pestle.periods import local_month_start
 from pestle.plans.orders.report import publish_order_report
+from pestle.plans.scheduled import SCHEDULED_REPORTS, scheduled_reports_run
 from pestle.plans.stock.shortages import publish_bounced_items
 from pestle.plans.upkeep.results import published_results_catalogue
 from pestle.sinks.outputs import Outputs
@@ -30,7 +31,7 @@ def whole_paths_in_plans(spark):
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
-    """Made-up orders with late and repeated confirmations, null keys, repeated ids and a purged order."""
+    """Made-up orders with late and repeated confirmations, null keys, repeated ids, a purged order and a cart."""
     confirmed = [(1, FEBRUARY), (3, DECEMBER), (4, MARCH), (4, MARCH), (5, FEBRUARY), (9, FEBRUARY), (None, FEBRUARY)]
     log = [log_row(order_id, 3, moment, channel=1) for order_id, moment in confirmed]
     log += [log_row(5, 3, moment, channel=4) for moment in (OCTOBER, DECEMBER)]
@@ -39,10 +40,11 @@ def data_dir(tmp_path_factory) -> str:
     buyers = [(1, 1), (2, 1), (3, None), (4, 2), (4, 2), (5, 3), (5, 4), (6, 4), (None, 1)]
     registered = [(1, OCTOBER), (2, datetime(2024, 2, 29)), (3, OCTOBER), (3, OCTOBER), (4, OCTOBER), (None, None)]
     articles = [{"order_id": order_id, "variant_id": variant_id} for order_id, _ in buyers for variant_id in (1, None)]
+    orders = [{"id": order_id, "user_id": user, "state": 3, "city_id": 13} for order_id, user in buyers]
     return write_extract(
         tmp_path_factory.mktemp("shared"),
-        order_status_logs=log,
-        pharmacy_orders=[{"id": order_id, "user_id": user, "state": 3, "city_id": 13} for order_id, user in buyers],
+        order_status_logs=[*log, log_row(7, 0, FEBRUARY, channel=1)],
+        pharmacy_orders=[*orders, {"id": 7, "state": 0, "city_id": 13, "created_at": FEBRUARY}],
         app_users=[{"id": user, "created_at": moment} for user, moment in registered],
         line_items=[article | {"quantity": 2} for article in articles[2:]],
         order_deficit_logs=articles,
@@ -77,3 +79,24 @@ def test_each_catalogue_run_publishes_what_it_would_alone(spark, data_dir, tmp_p
         bounces = sorted(stored_lines(alone.csv().current_folder()))
         assert sorted(stored_lines(copies["bounced_items_report", run_at])) == bounces
         assert not orders.isEmpty() and len(bounces) > 1
+
+
+def test_scheduled_reports_find_confirmations_and_first_orders_once(spark, data_dir, tmp_path):
+    together, alone = tmp_path / "together", tmp_path / "alone"
+    with recorded(spark, tmp_path) as events:
+        scheduled_reports_run(spark, data_dir, str(together))
+    whole, *others = (scan["PushedFilters"] for scan in events.scans("order_status_logs"))
+    assert "EqualTo(to_state,3)" in whole
+    assert all("GreaterThanOrEqual(order_id," in pushed and "EqualTo(to_state,3)" not in pushed for pushed in others)
+
+    with recorded(spark, tmp_path) as events_alone:
+        for job, _ in SCHEDULED_REPORTS.values():
+            job(spark, data_dir, str(alone))
+    assert len(events.scans("pharmacy_orders")) < len(events_alone.scans("pharmacy_orders"))
+    versions = [folder.relative_to(alone) for folder in alone.glob("*/*/v000001")]
+    assert {version.parts[0] for version in versions} == set(SCHEDULED_REPORTS)
+    for version in versions:
+        if version.parent.name.endswith("csv"):
+            assert sorted(stored_lines(together / version)) == sorted(stored_lines(alone / version))
+        else:
+            assert_matches(stored_rows(together / version), stored_rows(alone / version))
