@@ -40,3 +40,10 @@ def glued_key(*parts: ColumnOrName) -> Column:
 def sku_of(variant_id: ColumnOrName) -> Column:
     """The standard sku of a variant id; null for a null id."""
     return F.concat(F.lit(SKU_PREFIX), as_column(variant_id).cast("string"))
+
+
+def variant_of(sku: ColumnOrName) -> Column:
+    """The variant id whose standard sku is exactly this text; null if there is none, as for 'SK-07'."""
+    sku = as_column(sku)
+    variant_id = F.substr(sku, F.lit(len(SKU_PREFIX) + 1)).try_cast("bigint")
+    return F.when(sku_of(variant_id) == sku, variant_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pestle.codes import State
 from pestle.functions import labels
 from pestle.functions.columns import sum_or_zero
-from pestle.functions.text import sku_of
+from pestle.functions.text import sku_of, variant_of
 from pestle.functions.times import local_month, to_local
 from pestle.operators.confirmations import around_confirmations, confirmations
 from pestle.operators.fan_out import fan_out
@@ -176,26 +176,26 @@ def order_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     Shipments and bounces of articles that are not among the order's lines are ignored.
     """
     extract = Extract(spark, data_dir)
-    sku = sku_of("variant_id").alias("sku")
-    ordered = extract.lines.select("order_id", sku, F.col("quantity").alias("ordered_qty"))
+    ordered = extract.lines.select("order_id", "variant_id", F.col("quantity").alias("ordered_qty"))
     shipped = extract.invoices.select("order_id", F.inline("invoice_items")).select("order_id", "sku", "shipped_qty")
-    bounced = extract.shortages.select("order_id", sku, F.col("deficit_quantity").alias("bounced_qty"))
-    sums = [sum_or_zero(name).alias(name) for name in QUANTITIES]
+    bounced = extract.shortages.select("order_id", "variant_id", F.col("deficit_quantity").alias("bounced_qty"))
     # Stacking the three sources sums them in one shuffle, and no row can multiply another.
+    # The rows stay narrow: the key is a number, and an article with a line is told by its ordered quantity.
     articles = (
-        stack([ordered.withColumn("is_line", F.lit(True)), shipped, bounced])
-        .where(F.col("sku").isNotNull())
-        .groupBy("order_id", "sku")
-        .agg(F.bool_or("is_line").alias("was_ordered"), *sums)
-        .where("was_ordered")
+        stack([ordered.fillna(0, ["ordered_qty"]), shipped.withColumn("variant_id", variant_of("sku")), bounced])
+        .where(F.col("variant_id").isNotNull())
+        .groupBy("order_id", "variant_id")
+        .agg(*(F.sum(name).alias(name) for name in QUANTITIES))
+        .where(F.col("ordered_qty").isNotNull())
     )
+    orders = extract.orders.select("order_id", "store_id", local_month("created_at").alias("month"))
     return (
-        articles.join(having_match(extract.orders, extract.invoices, "order_id"), "order_id")
-        .groupBy("store_id", local_month("created_at").alias("month"))
+        articles.join(having_match(orders, extract.invoices, "order_id"), "order_id")
+        .groupBy("store_id", "month")
         .agg(
             F.count("*").alias("articles"),
-            F.count_if(F.col("shipped_qty") < F.col("ordered_qty")).alias("short_articles"),
-            *sums,
+            F.count_if(F.zeroifnull("shipped_qty") < F.col("ordered_qty")).alias("short_articles"),
+            *(sum_or_zero(name).alias(name) for name in QUANTITIES),
         )
         .withColumn("fill_rate", F.try_divide("shipped_qty", "ordered_qty"))
     )

@@ -77,6 +77,12 @@ def test_the_range_of_a_windows_orders_reaches_every_scan(spark, sample_dir, pla
     assert all(re.search(r"GreaterThanOrEqual\((order_)?id,", pushed) for pushed in filters)
 
 
+def test_the_fill_rate_shuffles_neither_skus_nor_times(spark, sample_dir, capsys):
+    JOBS["order_fill_rate"](spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search("sku|created_at", columns) for columns in shuffled)
+
+
 def test_a_key_range_reaches_every_layer_of_a_keyed_table(spark, output_dir, plan_of):
     table = KeyedTable(spark, output_dir, ["id"])
     for position in range(3):
